@@ -187,3 +187,13 @@ SELECT from_monitor, to_monitor, CAST(count(*) AS BIGINT) AS transitions,
        CAST(min(epoch(to_time) - epoch(from_time)) AS BIGINT) AS min_seconds,
        CAST(max(epoch(to_time) - epoch(from_time)) AS BIGINT) AS max_seconds
 FROM pairs GROUP BY 1, 2"""
+
+# Cars seen at both of the two busiest monitors (busiest by passage rows,
+# ties by id), the pair compared when no monitors are named.
+COMMON_CARS_BUSIEST_MONITORS_SQL = f"""WITH {FLOW_CTE_SQL},
+top AS (SELECT monitor_id, row_number() OVER (ORDER BY count(*) DESC, monitor_id) AS r
+        FROM flow GROUP BY monitor_id),
+a AS (SELECT monitor_id FROM top WHERE r = 1), b AS (SELECT monitor_id FROM top WHERE r = 2)
+SELECT DISTINCT car FROM flow WHERE car <> '' AND monitor_id = (SELECT monitor_id FROM a)
+INTERSECT
+SELECT DISTINCT car FROM flow WHERE car <> '' AND monitor_id = (SELECT monitor_id FROM b)"""

@@ -141,3 +141,6 @@ ranked AS (SELECT task_id, area_id, road_id, CAST(cnt AS BIGINT) AS cnt, k,
                   CAST(rank() OVER (PARTITION BY task_id, area_id ORDER BY cnt DESC) AS BIGINT) AS rk
            FROM counts)
 SELECT task_id, area_id, road_id, cnt, rk FROM ranked WHERE rk <= k"""
+
+TASK_PARAM_JOB_SQL = f"""SELECT task_id, start_date, end_date, top_num, area_name, param_ok
+FROM ({TASK_PARAMS_SQL}) p WHERE task_id = 1"""

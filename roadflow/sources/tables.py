@@ -8,6 +8,8 @@ selections made later reach the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,3 +59,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, dbtable: str | No
         df = df.where(predicates)
     declared = DECLARED[table]
     return df.select(*[f.name for f in declared.fields]).to(declared)
+
+
+def stream_path(warehouse: str, table: str) -> str:
+    """A path a file stream can watch for a table: the table's folder, or a
+    pattern matching the table when it is stored as a single file."""
+    path = table_path(warehouse, table)
+    return path if os.path.isdir(path) else f"{warehouse.rstrip('/')}/{table}*.parquet"

@@ -3,12 +3,10 @@ connection that exposes the same tables as views under their own names."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 
 from roadflow.session import build_session
@@ -63,45 +61,39 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "replace"):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v
-    return v
-
-
-def rows_of(records) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(df) -> list[tuple]:
-    return rows_of([tuple(r) for r in df.collect()])
-
-
-def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
-    got = rel.columns
-    assert [c.lower() for c in got] == [c.lower() for c in columns], (got, columns)
-    return rows_of(rel.fetchall())
-
-
 def assert_matches(df, con, sql: str):
-    expected = duck_rows(con, sql, df.columns)
-    actual = spark_rows(df)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+    """The Spark result equals the SQL result as a multiset of rows.
+
+    The Spark rows are written to Parquet and compared inside DuckDB with
+    EXCEPT ALL in both directions; doubles are compared to 9 decimals.
+    """
+    folder = tempfile.mkdtemp(prefix="roadflow-compare-")
+    df.write.mode("overwrite").parquet(folder)
+    spark_rel = f"read_parquet('{folder}/*.parquet')"
+    columns = df.columns
+    expected_cols = con.sql(sql).columns
+    assert [c.lower() for c in expected_cols] == [c.lower() for c in columns], (expected_cols, columns)
+    types = dict(zip(con.sql(sql).columns, con.sql(sql).types))
+
+    def norm(rel: str) -> str:
+        cols = []
+        for c in columns:
+            if str(types[c]).upper() in ("DOUBLE", "FLOAT") or str(types[c]).startswith("DECIMAL"):
+                cols.append(f'round(CAST("{c}" AS DOUBLE), 9) AS "{c}"')
+            elif str(types[c]).upper().startswith("TIMESTAMP WITH"):
+                cols.append(f'CAST("{c}" AS TIMESTAMPTZ) AS "{c}"')
+            else:
+                cols.append(f'CAST("{c}" AS {types[c]}) AS "{c}"')
+        return f"SELECT {', '.join(cols)} FROM ({rel})"
+
+    left = norm(f"SELECT * FROM {spark_rel}") if os.listdir(folder) else None
+    right = norm(sql)
+    n_expected = con.sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
+    if left is None or not any(f.endswith(".parquet") for f in os.listdir(folder)):
+        assert n_expected == 0 and df.count() == 0
+        return
+    n_actual = con.sql(f"SELECT count(*) FROM {spark_rel}").fetchall()[0][0]
+    assert n_actual == n_expected, (n_actual, n_expected)
+    missing = con.sql(f"SELECT * FROM (({right}) EXCEPT ALL ({left})) LIMIT 5").fetchall()
+    extra = con.sql(f"SELECT * FROM (({left}) EXCEPT ALL ({right})) LIMIT 5").fetchall()
+    assert not missing and not extra, {"missing": missing, "unexpected": extra}
