@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from roadflow import schemas
-from roadflow.operators.speed import sliding_avg_speed_sql
+from roadflow.operators.speed import sliding_avg_speed_sql, windows_from_panes
 from roadflow.session import new_run_dir
 from roadflow.sources.flow import REGISTRY_CTE_SQL, scan_registry
 from roadflow.sources.lines import (PARSE_FLOW_LINES_SQL, parse_messages, rejected_messages,
@@ -37,7 +37,14 @@ COUNT_WINDOW = "5 minutes"
 # The day the stored message log covers, used when no day is given.
 DEFAULT_STREAM_DAY = "2026-04-13"
 
-SPEED_CHANGES = StructType([
+PANE_CHANGES = StructType([
+    StructField("pane", TimestampNTZType()),
+    StructField("monitor_id", StringType()),
+    StructField("speed_sum", LongType()),
+    StructField("passages", LongType()),
+])
+
+COUNT_CHANGES = StructType([
     StructField("window_start", TimestampNTZType()),
     StructField("window_end", TimestampNTZType()),
     StructField("monitor_id", StringType()),
@@ -117,25 +124,29 @@ def ingest_passages(messages: DataFrame, passages_path: str, rejects_path: str,
 
 
 def sliding_speed(messages: DataFrame, changes_path: str, checkpoint: str,
-                  day: dt.date | str | None = DEFAULT_STREAM_DAY, length: str = WINDOW_LENGTH,
-                  slide: str = WINDOW_SLIDE, watermark: str | None = None,
-                  trigger: str | None = None) -> StreamingQuery:
-    """Sliding-window speed sums and counts per monitor on passage time,
-    for passages of ``day``; bad lines are dropped and counted."""
+                  day: dt.date | str | None = DEFAULT_STREAM_DAY, slide: str = WINDOW_SLIDE,
+                  watermark: str | None = None, trigger: str | None = None) -> StreamingQuery:
+    """Speed sums and counts per monitor and ``slide``-sized pane of passage
+    time, for passages of ``day``; bad lines are dropped and counted.
+
+    The state holds one pane per monitor and 5 seconds of traffic rather
+    than the 120 overlapping windows each passage belongs to; the sliding
+    windows are assembled from the panes when the result is read.
+    """
     passages, event = _event_time(_on_day(valid_passages(_counted(messages)), day), watermark)
-    updates = (passages.groupBy(F.window(event, length, slide).alias("w"), "monitor_id")
+    updates = (passages.groupBy(F.window(event, slide).alias("w"), "monitor_id")
                .agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("passages"))
-               .select(*_window_bounds("w", watermark), "monitor_id", "speed_sum", "passages"))
+               .select(_window_bounds("w", watermark)[0].alias("pane"), "monitor_id",
+                       "speed_sum", "passages"))
     return _start(updates, lambda df, i: write_batch(df, changes_path, i), checkpoint, trigger,
                   "update")
 
 
-def sliding_speed_result(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The final sliding mean speeds from the update log."""
-    changes = read_batches(spark, changes_path, SPEED_CHANGES, keep_batch=True)
-    return (latest_versions(changes, ["window_start", "monitor_id"])
-            .select("window_start", "window_end", "monitor_id",
-                    F.expr("speed_sum div passages").cast("bigint").alias("avg_speed")))
+def sliding_speed_result(spark: SparkSession, changes_path: str, length: str = WINDOW_LENGTH,
+                         slide: str = WINDOW_SLIDE) -> DataFrame:
+    """The sliding mean speeds from the last version of every pane."""
+    changes = read_batches(spark, changes_path, PANE_CHANGES, keep_batch=True)
+    return windows_from_panes(latest_versions(changes, ["pane", "monitor_id"]), length, slide)
 
 
 def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
@@ -151,7 +162,7 @@ def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
 
 
 def monitor_counts_result(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = read_batches(spark, changes_path, SPEED_CHANGES, keep_batch=True)
+    changes = read_batches(spark, changes_path, COUNT_CHANGES, keep_batch=True)
     return (latest_versions(changes, ["window_start", "monitor_id"])
             .select("window_start", "monitor_id", "passages",
                     F.expr("speed_sum div passages").cast("bigint").alias("avg_speed")))
