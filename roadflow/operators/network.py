@@ -9,8 +9,6 @@ and lineage stay short and a lost executor only repeats the last steps.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,8 @@ def _nodes(transitions: DataFrame) -> DataFrame:
             .distinct())
 
 
-def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_iter: int = 300, check_every: int = 10) -> DataFrame:
+def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+                    max_iter: int = 500, check_every: int = 10) -> DataFrame:
     """Long-run share of a random walk that follows the observed transition
     rates, jumps to a uniformly chosen monitor with probability 1 - damping,
     and jumps uniformly from monitors with no way out (PageRank).
@@ -32,29 +30,31 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
     Solved as the linear system ``x = damping * P^T x + 1/M`` by Jacobi
     iteration and normalised to sum 1 at the end; that system has the same
     solution as the dangling-aware random walk, and each step reads the
-    previous vector only once.
+    previous vector only once. Edges are kept hash-partitioned by source
+    monitor like the vector, so a step is one co-partitioned join and one
+    aggregation. Every ``check_every`` steps the vector is checkpointed and
+    the largest relative change decides whether to stop.
     """
     spark = transitions.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = transitions.select(F.col("from_monitor").alias("src"),
-                               F.col("to_monitor").alias("dst"), "rate").checkpoint()
-    nodes = _nodes(edges.select(F.col("src").alias("from_monitor"),
-                                F.col("dst").alias("to_monitor"))).checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (transitions.select(F.col("from_monitor").alias("monitor_id"),
+                                F.col("to_monitor").alias("dst"), "rate")
+             .repartition(parts, "monitor_id").checkpoint())
+    nodes = _nodes(transitions).repartition(parts, "monitor_id").checkpoint()
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    base = 1.0 / m
-    x = nodes.withColumn("x", F.lit(base))
+    teleport = nodes.withColumn("x", F.lit(1.0 / m))
+    x = teleport
     done = 0
     while done < max_iter:
         previous = x
         for _ in range(check_every):
-            flow_in = (x.join(edges, x.monitor_id == edges.src)
-                       .groupBy(F.col("dst").alias("monitor_id"))
-                       .agg(F.sum(F.col("x") * F.col("rate")).alias("inflow")))
-            x = (nodes.join(flow_in, "monitor_id", "left")
-                 .select("monitor_id", (F.lit(base) + F.lit(damping)
-                                        * F.coalesce("inflow", F.lit(0.0))).alias("x")))
+            moved = (x.join(edges, "monitor_id")
+                     .select(F.col("dst").alias("monitor_id"),
+                             (F.lit(damping) * F.col("x") * F.col("rate")).alias("x")))
+            x = moved.unionByName(teleport).groupBy("monitor_id").agg(F.sum("x").alias("x"))
         done += check_every
         x = x.checkpoint()
         change = (x.join(previous.withColumnRenamed("x", "prev"), "monitor_id")
@@ -93,8 +93,3 @@ def connected_groups(transitions: DataFrame, max_iter: int = 1000) -> DataFrame:
         if changed == 0:
             break
     return labels
-
-
-def iterations_for(tol: float, damping: float = 0.85) -> int:
-    """Jacobi steps after which the error is below ``tol`` relative to the solution."""
-    return int(math.ceil(math.log(tol * (1 - damping)) / math.log(damping)))
