@@ -38,6 +38,16 @@ def metric_columns(raw: DataFrame) -> list:
     ]
 
 
+def values_containing(df: DataFrame, column: str, text: str) -> DataFrame:
+    """One row: the sorted values of ``column`` that contain ``text``.
+
+    Only for columns whose matching values are few; for open-ended columns
+    filter and keep the rows instead.
+    """
+    c = F.col(column)
+    return df.agg(F.sort_array(F.collect_list(F.when(c.contains(text), c))).alias(f"{column}_matches"))
+
+
 def flow_metrics(raw: DataFrame) -> DataFrame:
     """Exactly one row of side metrics over the raw passages, gathered in one pass."""
     return raw.agg(*metric_columns(raw))

@@ -22,22 +22,29 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A valid message has exactly eight fields, non-empty monitor and camera
     ids, and date, time and speed that pass the passage typing rules.
     """
-    parts = F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1)
-    fields = {name: F.get(parts, i) for i, name in enumerate(schemas.FLOW_FIELDS)}
-    count_ok = F.size(parts) == FIELD_COUNT
-    typed = {name: (TYPED_COLUMNS[name](text) if name in TYPED_COLUMNS else text)
-             for name, text in fields.items()}
+    # The split is produced by a one-row generator: filters on the parsed
+    # fields cannot be pushed below it, so the line is split once per message
+    # instead of once for every reference in the validity test.
+    split = messages.select(*schemas.MESSAGE_SCHEMA.fieldNames(), F.inline(F.array(F.struct(
+        F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1).alias("_parts")))))
+    parts = F.col("_parts")
+    fields = split.select(
+        *schemas.MESSAGE_SCHEMA.fieldNames(),
+        (F.size(parts) == FIELD_COUNT).alias("_count_ok"),
+        *[F.get(parts, i).alias(name) for i, name in enumerate(schemas.FLOW_FIELDS)])
+    typed = fields.select(
+        *schemas.MESSAGE_SCHEMA.fieldNames(), "_count_ok",
+        *[(TYPED_COLUMNS[name](F.col(name)) if name in TYPED_COLUMNS else F.col(name)).alias(name)
+          for name in schemas.FLOW_FIELDS])
+    count_ok = F.col("_count_ok")
     problems = [
         F.when(~count_ok, F.lit("field_count")),
-        F.when(count_ok & (F.coalesce(fields["monitor_id"], F.lit("")) == ""), F.lit("monitor_id")),
-        F.when(count_ok & (F.coalesce(fields["camera_id"], F.lit("")) == ""), F.lit("camera_id")),
-    ] + [F.when(count_ok & typed[name].isNull(), F.lit(name)) for name in TYPED_COLUMNS]
-    reason = F.concat_ws(",", *problems)
-    return messages.select(
-        *schemas.MESSAGE_SCHEMA.fieldNames(),
-        *[typed[name].alias(name) for name in schemas.FLOW_FIELDS],
-        reason.alias("reason"),
-    ).withColumn("valid", F.col("reason") == "")
+        F.when(count_ok & (F.coalesce("monitor_id", F.lit("")) == ""), F.lit("monitor_id")),
+        F.when(count_ok & (F.coalesce("camera_id", F.lit("")) == ""), F.lit("camera_id")),
+    ] + [F.when(count_ok & F.col(name).isNull(), F.lit(name)) for name in TYPED_COLUMNS]
+    return (typed.select(*schemas.MESSAGE_SCHEMA.fieldNames(), *schemas.FLOW_FIELDS,
+                         F.concat_ws(",", *problems).alias("reason"))
+            .withColumn("valid", F.col("reason") == ""))
 
 
 def valid_passages(parsed: DataFrame) -> DataFrame:

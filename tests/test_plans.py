@@ -30,5 +30,5 @@ def test_plan_has_no_python_or_pair_explosion(spark, sf0001, name):
 
 
 def test_ranking_reads_only_the_monitor_column(spark, sf0001):
-    plan = _plan(batch.monitor_flow_ranking(spark, sf0001))
+    plan = _plan(batch.monitor_flow_ranking(spark, sf0001, n=3))
     assert "ReadSchema: struct<monitor_id:string>" in plan or "struct<monitor_id:string>" in plan

@@ -194,3 +194,36 @@ def test_result_writer_appends_with_task_id(spark):
     assert [(r.task_id, r.abnormal_monitor_camera_infos) for r in rows] == [
         (5, "0002:20002"), (6, "0002:20002")]
     assert results.read_result(spark, out, "monitor_state").schema == schemas.RESULT_SCHEMAS["monitor_state"]
+
+
+def test_observed_metrics_equal_aggregate(spark, sf0001):
+    from roadflow.operators import quality
+    from roadflow.sources.tables import FLOW_TABLE, read_table
+
+    raw = read_table(spark, sf0001, FLOW_TABLE)
+    observed, observation = quality.observe_flow_metrics(raw)
+    observed.write.format("noop").mode("overwrite").save()
+    direct = quality.flow_metrics(raw).first().asDict()
+    got = observation.get
+    assert got["rows"] == direct["rows"] and got["bad_speed_rows"] == direct["bad_speed_rows"]
+    assert got["missing_car_rows"] == direct["missing_car_rows"]
+    assert list(got["area_ids"]) == list(direct["area_ids"])
+
+
+def test_values_containing(spark):
+    from roadflow.operators import quality
+
+    df = spark.createDataFrame([("abc",), ("xcx",), ("zzz",), (None,)], "v string")
+    assert quality.values_containing(df, "v", "c").first()[0] == ["abc", "xcx"]
+
+
+def test_rank_rows_numbers_across_partitions(spark):
+    from roadflow.functions.ranking import rank_rows
+
+    df = spark.range(0, 1000).select((F.col("id") % 37).alias("score"),
+                                     F.format_string("m%04d", "id").alias("key")).repartition(7)
+    ranked = rank_rows(df, [F.desc("score"), F.asc("key")]).collect()
+    expected = sorted(((r.score, r.key) for r in ranked), key=lambda t: (-t[0], t[1]))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [(r.score, r.key) for r in got] == expected
+    assert [r["rank"] for r in got] == list(range(1, 1001))
