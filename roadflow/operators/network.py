@@ -9,10 +9,12 @@ and lineage stay short and a lost executor only repeats the last steps.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.session import ensure_checkpoint_dir
+from roadflow.session import ensure_checkpoint_dir, new_run_dir
 
 
 def _nodes(transitions: DataFrame) -> DataFrame:
@@ -21,48 +23,86 @@ def _nodes(transitions: DataFrame) -> DataFrame:
             .distinct())
 
 
-def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                    max_iter: int = 500, check_every: int = 10) -> DataFrame:
+def _apply(op: DataFrame, vec: DataFrame) -> DataFrame:
+    """``op`` applied to a vector: x'(dst) = sum over src of w(src, dst) * x(src)."""
+    return (vec.join(op, vec.monitor_id == op.src)
+            .groupBy(F.col("dst").alias("monitor_id"))
+            .agg(F.sum(F.col("x") * F.col("w")).alias("x")))
+
+
+def _add(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right).groupBy("monitor_id").agg(F.sum("x").alias("x"))
+
+
+def _square(op: DataFrame) -> DataFrame:
+    """Two steps of ``op`` as one: w2(u, z) = sum over v of w(u, v) * w(v, z)."""
+    first, second = op.alias("f"), op.alias("s")
+    return (first.join(second, F.col("f.dst") == F.col("s.src"))
+            .groupBy(F.col("f.src").alias("src"), F.col("s.dst").alias("dst"))
+            .agg(F.sum(F.col("f.w") * F.col("s.w")).alias("w")))
+
+
+class _Stages:
+    """Intermediate tables written once to a fresh folder under the shared
+    checkpoint folder and read back, which ends their lineage in one job."""
+
+    def __init__(self, spark, job: str) -> None:
+        self.spark = spark
+        self.root = new_run_dir(spark, job)
+        self.count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/stage-{self.count:04d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+                    max_power: int = 32, edge_budget: int = 1_000_000) -> DataFrame:
     """Long-run share of a random walk that follows the observed transition
     rates, jumps to a uniformly chosen monitor with probability 1 - damping,
     and jumps uniformly from monitors with no way out (PageRank).
 
-    Solved as the linear system ``x = damping * P^T x + 1/M`` by Jacobi
-    iteration and normalised to sum 1 at the end; that system has the same
-    solution as the dangling-aware random walk, and each step reads the
-    previous vector only once. Edges are kept hash-partitioned by source
-    monitor like the vector, so a step is one co-partitioned join and one
-    aggregation. Every ``check_every`` steps the vector is checkpointed and
-    the largest relative change decides whether to stop.
+    Solved as the linear system ``x = A x + b`` with ``A = damping * P^T``
+    and ``b = 1/M``, normalised to sum 1 at the end; that system has the same
+    solution as the dangling-aware random walk. Its solution is the series
+    ``sum of A^k b``, evaluated by doubling: ``A^2m = A^m A^m`` and
+    ``c_2m = c_m + A^m c_m`` (``c_m`` the first m terms), so each step
+    ``x <- A^m x + c_m`` advances m ordinary iterations, and the number of
+    steps follows from ``tol``: the error after k iterations is at most
+    ``damping^k / (1 - damping)`` of the result. Powers are squared only
+    while they stay within ``edge_budget`` entries; beyond it the walk
+    continues with the last power and more steps.
     """
     spark = transitions.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (transitions.select(F.col("from_monitor").alias("monitor_id"),
-                                F.col("to_monitor").alias("dst"), "rate")
-             .repartition(parts, "monitor_id").checkpoint())
-    nodes = _nodes(transitions).repartition(parts, "monitor_id").checkpoint()
+    stages = _Stages(spark, "transition_rank")
+    op = stages.write(transitions.select(F.col("from_monitor").alias("src"),
+                                         F.col("to_monitor").alias("dst"),
+                                         (F.lit(damping) * F.col("rate")).alias("w")))
+    nodes = stages.write(_nodes(op.select(F.col("src").alias("from_monitor"),
+                                          F.col("dst").alias("to_monitor"))))
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    teleport = nodes.withColumn("x", F.lit(1.0 / m))
-    x = teleport
-    done = 0
-    while done < max_iter:
-        previous = x
-        for _ in range(check_every):
-            moved = (x.join(edges, "monitor_id")
-                     .select(F.col("dst").alias("monitor_id"),
-                             (F.lit(damping) * F.col("x") * F.col("rate")).alias("x")))
-            x = moved.unionByName(teleport).groupBy("monitor_id").agg(F.sum("x").alias("x"))
-        done += check_every
-        x = x.checkpoint()
-        change = (x.join(previous.withColumnRenamed("x", "prev"), "monitor_id")
-                  .agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0])
-        if change is not None and change < tol:
+    partial = nodes.withColumn("x", F.lit(1.0 / m))
+    power = 1
+    while power < max_power:
+        squared = stages.write(_square(op))
+        # a power has at most M * M entries, so it is only counted when that could exceed the budget
+        if m * m > edge_budget and squared.count() > edge_budget:
             break
+        partial = stages.write(_add(partial, _apply(op, partial)))
+        op = squared
+        power *= 2
+    needed = math.log(tol * (1 - damping)) / math.log(damping)
+    steps = max(0, math.ceil(needed / power) - 1)
+    x = partial
+    for _ in range(steps):
+        x = stages.write(_add(_apply(op, x), partial))
     total = x.agg(F.sum("x")).scalar()
-    return x.select("monitor_id", (F.col("x") / total).alias("score"))
+    return nodes.join(x, "monitor_id", "left").select(
+        "monitor_id", (F.coalesce("x", F.lit(0.0)) / total).alias("score"))
 
 
 def connected_groups(transitions: DataFrame, max_iter: int = 1000) -> DataFrame:

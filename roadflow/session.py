@@ -12,7 +12,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", app_name: str = "roadflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: adaptive execution on,
-    session time zone UTC (passage times carry no zone), UI off."""
+    session time zone UTC (passage times carry no zone), UI off.
+
+    For a local master the driver is the only executor, so it gets a heap
+    large enough for eight concurrent tasks unless ``extra`` says otherwise.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
@@ -20,6 +24,8 @@ def build_session(master: str = "local[*]", app_name: str = "roadflow",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", "8g")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
