@@ -2,9 +2,9 @@
 
 Both analyses iterate over the transition graph (one node per monitor, one
 edge per observed move), which is tiny next to the passages it comes from.
-Each step is an ordinary join and aggregation; the graph and every few
-iterations are checkpointed to the shared checkpoint folder, so the plan
-and lineage stay short and a lost executor only repeats the last steps.
+Each step is an ordinary join and aggregation whose result is written to a
+fresh folder under the shared checkpoint folder and read back, so plans and
+lineage stay short and a lost executor only repeats the last step.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.session import ensure_checkpoint_dir, new_run_dir
+from roadflow.session import new_run_dir
 
 
 def _nodes(transitions: DataFrame) -> DataFrame:
@@ -105,28 +105,30 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
         "monitor_id", (F.coalesce("x", F.lit(0.0)) / total).alias("score"))
 
 
-def connected_groups(transitions: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_groups(transitions: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Each monitor's group: the smallest monitor id reachable over moves in
     either direction (self moves add no link).
 
     Smallest-label propagation: every round each monitor takes the smallest
     label among itself and its neighbours, until no label changes; the
-    number of rounds is the network's diameter.
+    number of rounds is the network's diameter. Each round's labels are
+    written once to the shared folder, which also ends their lineage.
     """
     spark = transitions.sparkSession
-    ensure_checkpoint_dir(spark)
+    stages = _Stages(spark, "connected_groups")
     one_way = (transitions.where(F.col("from_monitor") != F.col("to_monitor"))
                .select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst")))
-    links = one_way.union(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.distinct().checkpoint()
-    labels = _nodes(transitions).withColumn("group_id", F.col("monitor_id")).checkpoint()
-    for _ in range(max_iter):
+    links = stages.write(one_way.union(one_way.select(F.col("dst").alias("src"),
+                                                      F.col("src").alias("dst"))).distinct())
+    labels = stages.write(_nodes(transitions).withColumn("group_id", F.col("monitor_id")))
+    for _ in range(max_rounds):
         offered = (labels.join(links, labels.monitor_id == links.src)
                    .groupBy(F.col("dst").alias("monitor_id"))
                    .agg(F.min("group_id").alias("offer")))
-        updated = (labels.join(offered, "monitor_id", "left")
-                   .select("monitor_id", F.least("group_id", F.coalesce("offer", "group_id"))
-                           .alias("group_id"))).checkpoint()
+        updated = stages.write(
+            labels.join(offered, "monitor_id", "left")
+            .select("monitor_id", F.least("group_id", F.coalesce("offer", "group_id"))
+                    .alias("group_id")))
         changed = (updated.join(labels.withColumnRenamed("group_id", "old"), "monitor_id")
                    .where(F.col("group_id") != F.col("old")).count())
         labels = updated
