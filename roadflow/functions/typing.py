@@ -44,3 +44,13 @@ def has_car(car: Column | str = "car") -> Column:
     """True for a usable plate: present and not empty."""
     c = _col(car)
     return c.isNotNull() & (c != F.lit(""))
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp, by
+    calendar arithmetic, so the session time zone and its daylight-saving
+    changes play no part."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+

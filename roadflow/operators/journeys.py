@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.typing import has_car
+from roadflow.functions.typing import epoch_seconds, has_car
 from roadflow.sources.flow import FLOW_CTE_SQL
 
 ARROW = "-->"
@@ -128,7 +128,7 @@ def monitor_transitions(flow: DataFrame) -> DataFrame:
 
 def transition_travel_times(flow: DataFrame) -> DataFrame:
     """Count, mean, least and greatest seconds between consecutive monitors."""
-    gap = F.timestamp_diff("SECOND", F.col("from_time"), F.col("to_time"))
+    gap = epoch_seconds("to_time") - epoch_seconds("from_time")
     return (transitions(flow).withColumn("gap", gap)
             .groupBy("from_monitor", "to_monitor")
             .agg(F.count(F.lit(1)).alias("transitions"),

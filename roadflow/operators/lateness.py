@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.typing import epoch_seconds
 from roadflow.sources.lines import PARSE_FLOW_LINES_SQL
 
 LATE_AFTER_SECONDS = 60
-EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def lateness_micros() -> Column:
     """Arrival time minus passage time in microseconds, reading the
-    zone-less passage time as UTC (no session time zone involved)."""
-    epoch = F.lit(EPOCH_TEXT).cast("timestamp_ntz")
-    passage = F.timestamp_diff("MICROSECOND", epoch, F.col("action_time"))
+    zone-less passage time (whole seconds) as UTC; the session time zone
+    plays no part."""
+    passage = epoch_seconds("action_time") * 1_000_000
     return F.unix_micros("arrival_time") - passage
 
 
