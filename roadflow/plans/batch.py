@@ -72,6 +72,10 @@ def health_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     return health.health_by_day(_flow(spark, warehouse), _registry(spark, warehouse))
 
 
+def camera_gap_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    return health.camera_gap_report(_flow(spark, warehouse), _registry(spark, warehouse))
+
+
 # Volume
 def monitor_flow_ranking(spark: SparkSession, warehouse: str, n: int | None = None) -> DataFrame:
     return volume.monitor_flow_ranking(_flow(spark, warehouse), n)
