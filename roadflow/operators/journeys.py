@@ -21,15 +21,18 @@ ARROW = "-->"
 BUCKET = ["car", "day", "hour"]
 
 
-def common_cars(flow: DataFrame, key: str, a: str, b: str) -> DataFrame:
+def common_cars(flow: DataFrame, key: str, a: str | Column, b: str | Column) -> DataFrame:
     """Distinct cars with a passage where ``key`` equals a and one where it equals b.
 
     One aggregation per car instead of two distinct sets and an
-    intersection; equal a and b give every car seen there.
+    intersection; equal a and b give every car seen there. The values may
+    be literals or scalar columns.
     """
     k = F.col(key)
-    return (flow.where(has_car() & k.isin(a, b)).groupBy("car")
-            .agg(F.max(k == F.lit(a)).alias("in_a"), F.max(k == F.lit(b)).alias("in_b"))
+    a_value = a if isinstance(a, Column) else F.lit(a)
+    b_value = b if isinstance(b, Column) else F.lit(b)
+    return (flow.where(has_car() & ((k == a_value) | (k == b_value))).groupBy("car")
+            .agg(F.max(k == a_value).alias("in_a"), F.max(k == b_value).alias("in_b"))
             .where(F.col("in_a") & F.col("in_b")).select("car"))
 
 
@@ -37,7 +40,8 @@ def common_cars_areas(flow: DataFrame, area_a: str = "01", area_b: str = "02") -
     return common_cars(flow, "area_id", area_a, area_b)
 
 
-def common_cars_monitors(flow: DataFrame, monitor_a: str, monitor_b: str) -> DataFrame:
+def common_cars_monitors(flow: DataFrame, monitor_a: str | Column,
+                         monitor_b: str | Column) -> DataFrame:
     return common_cars(flow, "monitor_id", monitor_a, monitor_b)
 
 

@@ -9,6 +9,7 @@ with day to day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.operators import (forecast, health, journeys, lateness, network, quality,
                                 sampling, speed, volume)
@@ -143,11 +144,13 @@ def common_cars_areas(spark: SparkSession, warehouse: str, area_a: str = "01",
 
 def common_cars_monitors(spark: SparkSession, warehouse: str, monitor_a: str | None = None,
                          monitor_b: str | None = None) -> DataFrame:
-    """Cars seen at both monitors; without ids, the two busiest monitors are compared."""
+    """Cars seen at both monitors; without ids, the two busiest monitors are
+    compared, chosen inside the same plan by scalar subqueries."""
     flow = _flow(spark, warehouse)
     if monitor_a is None or monitor_b is None:
-        top = [r.monitor_id for r in volume.monitor_flow_ranking(flow, 2).collect()]
-        monitor_a, monitor_b = (top + top)[:2]
+        top = volume.monitor_flow_ranking(flow, 2)
+        monitor_a = top.where(F.col("rank") == 1).select("monitor_id").scalar()
+        monitor_b = top.where(F.col("rank") == 2).select("monitor_id").scalar()
     return journeys.common_cars_monitors(flow, monitor_a, monitor_b)
 
 
