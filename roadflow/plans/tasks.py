@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators import health, volume
+from roadflow.operators import health
 from roadflow.sources import flow as flow_source
 from roadflow.sources.flow import FLOW_CTE_SQL, REGISTRY_CTE_SQL
 from roadflow.sources.tables import TASK_TABLE, read_table
