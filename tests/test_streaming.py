@@ -101,3 +101,34 @@ def test_silent_hours_restart(spark, sf001):
                                  f"{run}/checkpoint", trigger="available_now").awaitTermination()
     result = stream_jobs.silent_hours(spark, f"{run}/changes", registry)
     assert_matches(result, duck_for(sf001), stream_jobs.STREAM_SILENT_CAMERAS_SQL)
+
+
+def _message_file(spark, folder: str, name: str, lines: list[tuple[int, str]]) -> None:
+    rows = [(0, offset, None, line) for offset, line in lines]
+    spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def _line(time: str, speed: int) -> str:
+    # a made-up passage message for the test
+    return f"{time[:10]}\t0101\t01234\tA123456\t{time}\t{speed}\t3\t02"
+
+
+def test_watermark_drops_late_messages_but_default_keeps_them(spark):
+    source = tempfile.mkdtemp(prefix="roadflow-src-")
+    _message_file(spark, source, "a", [(0, _line("2026-04-13 10:00:00", 80)),
+                                       (1, _line("2026-04-13 10:30:00", 60))])
+    _message_file(spark, source, "b", [(2, _line("2026-04-13 09:00:00", 20))])
+    early_windows = {}
+    for watermark in (None, "1 minute"):
+        watched = tempfile.mkdtemp(prefix="roadflow-watch-")
+        run = tempfile.mkdtemp(prefix="roadflow-run-")
+        for part in ("a", "b"):
+            os.symlink(os.path.join(source, part), os.path.join(watched, part))
+            stream_jobs.sliding_speed(
+                read_message_stream(spark, f"{watched}/*"), f"{run}/changes",
+                f"{run}/checkpoint", day=None, watermark=watermark,
+                trigger="available_now").awaitTermination()
+        out = stream_jobs.sliding_speed_result(spark, f"{run}/changes")
+        early_windows[watermark] = out.where("window_start <= '2026-04-13 09:00:00'").count()
+    assert early_windows[None] > 0
+    assert early_windows["1 minute"] == 0
