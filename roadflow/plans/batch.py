@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from roadflow.operators import (forecast, health, journeys, lateness, network, quality,
                                 sampling, speed, volume)
 from roadflow.sources import flow as flow_source
-from roadflow.sources.lines import parse_flow_lines as parse_lines
+from roadflow.session import new_run_dir
+from roadflow.sources.lines import (parse_flow_lines as parse_lines, parse_messages,
+                                    rejected_messages, valid_passages)
 from roadflow.sources.tables import FLOW_TABLE, MESSAGE_TABLE, read_table
 
 
@@ -35,8 +37,14 @@ def registry_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     return _registry(spark, warehouse)
 
 
-def parse_flow_lines(spark: SparkSession, warehouse: str) -> DataFrame:
-    return parse_lines(read_table(spark, warehouse, MESSAGE_TABLE))
+def parse_flow_lines(spark: SparkSession, warehouse: str, quarantine: str | None = None) -> DataFrame:
+    """Valid stored messages as typed passages; invalid ones are written, with
+    their partition, offset, raw line and reason, to a quarantine folder (by
+    default a fresh one under the shared checkpoint folder)."""
+    parsed = parse_messages(read_table(spark, warehouse, MESSAGE_TABLE))
+    target = quarantine if quarantine is not None else new_run_dir(spark, "message_rejects")
+    rejected_messages(parsed).write.mode("append").parquet(target)
+    return valid_passages(parsed)
 
 
 # Health
