@@ -75,6 +75,24 @@ def _point() -> Column:
     return F.struct("action_time", "monitor_id", "camera_id")
 
 
+# Separates the fields of a route point's sort key; it sorts below every
+# character of a time, monitor id or camera id.
+_KEY_SEPARATOR = "\u0001"
+
+
+def _point_key() -> Column:
+    """A route point as one string whose code-point order is the order of
+    (action_time, monitor_id, camera_id); strings sort much faster than
+    structs inside an array."""
+    return F.concat(F.date_format("action_time", "yyyy-MM-dd HH:mm:ss"), F.lit(_KEY_SEPARATOR),
+                    F.coalesce("monitor_id", F.lit("")), F.lit(_KEY_SEPARATOR),
+                    F.coalesce("camera_id", F.lit("")))
+
+
+def _key_monitor(key: Column) -> Column:
+    return F.substring_index(F.substring_index(key, _KEY_SEPARATOR, 2), _KEY_SEPARATOR, -1)
+
+
 def car_tracks(flow: DataFrame, per_day: bool = False) -> DataFrame:
     """Each car's monitors in time order joined by ``-->``, with its first date and length.
 
@@ -82,10 +100,9 @@ def car_tracks(flow: DataFrame, per_day: bool = False) -> DataFrame:
     (car, day) when ``per_day`` is set.
     """
     fragments = (car_passages(flow).groupBy(*BUCKET)
-                 .agg(F.sort_array(F.collect_list(_point())).alias("points"))
+                 .agg(F.sort_array(F.collect_list(_point_key())).alias("points"))
                  .select(*BUCKET,
-                         F.array_join(F.transform("points", lambda p: p["monitor_id"]), ARROW)
-                         .alias("fragment"),
+                         F.array_join(F.transform("points", _key_monitor), ARROW).alias("fragment"),
                          F.size("points").alias("steps")))
     keys = ["car", "day"] if per_day else ["car"]
     parts = F.sort_array(F.collect_list(F.struct("day", "hour", "fragment", "steps")))
