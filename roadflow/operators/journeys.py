@@ -71,10 +71,6 @@ def car_passages(flow: DataFrame) -> DataFrame:
                     F.hour("action_time").alias("hour")))
 
 
-def _point() -> Column:
-    return F.struct("action_time", "monitor_id", "camera_id")
-
-
 # Separates the fields of a route point's sort key; it sorts below every
 # character of a time, monitor id or camera id.
 _KEY_SEPARATOR = "\u0001"
@@ -93,6 +89,10 @@ def _key_monitor(key: Column) -> Column:
     return F.substring_index(F.substring_index(key, _KEY_SEPARATOR, 2), _KEY_SEPARATOR, -1)
 
 
+def _key_time(key: Column) -> Column:
+    return F.substring(key, 1, 19).cast("timestamp_ntz")
+
+
 def car_tracks(flow: DataFrame, per_day: bool = False) -> DataFrame:
     """Each car's monitors in time order joined by ``-->``, with its first date and length.
 
@@ -129,12 +129,13 @@ def transitions(flow: DataFrame) -> DataFrame:
                        F.col("action_time").alias("from_time"),
                        F.lead("action_time").over(w).alias("to_time"))
               .where(F.col("to_monitor").isNotNull()))
-    ends = p.groupBy(*BUCKET).agg(F.min(_point()).alias("first"), F.max(_point()).alias("last"))
+    ends = p.groupBy(*BUCKET).agg(F.min(_point_key()).alias("first"),
+                                  F.max(_point_key()).alias("last"))
     link = Window.partitionBy("car").orderBy("day", "hour")
-    across = (ends.select(F.col("last")["monitor_id"].alias("from_monitor"),
-                          F.lead(F.col("first")["monitor_id"]).over(link).alias("to_monitor"),
-                          F.col("last")["action_time"].alias("from_time"),
-                          F.lead(F.col("first")["action_time"]).over(link).alias("to_time"))
+    across = (ends.select(_key_monitor(F.col("last")).alias("from_monitor"),
+                          F.lead(_key_monitor(F.col("first"))).over(link).alias("to_monitor"),
+                          _key_time(F.col("last")).alias("from_time"),
+                          F.lead(_key_time(F.col("first"))).over(link).alias("to_time"))
               .where(F.col("to_monitor").isNotNull()))
     return inside.unionByName(across)
 
