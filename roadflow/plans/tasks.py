@@ -2,9 +2,10 @@
 
 Tasks are few and their date ranges short, while passages are many. So the
 passages are first reduced per day (seen camera pairs, monitor counts, road
-counts), each task is expanded into the days of its range, and the two are
-joined on the day: an equi-join of two small tables instead of a range join
-against the passages, and one job for all tasks instead of one per task.
+counts), each task is expanded into the days of its range that hold data,
+and the two are joined on the day: an equi-join of two small tables instead
+of a range join against the passages, and one job for all tasks instead of
+one per task.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ def _dated(flow: DataFrame) -> DataFrame:
             .withColumn("day", F.to_date("action_time")))
 
 
+def _days_of(runnable: DataFrame, dated: DataFrame) -> DataFrame:
+    """Task days clipped to the first and last day with passages."""
+    span = dated.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    return task_days(runnable, span["first"], span["last"])
+
+
 def task_params(spark: SparkSession, warehouse: str) -> DataFrame:
     return _params(spark, warehouse)
 
@@ -44,8 +51,9 @@ def task_param_job(spark: SparkSession, warehouse: str, task_id: int = 1) -> Dat
 def health_reports(flow: DataFrame, registry: DataFrame, params: DataFrame) -> DataFrame:
     """The reporting-monitor health report for every runnable health task."""
     runnable = runnable_tasks(params, "monitor_state")
-    seen_per_day = health.seen_pairs(_dated(flow), ["day"])
-    seen = (seen_per_day.join(task_days(runnable).select("task_id", "day"), "day")
+    dated = _dated(flow)
+    seen_per_day = health.seen_pairs(dated, ["day"])
+    seen = (seen_per_day.join(_days_of(runnable, dated).select("task_id", "day"), "day")
             .select("task_id", *health.PAIR).distinct())
     return health.reporting_health_by(seen, registry, ["task_id"], runnable.select("task_id"))
 
@@ -58,8 +66,9 @@ def task_health_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def topn_monitor_flows(flow: DataFrame, params: DataFrame) -> DataFrame:
     """For every runnable top-N flow task, its top_num busiest monitors in range."""
     runnable = runnable_tasks(params, "topn_monitor_flow").where(F.col("top_num").isNotNull())
-    daily = _dated(flow).groupBy("day", "monitor_id").agg(F.count(F.lit(1)).alias("n"))
-    per_task = (daily.join(task_days(runnable).select("task_id", "day", "top_num"), "day")
+    dated = _dated(flow)
+    daily = dated.groupBy("day", "monitor_id").agg(F.count(F.lit(1)).alias("n"))
+    per_task = (daily.join(_days_of(runnable, dated).select("task_id", "day", "top_num"), "day")
                 .groupBy("task_id", "top_num", "monitor_id")
                 .agg(F.sum("n").cast("bigint").alias("car_count")))
     w = Window.partitionBy("task_id").orderBy(F.desc("car_count"), F.asc("monitor_id"))
@@ -76,9 +85,10 @@ def area_road_ranks(flow: DataFrame, params: DataFrame) -> DataFrame:
     """For every runnable road-ranking task, the top roads per area in range, ties kept."""
     runnable = (runnable_tasks(params, "area_road_rank")
                 .withColumn("k", F.coalesce("top_num", F.lit(DEFAULT_ROAD_TOP).cast("bigint"))))
-    daily = (_dated(flow).where(F.col("area_id").isNotNull() & F.col("road_id").isNotNull())
+    dated = _dated(flow)
+    daily = (dated.where(F.col("area_id").isNotNull() & F.col("road_id").isNotNull())
              .groupBy("day", "area_id", "road_id").agg(F.count(F.lit(1)).alias("n")))
-    per_task = (daily.join(task_days(runnable).select("task_id", "day", "k"), "day")
+    per_task = (daily.join(_days_of(runnable, dated).select("task_id", "day", "k"), "day")
                 .groupBy("task_id", "k", "area_id", "road_id")
                 .agg(F.sum("n").cast("bigint").alias("cnt")))
     w = Window.partitionBy("task_id", "area_id").orderBy(F.desc("cnt"))

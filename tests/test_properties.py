@@ -227,3 +227,17 @@ def test_rank_rows_numbers_across_partitions(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [(r.score, r.key) for r in got] == expected
     assert [r["rank"] for r in got] == list(range(1, 1001))
+
+
+def test_task_days_are_clipped_to_the_data(spark):
+    from roadflow.sources.tasks import task_days
+
+    tasks = spark.createDataFrame(
+        [(1, "0001-01-01", "9999-12-31"), (2, "2026-04-07", "2026-04-08"), (3, "2030-01-01", "2030-01-02")],
+        "task_id bigint, start_date string, end_date string").selectExpr(
+        "task_id", "cast(start_date as date) start_date", "cast(end_date as date) end_date")
+    first, last = F.lit("2026-04-06").cast("date"), F.lit("2026-04-12").cast("date")
+    got = {}
+    for r in task_days(tasks, first, last).collect():
+        got.setdefault(r.task_id, []).append(str(r.day))
+    assert len(got[1]) == 7 and got[2] == ["2026-04-07", "2026-04-08"] and 3 not in got
