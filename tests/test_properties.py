@@ -241,3 +241,21 @@ def test_task_days_are_clipped_to_the_data(spark):
     for r in task_days(tasks, first, last).collect():
         got.setdefault(r.task_id, []).append(str(r.day))
     assert len(got[1]) == 7 and got[2] == ["2026-04-07", "2026-04-08"] and 3 not in got
+
+
+def test_health_job_appends_one_row_per_run(spark, sf0001):
+    from roadflow.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="roadflow-state-")
+    first = jobs.health_report_job(spark, sf0001, task_id=3, output=out).collect()
+    both = jobs.health_report_job(spark, sf0001, task_id=4, output=out).collect()
+    assert len(first) == 1 and sorted(r.task_id for r in both) == [3, 4]
+    assert tuple(both[0])[1:] == tuple(both[1])[1:]
+
+
+def test_area_road_sql_job_equals_dataframe_version(spark, sf0001):
+    from roadflow.plans import batch, jobs
+
+    via_sql = jobs.area_road_rank_sql_job(spark, sf0001)
+    direct = batch.top_roads_per_area(spark, sf0001, 3)
+    assert via_sql.exceptAll(direct).count() == 0 and direct.exceptAll(via_sql).count() == 0
