@@ -159,6 +159,33 @@ def transition_travel_times(flow: DataFrame) -> DataFrame:
                  F.max("gap").cast("bigint").alias("max_seconds")))
 
 
+def car_revisits(flow: DataFrame) -> DataFrame:
+    """Per car and monitor seen at least twice: passages, and the least,
+    mean and greatest time between the car's consecutive passages at that
+    monitor, to spot circling and parking-search traffic.
+
+    Gaps inside a (car, monitor, day) come from ``lag``; gaps across days
+    from one first/last summary row per day, linked in day order.
+    """
+    p = (car_passages(flow).select("car", "monitor_id", "day",
+                                   epoch_seconds("action_time").alias("s")))
+    group = ["car", "monitor_id", "day"]
+    inside = (p.withColumn("gap", F.col("s") - F.lag("s").over(
+        Window.partitionBy(*group).orderBy("s"))).where(F.col("gap").isNotNull())
+              .select("car", "monitor_id", "gap"))
+    days = p.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("s").alias("first"),
+                                 F.max("s").alias("last"))
+    link = Window.partitionBy("car", "monitor_id").orderBy("day")
+    across = (days.select("car", "monitor_id", (F.col("first") - F.lag("last").over(link)).alias("gap"))
+              .where(F.col("gap").isNotNull()))
+    gaps = (inside.unionByName(across).groupBy("car", "monitor_id")
+            .agg(F.count(F.lit(1)).alias("revisits"), F.min("gap").cast("bigint").alias("min_gap_seconds"),
+                 F.avg("gap").alias("avg_gap_seconds"),
+                 F.max("gap").cast("bigint").alias("max_gap_seconds")))
+    return gaps.select("car", "monitor_id", (F.col("revisits") + 1).alias("passages"),
+                       "min_gap_seconds", "avg_gap_seconds", "max_gap_seconds")
+
+
 # Reference SQL (DuckDB) stating each result, for the tests.
 def common_cars_sql(key: str, a: str, b: str) -> str:
     return f"""WITH {FLOW_CTE_SQL}
@@ -219,3 +246,12 @@ a AS (SELECT monitor_id FROM top WHERE r = 1), b AS (SELECT monitor_id FROM top
 SELECT DISTINCT car FROM flow WHERE car <> '' AND monitor_id = (SELECT monitor_id FROM a)
 INTERSECT
 SELECT DISTINCT car FROM flow WHERE car <> '' AND monitor_id = (SELECT monitor_id FROM b)"""
+
+CAR_REVISITS_SQL = f"""WITH {FLOW_CTE_SQL},
+p AS (SELECT car, monitor_id, CAST(epoch(action_time) AS BIGINT) AS s
+      FROM flow WHERE action_time IS NOT NULL AND car <> ''),
+g AS (SELECT car, monitor_id, s - lag(s) OVER (PARTITION BY car, monitor_id ORDER BY s) AS gap FROM p)
+SELECT car, monitor_id, CAST(count(*) + 1 AS BIGINT) AS passages,
+       CAST(min(gap) AS BIGINT) AS min_gap_seconds, avg(gap) AS avg_gap_seconds,
+       CAST(max(gap) AS BIGINT) AS max_gap_seconds
+FROM g WHERE gap IS NOT NULL GROUP BY car, monitor_id"""

@@ -174,6 +174,10 @@ def car_tracks_per_day(spark: SparkSession, warehouse: str) -> DataFrame:
     return journeys.car_tracks(_flow(spark, warehouse), per_day=True)
 
 
+def car_revisits(spark: SparkSession, warehouse: str) -> DataFrame:
+    return journeys.car_revisits(_flow(spark, warehouse))
+
+
 def monitor_transitions(spark: SparkSession, warehouse: str) -> DataFrame:
     return journeys.monitor_transitions(_flow(spark, warehouse))
 
