@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadflow.session import new_run_dir
@@ -112,7 +112,8 @@ def connected_groups(transitions: DataFrame, max_rounds: int = 1000) -> DataFram
     Smallest-label propagation: every round each monitor takes the smallest
     label among itself and its neighbours, until no label changes; the
     number of rounds is the network's diameter. Each round's labels are
-    written once to the shared folder, which also ends their lineage.
+    written once to the shared folder, which also ends their lineage, and
+    the number of changed labels is observed during that same write.
     """
     spark = transitions.sparkSession
     stages = _Stages(spark, "connected_groups")
@@ -125,13 +126,13 @@ def connected_groups(transitions: DataFrame, max_rounds: int = 1000) -> DataFram
         offered = (labels.join(links, labels.monitor_id == links.src)
                    .groupBy(F.col("dst").alias("monitor_id"))
                    .agg(F.min("group_id").alias("offer")))
-        updated = stages.write(
-            labels.join(offered, "monitor_id", "left")
-            .select("monitor_id", F.least("group_id", F.coalesce("offer", "group_id"))
-                    .alias("group_id")))
-        changed = (updated.join(labels.withColumnRenamed("group_id", "old"), "monitor_id")
-                   .where(F.col("group_id") != F.col("old")).count())
-        labels = updated
-        if changed == 0:
+        new_group = F.least("group_id", F.coalesce("offer", "group_id"))
+        changes = Observation("label_changes")
+        updated = (labels.join(offered, "monitor_id", "left")
+                   .select("monitor_id", new_group.alias("group_id"),
+                           (new_group != F.col("group_id")).alias("changed"))
+                   .observe(changes, F.count_if("changed").alias("changed")))
+        labels = stages.write(updated.drop("changed"))
+        if changes.get["changed"] == 0:
             break
     return labels
