@@ -117,6 +117,7 @@ def connected_groups(transitions: DataFrame, max_rounds: int = 1000) -> DataFram
     """
     spark = transitions.sparkSession
     stages = _Stages(spark, "connected_groups")
+    transitions = stages.write(transitions.select("from_monitor", "to_monitor"))
     one_way = (transitions.where(F.col("from_monitor") != F.col("to_monitor"))
                .select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst")))
     links = stages.write(one_way.union(one_way.select(F.col("dst").alias("src"),
