@@ -259,3 +259,14 @@ def test_area_road_sql_job_equals_dataframe_version(spark, sf0001):
     via_sql = jobs.area_road_rank_sql_job(spark, sf0001)
     direct = batch.top_roads_per_area(spark, sf0001, 3)
     assert via_sql.exceptAll(direct).count() == 0 and direct.exceptAll(via_sql).count() == 0
+
+
+def test_catalog_table_reads_like_the_files(spark, sf0001):
+    from roadflow.sources.tables import FLOW_TABLE, read_catalog_table, read_table
+
+    files = read_table(spark, sf0001, FLOW_TABLE)
+    name = "passages_for_catalog_test"
+    files.write.mode("overwrite").saveAsTable(name)
+    catalog = read_catalog_table(spark, name, FLOW_TABLE)
+    assert catalog.schema == files.schema
+    assert catalog.exceptAll(files).count() == 0 and files.exceptAll(catalog).count() == 0
