@@ -270,3 +270,12 @@ def test_catalog_table_reads_like_the_files(spark, sf0001):
     catalog = read_catalog_table(spark, name, FLOW_TABLE)
     assert catalog.schema == files.schema
     assert catalog.exceptAll(files).count() == 0 and files.exceptAll(catalog).count() == 0
+
+
+def test_result_writer_appends_to_a_catalog_table(spark):
+    report = health.health_summary(fixtures.flow(spark), fixtures.registry(spark), True)
+    spark.sql("DROP TABLE IF EXISTS monitor_state")
+    results.append_result(report, "monitor_state", 8, "", fmt="table")
+    results.append_result(report, "monitor_state", 9, "", fmt="table")
+    rows = results.read_result(spark, "", "monitor_state", fmt="table").orderBy("task_id").collect()
+    assert [(r.task_id, r.normal_monitor_count) for r in rows] == [(8, 2), (9, 2)]
