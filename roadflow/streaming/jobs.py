@@ -63,11 +63,12 @@ REJECT_SCHEMA = StructType(schemas.MESSAGE_SCHEMA.fields + [StructField("reason"
 
 
 def _start(df: DataFrame, write, checkpoint: str, trigger: str | None,
-           output_mode: str = "append", name: str | None = None) -> StreamingQuery:
+           output_mode: str = "append") -> StreamingQuery:
+    """Start ``df`` with ``write`` for each micro-batch: ``trigger`` is a
+    processing-time interval (5 seconds when None) or "available_now" to
+    consume what is there and stop."""
     writer = (df.writeStream.foreachBatch(write).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
     else:
@@ -120,7 +121,7 @@ def ingest_passages(messages: DataFrame, passages_path: str, rejects_path: str,
         write_batch(rejected_messages(parsed), rejects_path, batch_id)
         parsed.unpersist()
 
-    return _start(messages, write, checkpoint, trigger, name=None)
+    return _start(messages, write, checkpoint, trigger)
 
 
 def sliding_speed(messages: DataFrame, changes_path: str, checkpoint: str,
