@@ -37,3 +37,28 @@ def test_typing_matches_sql(spark, rows):
     expected = con.sql(f"""SELECT {DATE_TEXT_SQL.format(c='date')}, {TIMESTAMP_TEXT_SQL.format(c='action_time')},
                                   {SPEED_TEXT_SQL.format(c='speed')} FROM t ORDER BY i""").fetchall()
     assert got == [tuple(e) for e in expected]
+
+
+fields = st.one_of(st.sampled_from(["", "0101", "01234", "2026-04-13", "2026-04-13 08:15:00", "77", " 8 ",
+                                    "9x", "2026-04-13 08.15", "甲AB1234"]),
+                   st.text(alphabet="0123456789 -:.", max_size=10))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.lists(fields, min_size=0, max_size=10), st.sampled_from(["", "\r", "\r\r"])),
+                min_size=50, max_size=200))
+def test_message_parsing_matches_sql(spark, messages):
+    from roadflow.sources.lines import PARSE_FLOW_LINES_SQL, parse_flow_lines
+
+    # made-up stream messages for the test
+    rows = [(0, i, None, "\t".join(parts) + tail) for i, (parts, tail) in enumerate(messages)]
+    df = spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA)
+    got = sorted((r.kafka_offset, r.date, r.monitor_id, r.camera_id, r.car, r.action_time, r.speed,
+                  r.road_id, r.area_id) for r in parse_flow_lines(df).collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE road_realtime_log (kafka_partition INTEGER, kafka_offset BIGINT, "
+                "arrival_time TIMESTAMPTZ, line VARCHAR)")
+    con.executemany("INSERT INTO road_realtime_log VALUES (?, ?, ?, ?)", rows)
+    expected = sorted(con.sql(f"""SELECT kafka_offset, date, monitor_id, camera_id, car, action_time, speed,
+                                         road_id, area_id FROM ({PARSE_FLOW_LINES_SQL})""").fetchall())
+    assert got == [tuple(e) for e in expected]
