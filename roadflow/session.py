@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -60,3 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Later steps read those files, so they neither repeat the work nor depend
+    on the executors that did it. Spark removes the files once nothing refers
+    to the result when ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
