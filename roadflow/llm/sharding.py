@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.session import checkpointed
@@ -30,7 +31,11 @@ def _keys(rows: DataFrame, dimensions: list[str]) -> DataFrame:
     return rows.withColumn("keys", F.array(*keys))
 
 
-def _cuts(rows: DataFrame, parts: dict[int, int]) -> list[tuple[int, int, int]]:
+def _table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], names))
+
+
+def _cuts(rows: DataFrame, dims: int, parts: dict[int, int]) -> list[tuple[int, int, int]]:
     """For each node to split: its widest dimension and the key at its weighted median.
 
     ``parts`` has the number of shards below each node; with an odd number the
@@ -39,7 +44,6 @@ def _cuts(rows: DataFrame, parts: dict[int, int]) -> list[tuple[int, int, int]]:
     the range that holds the cut, until that range holds one row's key or
     next to none of the weight.
     """
-    dims = len(rows.select("keys").first()["keys"])
     found = rows.groupBy("node").agg(
         F.sum("weight").alias("weight"),
         *(f(F.get("keys", F.lit(i))).alias(f"{n}{i}") for i in range(dims) for n, f in (("low", F.min), ("high", F.max)))
@@ -52,10 +56,10 @@ def _cuts(rows: DataFrame, parts: dict[int, int]) -> list[tuple[int, int, int]]:
             open_[r.node] = (dim, r[f"low{dim}"], r[f"high{dim}"] + 1, share * r.weight, r.weight)
     spark = rows.sparkSession
     while open_:
-        ranges = spark.createDataFrame([(node, dim, low, max(1, -(-(high - low) // BINS)), high)
-                                        for node, (dim, low, high, _, _) in open_.items()],
-                                       "node long, dim int, low long, width long, high long")
-        sums = (rows.join(F.broadcast(ranges), "node").withColumn("key", F.get("keys", F.col("dim")))
+        ranges = _table(spark, [(node, dim, low, max(1, -(-(high - low) // BINS)), high)
+                                for node, (dim, low, high, _, _) in open_.items()],
+                        ["node", "dim", "low", "width", "high"])
+        sums = (rows.join(F.broadcast(ranges), "node").withColumn("key", F.get("keys", F.col("dim").cast("int")))
                 .where("key >= low and key < high").groupBy("node", F.expr("(key - low) div width").alias("bin"))
                 .agg(F.sum("weight").alias("weight")).collect())
         for node, (dim, low, high, goal, total) in list(open_.items()):
@@ -94,19 +98,19 @@ def shard(docs: DataFrame, dimensions: list[str], weight: str, shards: int | Non
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
     rows = checkpointed(docs.select(
         F.struct(*(docs[f"`{c}`"] for c in kept)).alias("doc"), F.monotonically_increasing_id().alias("row"),
-        F.coalesce(docs[weight].cast("long"), F.lit(0)).alias("weight"),
+        F.lit(0).cast("long").alias("node"), F.coalesce(docs[weight].cast("long"), F.lit(0)).alias("weight"),
         *(docs[d].alias(f"d{i}") for i, d in enumerate(dimensions))))
     total = rows.agg(F.sum("weight")).first()[0]
     tree = _keys(rows, [f"d{i}" for i in range(len(dimensions))]).select(
-        "doc", "row", "weight", "keys", F.lit(0).cast("long").alias("node"))
+        "doc", "row", "weight", "keys", "node")
     parts = {0: shards or max(1, round((total or 0) / target_bytes))}
     first = {0: 0}  # the first shard below each node
     while total is not None and any(n > 1 for n in parts.values()):
-        cuts = _cuts(tree, parts)
+        cuts = _cuts(tree, len(dimensions), parts)
         if not cuts:
             break
-        table = docs.sparkSession.createDataFrame(cuts, "node long, dim int, cut long")
-        upper = F.coalesce(F.get("keys", F.col("dim")) >= F.col("cut"), F.lit(False)).cast("long")
+        table = _table(docs.sparkSession, cuts, ["node", "dim", "cut"])
+        upper = F.coalesce(F.get("keys", F.col("dim").cast("int")) >= F.col("cut"), F.lit(False)).cast("long")
         tree = tree.join(F.broadcast(table), "node", "left").select(
             "doc", "row", "weight", "keys", (2 * F.col("node") + 1 + upper).alias("node"))
         below = {}
@@ -115,7 +119,7 @@ def shard(docs: DataFrame, dimensions: list[str], weight: str, shards: int | Non
             below[2 * node + 1], below[2 * node + 2] = left, n - left
             first[2 * node + 1], first[2 * node + 2] = first[node], first[node] + left
         parts = {node: n for node, n in below.items() if n}
-    leaves = docs.sparkSession.createDataFrame([(node, first[node]) for node in parts], "node long, shard int")
+    leaves = _table(docs.sparkSession, [(node, first[node]) for node in parts], ["node", "shard"])
     # slots: rows are numbered in small buckets, each after the rows of the buckets before it
     buckets = F.lit(max(1, -(-rows.count() // (rows_per_bucket * len(parts)))))
     placed = checkpointed(tree.join(F.broadcast(leaves), "node").select(
