@@ -111,8 +111,8 @@ def shard(docs: DataFrame, dimensions: list[str], weight: str, shards: int | Non
             break
         table = _table(docs.sparkSession, cuts, ["node", "dim", "cut"])
         upper = F.coalesce(F.get("keys", F.col("dim").cast("int")) >= F.col("cut"), F.lit(False)).cast("long")
-        tree = tree.join(F.broadcast(table), "node", "left").select(
-            "doc", "row", "weight", "keys", (2 * F.col("node") + 1 + upper).alias("node"))
+        tree = checkpointed(tree.join(F.broadcast(table), "node", "left").select(
+            "doc", "row", "weight", "keys", (2 * F.col("node") + 1 + upper).alias("node")))
         below = {}
         for node, n in parts.items():
             left = n // 2 if n > 1 else n
