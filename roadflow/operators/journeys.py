@@ -80,7 +80,7 @@ def _point_key() -> Column:
     """A route point as one string whose code-point order is the order of
     (action_time, monitor_id, camera_id); strings sort much faster than
     structs inside an array."""
-    return F.concat(F.date_format("action_time", "yyyy-MM-dd HH:mm:ss"), F.lit(_KEY_SEPARATOR),
+    return F.concat(F.col("action_time").cast("string"), F.lit(_KEY_SEPARATOR),
                     F.coalesce("monitor_id", F.lit("")), F.lit(_KEY_SEPARATOR),
                     F.coalesce("camera_id", F.lit("")))
 

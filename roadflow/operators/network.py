@@ -2,138 +2,56 @@
 
 Both analyses iterate over the transition graph (one node per monitor, one
 edge per observed move), which is tiny next to the passages it comes from.
-Each step is an ordinary join and aggregation whose result is written to a
-fresh folder under the shared checkpoint folder and read back, so plans and
-lineage stay short and a lost executor only repeats the last step.
+Intermediate results are kept in the shared checkpoint folder, so plans and
+lineage stay short and a lost executor only repeats the last steps.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.session import new_run_dir
+from roadflow.operators.components import connected_components
+from roadflow.session import checkpointed
 
+STEPS_PER_CHECKPOINT = 10
 
-def _nodes(transitions: DataFrame) -> DataFrame:
-    return (transitions.select(F.col("from_monitor").alias("monitor_id"))
-            .union(transitions.select(F.col("to_monitor").alias("monitor_id")))
-            .distinct())
 
-
-def _apply(op: DataFrame, vec: DataFrame) -> DataFrame:
-    """``op`` applied to a vector: x'(dst) = sum over src of w(src, dst) * x(src)."""
-    return (vec.join(op, vec.monitor_id == op.src)
-            .groupBy(F.col("dst").alias("monitor_id"))
-            .agg(F.sum(F.col("x") * F.col("w")).alias("x")))
-
-
-def _add(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.unionByName(right).groupBy("monitor_id").agg(F.sum("x").alias("x"))
-
-
-def _square(op: DataFrame) -> DataFrame:
-    """Two steps of ``op`` as one: w2(u, z) = sum over v of w(u, v) * w(v, z)."""
-    first, second = op.alias("f"), op.alias("s")
-    return (first.join(second, F.col("f.dst") == F.col("s.src"))
-            .groupBy(F.col("f.src").alias("src"), F.col("s.dst").alias("dst"))
-            .agg(F.sum(F.col("f.w") * F.col("s.w")).alias("w")))
-
-
-class _Stages:
-    """Intermediate tables written once to a fresh folder under the shared
-    checkpoint folder and read back, which ends their lineage in one job."""
-
-    def __init__(self, spark, job: str) -> None:
-        self.spark = spark
-        self.root = new_run_dir(spark, job)
-        self.count = 0
-
-    def write(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.root}/stage-{self.count:04d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
-
-def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-                    max_power: int = 32, edge_budget: int = 1_000_000) -> DataFrame:
+def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """Long-run share of a random walk that follows the observed transition
     rates, jumps to a uniformly chosen monitor with probability 1 - damping,
     and jumps uniformly from monitors with no way out (PageRank).
 
     Solved as the linear system ``x = A x + b`` with ``A = damping * P^T``
     and ``b = 1/M``, normalised to sum 1 at the end; that system has the same
-    solution as the dangling-aware random walk. Its solution is the series
-    ``sum of A^k b``, evaluated by doubling: ``A^2m = A^m A^m`` and
-    ``c_2m = c_m + A^m c_m`` (``c_m`` the first m terms), so each step
-    ``x <- A^m x + c_m`` advances m ordinary iterations, and the number of
-    steps follows from ``tol``: the error after k iterations is at most
-    ``damping^k / (1 - damping)`` of the result. Powers are squared only
-    while they stay within ``edge_budget`` entries; beyond it the walk
-    continues with the last power and more steps.
+    solution as the walk. Each step is one sparse product. After k steps at
+    most ``damping^k / (1 - damping)`` is missing in total, and no score is
+    below ``1/M``, so the number of steps that brings every score within
+    ``tol`` of its value follows from the number of monitors.
     """
-    spark = transitions.sparkSession
-    stages = _Stages(spark, "transition_rank")
-    op = stages.write(transitions.select(F.col("from_monitor").alias("src"),
-                                         F.col("to_monitor").alias("dst"),
-                                         (F.lit(damping) * F.col("rate")).alias("w")))
-    nodes = stages.write(_nodes(op.select(F.col("src").alias("from_monitor"),
-                                          F.col("dst").alias("to_monitor"))))
+    edges = checkpointed(transitions.select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst"),
+                                            (F.lit(damping) * F.col("rate")).alias("w")))
+    nodes = checkpointed(edges.select(F.col("src").alias("monitor_id"))
+                         .union(edges.select("dst")).distinct())
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    partial = nodes.withColumn("x", F.lit(1.0 / m))
-    power = 1
-    while power < max_power:
-        squared = stages.write(_square(op))
-        # a power has at most M * M entries, so it is only counted when that could exceed the budget
-        if m * m > edge_budget and squared.count() > edge_budget:
-            break
-        partial = stages.write(_add(partial, _apply(op, partial)))
-        op = squared
-        power *= 2
-    needed = math.log(tol * (1 - damping)) / math.log(damping)
-    steps = max(0, math.ceil(needed / power) - 1)
-    x = partial
-    for _ in range(steps):
-        x = stages.write(_add(_apply(op, x), partial))
-    total = x.agg(F.sum("x")).scalar()
-    return nodes.join(x, "monitor_id", "left").select(
-        "monitor_id", (F.coalesce("x", F.lit(0.0)) / total).alias("score"))
-
-
-def connected_groups(transitions: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    start = nodes.withColumn("x", F.lit(1.0 / m))
+    x = start
+    for step in range(1, math.ceil(math.log(tol * (1 - damping) / m) / math.log(damping)) + 1):
+        moved = (x.join(edges, x.monitor_id == edges.src)
+                 .select(F.col("dst").alias("monitor_id"), (F.col("x") * F.col("w")).alias("x")))
+        x = moved.unionByName(start).groupBy("monitor_id").agg(F.sum("x").alias("x"))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            x = checkpointed(x)
+    x = checkpointed(x)
+    return x.select("monitor_id", (F.col("x") / x.agg(F.sum("x")).scalar()).alias("score"))
+
+
+def connected_groups(transitions: DataFrame) -> DataFrame:
     """Each monitor's group: the smallest monitor id reachable over moves in
-    either direction (self moves add no link).
-
-    Smallest-label propagation: every round each monitor takes the smallest
-    label among itself and its neighbours, until no label changes; the
-    number of rounds is the network's diameter. Each round's labels are
-    written once to the shared folder, which also ends their lineage, and
-    the number of changed labels is observed during that same write.
-    """
-    spark = transitions.sparkSession
-    stages = _Stages(spark, "connected_groups")
-    transitions = stages.write(transitions.select("from_monitor", "to_monitor"))
-    one_way = (transitions.where(F.col("from_monitor") != F.col("to_monitor"))
-               .select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst")))
-    links = stages.write(one_way.union(one_way.select(F.col("dst").alias("src"),
-                                                      F.col("src").alias("dst"))).distinct())
-    labels = stages.write(_nodes(transitions).withColumn("group_id", F.col("monitor_id")))
-    for _ in range(max_rounds):
-        offered = (labels.join(links, labels.monitor_id == links.src)
-                   .groupBy(F.col("dst").alias("monitor_id"))
-                   .agg(F.min("group_id").alias("offer")))
-        new_group = F.least("group_id", F.coalesce("offer", "group_id"))
-        changes = Observation("label_changes")
-        updated = (labels.join(offered, "monitor_id", "left")
-                   .select("monitor_id", new_group.alias("group_id"),
-                           (new_group != F.col("group_id")).alias("changed"))
-                   .observe(changes, F.count_if("changed").alias("changed")))
-        labels = stages.write(updated.drop("changed"))
-        if changes.get["changed"] == 0:
-            break
-    return labels
+    either direction."""
+    links = transitions.select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst"))
+    return connected_components(links).select(F.col("node").alias("monitor_id"), F.col("component").alias("group_id"))

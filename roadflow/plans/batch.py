@@ -136,6 +136,10 @@ def hourly_avg_speed(spark: SparkSession, warehouse: str) -> DataFrame:
     return speed.hourly_avg_speed(_flow(spark, warehouse))
 
 
+def monitor_speed_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
+    return speed.monitor_speed_outliers(_flow(spark, warehouse))
+
+
 def speed_bands_by_road(spark: SparkSession, warehouse: str) -> DataFrame:
     return speed.speed_bands_by_road(_flow(spark, warehouse))
 
@@ -155,7 +159,9 @@ def common_cars_monitors(spark: SparkSession, warehouse: str, monitor_a: str | N
     """Cars seen at both monitors; without ids, the two busiest monitors are
     compared, chosen inside the same plan by scalar subqueries."""
     flow = _flow(spark, warehouse)
-    if monitor_a is None or monitor_b is None:
+    if (monitor_a is None) != (monitor_b is None):
+        raise ValueError("give both monitors or neither")
+    if monitor_a is None:
         top = volume.monitor_flow_ranking(flow, 2)
         monitor_a = top.where(F.col("rank") == 1).select("monitor_id").scalar()
         monitor_b = top.where(F.col("rank") == 2).select("monitor_id").scalar()

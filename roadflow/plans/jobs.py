@@ -1,9 +1,10 @@
 """End-to-end jobs: read the warehouse, run an analysis, write its result.
 
 Each job writes to ``output`` (a folder, catalog database or JDBC URL
-according to ``fmt``); by default a fresh folder of its own under the
-shared folder the cluster names in ``spark.checkpoint.dir``. The returned
-DataFrame reads back the result table the job wrote.
+according to ``fmt``, with the writer's ``options``, such as a database
+driver and user); by default a fresh folder of its own under the shared
+folder the cluster names in ``spark.checkpoint.dir``. The returned DataFrame
+holds the rows that this run added.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import health, journeys, sampling, speed, volume
-from roadflow.session import new_run_dir
+from roadflow.session import checkpointed, new_run_dir
 from roadflow.sinks import partitions, results
 from roadflow.sources import flow as flow_source
 from roadflow.sources.tables import FLOW_TABLE, REGISTRY_TABLE, read_table
@@ -25,56 +26,56 @@ def _target(spark: SparkSession, output: str | None, job: str) -> str:
 
 def _append(spark: SparkSession, df: DataFrame, table: str, task_id: int, output: str | None,
             job: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    location = _target(spark, output, job)
-    results.append_result(df, table, task_id, location, fmt, options)
-    return results.read_result(spark, location, table, fmt, options)
+    rows = checkpointed(results.stamp(df, table, task_id))
+    results.append_rows(rows, _target(spark, output, job), table, fmt, options)
+    return rows
 
 
 def health_report_job(spark: SparkSession, warehouse: str, task_id: int = 1,
-                      output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                      output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The daily health job: report on monitors that recorded traffic and
     append one row to ``monitor_state``, even when nothing is faulty."""
     report = health.health_summary(flow_source.scan_flow(spark, warehouse),
                                    flow_source.scan_registry(spark, warehouse),
                                    only_reporting=True)
-    return _append(spark, report, "monitor_state", task_id, output, "health_report_job", fmt)
+    return _append(spark, report, "monitor_state", task_id, output, "health_report_job", fmt, options)
 
 
 def monitor_flow_count_job(spark: SparkSession, warehouse: str, task_id: int = 1,
-                           output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                           output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Rank every monitor by passages and append the ranking."""
     ranking = volume.monitor_flow_ranking(flow_source.scan_flow(spark, warehouse))
     return _append(spark, ranking, "topn_monitor_car_count", task_id, output,
-                   "monitor_flow_count_job", fmt)
+                   "monitor_flow_count_job", fmt, options)
 
 
 def top_monitor_detail_job(spark: SparkSession, warehouse: str, task_id: int = 1, n: int = 3,
-                           output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                           output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Append every passage at the n busiest monitors."""
     rows = volume.top_monitor_passages(flow_source.scan_flow(spark, warehouse), n)
     return _append(spark, rows, "topn_monitor_detail_info", task_id, output,
-                   "top_monitor_detail_job", fmt)
+                   "top_monitor_detail_job", fmt, options)
 
 
 def high_speed_detail_job(spark: SparkSession, warehouse: str, task_id: int = 1, n: int = 3,
-                          k: int = 10, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                          k: int = 10, output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Append the k fastest passages at each of the n fastest monitors."""
     rows = speed.fastest_passages(flow_source.scan_flow(spark, warehouse), n, k)
-    return _append(spark, rows, "top10_speed_detail", task_id, output, "high_speed_detail_job", fmt)
+    return _append(spark, rows, "top10_speed_detail", task_id, output, "high_speed_detail_job", fmt, options)
 
 
 def car_track_job(spark: SparkSession, warehouse: str, task_id: int = 1,
-                  output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                  output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Append every car's route."""
     tracks = journeys.car_tracks(flow_source.scan_flow(spark, warehouse))
-    return _append(spark, tracks, "car_track", task_id, output, "car_track_job", fmt)
+    return _append(spark, tracks, "car_track", task_id, output, "car_track_job", fmt, options)
 
 
 def random_extract_job(spark: SparkSession, warehouse: str, task_id: int = 1, n: int = 100,
-                       seed: int = 0, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+                       seed: int = 0, output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Append the hour-stratified sample of n passages."""
     sample = sampling.hourly_sample(flow_source.scan_flow(spark, warehouse), n, seed)
-    return _append(spark, sample, "random_extract_car", task_id, output, "random_extract_job", fmt)
+    return _append(spark, sample, "random_extract_car", task_id, output, "random_extract_job", fmt, options)
 
 
 def collision_job(spark: SparkSession, warehouse: str, area_a: str = "01",
@@ -89,28 +90,39 @@ def monitor_flow_rate_job(spark: SparkSession, warehouse: str) -> DataFrame:
             .orderBy("transitions", ascending=False))
 
 
-def result_table_write(spark: SparkSession, warehouse: str, task_id: int = 1,
-                       output: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Append the monitor ranking to its result table through the shared writer."""
-    return monitor_flow_count_job(spark, warehouse, task_id, output, fmt)
+RESULT_JOBS = {
+    "monitor_state": health_report_job,
+    "topn_monitor_car_count": monitor_flow_count_job,
+    "topn_monitor_detail_info": top_monitor_detail_job,
+    "top10_speed_detail": high_speed_detail_job,
+    "car_track": car_track_job,
+    "random_extract_car": random_extract_job,
+}
+
+
+def result_table_write(spark: SparkSession, warehouse: str, table: str = "topn_monitor_car_count", task_id: int = 1,
+                       output: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Run the analysis that belongs to a result table and append its rows there."""
+    return RESULT_JOBS[table](spark, warehouse, task_id=task_id, output=output, fmt=fmt, options=options)
 
 
 def flow_rejects(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Quarantine raw passages whose present date, time or speed text fails
     typing, with the reason, and return the quarantined rows."""
     location = _target(spark, output, "flow_rejects")
-    rejects = flow_source.flow_rejects(read_table(spark, warehouse, FLOW_TABLE))
+    rejects = checkpointed(flow_source.flow_rejects(read_table(spark, warehouse, FLOW_TABLE)))
     results.append_rows(rejects, location, REJECTS_TABLE)
-    return results.read_rows(spark, location, REJECTS_TABLE, rejects.schema)
+    return rejects
 
 
 def flow_partition_load(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Load typed passages into a day-partitioned table, then load them all
-    again: a reload replaces each day, so the table ends with each row once."""
+    """Load typed passages into a day-partitioned table one day at a time, then
+    load every day again: a reload replaces the day, so each row is there once."""
     path = _target(spark, output, "flow_partition_load") + "/passages"
     flow = flow_source.scan_flow(spark, warehouse)
-    partitions.load_days(flow, path)
-    partitions.load_days(flow, path)
+    days = [r.date for r in flow.select("date").distinct().collect()]
+    for day in days + days:
+        partitions.load_day(flow, path, day)
     return partitions.read_days(spark, path)
 
 

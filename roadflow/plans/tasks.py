@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators import health
+from roadflow.schemas import RESULT_SCHEMAS
+from roadflow.session import checkpointed, new_run_dir
+from roadflow.sinks.results import append_rows
 from roadflow.sources import flow as flow_source
 from roadflow.sources.flow import FLOW_CTE_SQL, REGISTRY_CTE_SQL
 from roadflow.sources.tables import TASK_TABLE, read_table
@@ -58,9 +61,18 @@ def health_reports(flow: DataFrame, registry: DataFrame, params: DataFrame) -> D
     return health.reporting_health_by(seen, registry, ["task_id"], runnable.select("task_id"))
 
 
-def task_health_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    return health_reports(flow_source.scan_flow(spark, warehouse),
-                          flow_source.scan_registry(spark, warehouse), _params(spark, warehouse))
+def _save(report: DataFrame, table: str, output: str | None) -> DataFrame:
+    """Append a report's rows, each with its own task id, to their result table."""
+    report = checkpointed(report)
+    rows = report.select(*(F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMAS[table].fields))
+    append_rows(rows, output or new_run_dir(report.sparkSession, "task_reports"), table)
+    return report
+
+
+def task_health_report(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Report on every health task and append the reports to ``monitor_state``."""
+    return _save(health_reports(flow_source.scan_flow(spark, warehouse), flow_source.scan_registry(spark, warehouse),
+                                _params(spark, warehouse)), "monitor_state", output)
 
 
 def topn_monitor_flows(flow: DataFrame, params: DataFrame) -> DataFrame:
@@ -77,8 +89,10 @@ def topn_monitor_flows(flow: DataFrame, params: DataFrame) -> DataFrame:
             .select("task_id", "monitor_id", "car_count", "rank"))
 
 
-def task_topn_monitor_flow(spark: SparkSession, warehouse: str) -> DataFrame:
-    return topn_monitor_flows(flow_source.scan_flow(spark, warehouse), _params(spark, warehouse))
+def task_topn_monitor_flow(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Rank monitors for every top-N task and append them to ``topn_monitor_car_count``."""
+    return _save(topn_monitor_flows(flow_source.scan_flow(spark, warehouse), _params(spark, warehouse)),
+                 "topn_monitor_car_count", output)
 
 
 def area_road_ranks(flow: DataFrame, params: DataFrame) -> DataFrame:

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from roadflow.schemas import FLOW_SCHEMA
 
 
-def load_days(flow: DataFrame, path: str, day: dt.date | str | None = None) -> None:
-    """Write typed passages partitioned by ``date``; every day present in the
-    written rows replaces that day's partition and leaves the others alone.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
-    With ``day`` only that day is loaded. Rows with a null date form their
-    own partition, replaced the same way.
+
+def load_day(flow: DataFrame, path: str, day: dt.date | str | None) -> None:
+    """Replace one day of the table by the day's typed passages in ``flow``.
+
+    Other days stay as they are. A day without passages ends up empty, and
+    ``day`` None stands for the passages without a date. The rows are spread
+    evenly over files of a good size, however many tasks read them.
     """
-    rows = flow
-    if day is not None:
-        rows = flow.where(F.col("date") == F.lit(day).cast("date"))
-    (rows.select(*FLOW_SCHEMA.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    rows = flow.where(F.col("date").eqNullSafe(F.lit(day).cast("date")))
+    (rows.select(*(c for c in FLOW_SCHEMA.fieldNames() if c != "date")).hint("rebalance")
+     .write.mode("overwrite").parquet(f"{path}/date={NO_DATE if day is None else day}"))
 
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:

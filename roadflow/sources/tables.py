@@ -8,8 +8,6 @@ selections made later reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,7 +60,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, dbtable: str | No
 
 
 def stream_path(warehouse: str, table: str) -> str:
-    """A path a file stream can watch for a table: the table's folder, or a
-    pattern matching the table when it is stored as a single file."""
-    path = table_path(warehouse, table)
-    return path if os.path.isdir(path) else f"{warehouse.rstrip('/')}/{table}*.parquet"
+    """A pattern a file stream can watch, on any store: it matches the table
+    alone, whether that is a folder or a single file."""
+    return f"{warehouse.rstrip('/')}/{table}.parque[t]"

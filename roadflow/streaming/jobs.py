@@ -116,10 +116,9 @@ def ingest_passages(messages: DataFrame, passages_path: str, rejects_path: str,
     partition and offset and stays a separate row.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        parsed = parse_messages(batch)
         write_batch(valid_passages(parsed), passages_path, batch_id)
         write_batch(rejected_messages(parsed), rejects_path, batch_id)
-        parsed.unpersist()
 
     return _start(messages, write, checkpoint, trigger)
 
@@ -217,43 +216,44 @@ def _messages(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 # Runnable jobs: consume the stored message log to its end and return the result.
-def stream_ingest_passages(spark: SparkSession, warehouse: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_ingest_passages")
+# Called again with the same ``output`` folder, a job goes on from its saved progress.
+def stream_ingest_passages(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    run = output or new_run_dir(spark, "stream_ingest_passages")
     _await(ingest_passages(_messages(spark, warehouse), f"{run}/passages", f"{run}/rejects",
                            f"{run}/checkpoint", "available_now"))
     return read_batches(spark, f"{run}/passages", schemas.STREAM_PASSAGE_SCHEMA)
 
 
 def sliding_avg_speed_stream(spark: SparkSession, warehouse: str,
-                             day: str = DEFAULT_STREAM_DAY) -> DataFrame:
-    run = new_run_dir(spark, "sliding_avg_speed_stream")
+                             day: str = DEFAULT_STREAM_DAY, output: str | None = None) -> DataFrame:
+    run = output or new_run_dir(spark, "sliding_avg_speed_stream")
     _await(sliding_speed(_messages(spark, warehouse), f"{run}/changes", f"{run}/checkpoint", day,
                          trigger="available_now"))
     return sliding_speed_result(spark, f"{run}/changes")
 
 
-def road_speed_stream_job(spark: SparkSession, warehouse: str, day: str = DEFAULT_STREAM_DAY,
+def road_speed_stream_job(spark: SparkSession, warehouse: str, day: str = DEFAULT_STREAM_DAY, output: str | None = None,
                           trigger: str | None = "available_now") -> DataFrame:
     """The live speed job. In production pass ``trigger=None`` for 5-second
     micro-batches that run until stopped; a restart with the same output
     folder resumes from the saved progress."""
-    run = new_run_dir(spark, "road_speed_stream_job")
+    run = output or new_run_dir(spark, "road_speed_stream_job")
     query = sliding_speed(_messages(spark, warehouse), f"{run}/changes", f"{run}/checkpoint", day,
                           trigger=trigger)
     _await(query)
     return sliding_speed_result(spark, f"{run}/changes")
 
 
-def stream_monitor_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_monitor_counts")
+def stream_monitor_counts(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    run = output or new_run_dir(spark, "stream_monitor_counts")
     _await(monitor_counts(_messages(spark, warehouse), f"{run}/changes", f"{run}/checkpoint",
                           trigger="available_now"))
     return monitor_counts_result(spark, f"{run}/changes")
 
 
 def stream_silent_cameras(spark: SparkSession, warehouse: str,
-                          day: str = DEFAULT_STREAM_DAY) -> DataFrame:
-    run = new_run_dir(spark, "stream_silent_cameras")
+                          day: str = DEFAULT_STREAM_DAY, output: str | None = None) -> DataFrame:
+    run = output or new_run_dir(spark, "stream_silent_cameras")
     registry = scan_registry(spark, warehouse)
     _await(camera_hours(_messages(spark, warehouse), registry, f"{run}/changes",
                         f"{run}/checkpoint", day, "available_now"))

@@ -178,9 +178,9 @@ def test_task_parameters(spark):
 def test_partition_reload_replaces_days(spark, sf0001):
     flow = scan_flow(spark, sf0001)
     path = tempfile.mkdtemp(prefix="roadflow-days-") + "/passages"
-    partitions.load_days(flow, path)
-    partitions.load_days(flow, path, "2026-04-08")
-    partitions.load_days(flow, path)
+    for row in flow.select("date").distinct().collect():
+        partitions.load_day(flow, path, row.date)
+    partitions.load_day(flow, path, "2026-04-08")
     table = partitions.read_days(spark, path)
     assert table.exceptAll(flow).count() == 0 and flow.exceptAll(table).count() == 0
 
