@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.tables import broadcast_if_small
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -47,7 +49,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     meets its site's list of lines once, and a site with very many pages is
     split by the adaptive join.
     """
-    found = boilerplate_lines(docs, site_col, text_col, ratio, least_pages)
+    found = broadcast_if_small(boilerplate_lines(docs, site_col, text_col, ratio, least_pages))
     docs = docs.drop("dropped_lines")
     text, known = docs[text_col].cast("string"), found["lines"]
     kept = F.filter(_lines(text), lambda x: (F.trim(x) == "") | ~F.array_contains(known, _line_key(x)))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from roadflow.llm.tables import broadcast_if_small
 from roadflow.llm.words import in_chunks
 from roadflow.session import checkpointed
 
@@ -197,7 +198,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     site = F.lower(F.regexp_extract(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"^\w[\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(site.alias("site"), F.col(html_col).cast("string").alias("html"), F.col(id_col).alias("id"),
                         F.col(url_col).alias("url"))
-    frames = frame_branches(rows.select("site", F.coalesce("html", F.lit("")).alias("html")))
+    frames = broadcast_if_small(frame_branches(rows.select("site", F.coalesce("html", F.lit("")).alias("html"))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
