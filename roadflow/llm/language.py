@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.llm.tables import broadcast_if_small
 from roadflow.llm.words import in_chunks
 
 UNKNOWN = "und"
@@ -100,7 +101,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_pe
         "text is not null and lang is not null")
     ranked = Window.partitionBy("lang").orderBy("h")
     # hashes are spread evenly, so a low enough share of them is sure to hold the smallest ones
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    sizes = broadcast_if_small(rows.groupBy("lang").agg(F.count("*").alias("rows")))
     low = (F.col("h") / F.lit(2.0 ** 64) + 0.5) * F.col("rows") <= 4 * rows_per_lang
     chosen = (rows.select("lang", F.xxhash64("text").alias("h")).join(sizes, "lang").where(low).select("lang", "h").distinct()
               .withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= rows_per_lang).select("lang", "h"))
