@@ -2,11 +2,10 @@
 
 A car's passages are ordered by (action_time, monitor_id, camera_id). A
 very frequent plate (a fleet car, or a placeholder plate) must not put its
-whole history into one task, so ordered work is split into (car, day,
-hour) buckets: a vehicle can pass only so many checkpoints in an hour.
-Within a bucket the work is a window or a sorted collect; across buckets
-only one summary row per bucket moves (its first and last passage, or its
-route fragment), and buckets are linked in time order per car.
+whole history into one task, so ordered work is split into buckets of ten
+minutes per car. Within a bucket the work is a window or a sorted collect;
+across buckets only one summary row per bucket moves (its first and last
+passage, or its route fragment), and buckets are linked in time order per car.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from roadflow.functions.typing import epoch_seconds, has_car
 from roadflow.sources.flow import FLOW_CTE_SQL
 
 ARROW = "-->"
-BUCKET = ["car", "day", "hour"]
+BUCKET_MINUTES = 10
+BUCKET = ["day", "slot"]
 
 
 def common_cars(flow: DataFrame, key: str, a: str | Column, b: str | Column) -> DataFrame:
@@ -68,7 +68,8 @@ def car_passages(flow: DataFrame) -> DataFrame:
     return (flow.where(F.col("action_time").isNotNull() & has_car())
             .select("car", "action_time", "monitor_id", "camera_id",
                     F.to_date("action_time").alias("day"),
-                    F.hour("action_time").alias("hour")))
+                    F.floor((F.hour("action_time") * 60 + F.minute("action_time")) / BUCKET_MINUTES)
+                    .cast("int").alias("slot")))
 
 
 # Separates the fields of a route point's sort key; it sorts below every
@@ -89,23 +90,19 @@ def _key_monitor(key: Column) -> Column:
     return F.substring_index(F.substring_index(key, _KEY_SEPARATOR, 2), _KEY_SEPARATOR, -1)
 
 
-def _key_time(key: Column) -> Column:
-    return F.substring(key, 1, 19).cast("timestamp_ntz")
-
-
 def car_tracks(flow: DataFrame, per_day: bool = False) -> DataFrame:
     """Each car's monitors in time order joined by ``-->``, with its first date and length.
 
-    Fragments are built per (car, day, hour) and then joined per car, or per
+    Fragments are built per car and bucket and then joined per car, or per
     (car, day) when ``per_day`` is set.
     """
-    fragments = (car_passages(flow).groupBy(*BUCKET)
+    fragments = (car_passages(flow).groupBy("car", *BUCKET)
                  .agg(F.sort_array(F.collect_list(_point_key())).alias("points"))
-                 .select(*BUCKET,
+                 .select("car", *BUCKET,
                          F.array_join(F.transform("points", _key_monitor), ARROW).alias("fragment"),
                          F.size("points").alias("steps")))
     keys = ["car", "day"] if per_day else ["car"]
-    parts = F.sort_array(F.collect_list(F.struct("day", "hour", "fragment", "steps")))
+    parts = F.sort_array(F.collect_list(F.struct(*BUCKET, "fragment", "steps")))
     return (fragments.groupBy(*keys).agg(parts.alias("parts"))
             .select(F.col("parts")[0]["day"].alias("date"), "car",
                     F.array_join(F.transform("parts", lambda p: p["fragment"]), ARROW)
@@ -114,30 +111,33 @@ def car_tracks(flow: DataFrame, per_day: bool = False) -> DataFrame:
                                 lambda acc, p: acc + p["steps"]).alias("steps")))
 
 
-def transitions(flow: DataFrame) -> DataFrame:
-    """Every pair of consecutive passages of a car: from/to monitor and both times.
+def consecutive(passages: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Every row and the next one with equal ``keys``, as structs ``here`` and
+    ``next`` of the ``order`` columns, the first of which is never null.
 
-    Pairs inside a (car, day, hour) bucket come from ``lead`` over that
-    bucket; pairs that cross buckets link each bucket's last passage to the
-    next bucket's first, using one summary row per bucket.
+    Pairs inside a bucket come from ``lead`` over that bucket. The same
+    windowed rows give each bucket's first and last row, which link it to the
+    next bucket, so the passages are read and shuffled once for both.
     """
-    p = car_passages(flow)
-    order = ["action_time", "monitor_id", "camera_id"]
-    w = Window.partitionBy(*BUCKET).orderBy(*order)
-    inside = (p.select(F.col("monitor_id").alias("from_monitor"),
-                       F.lead("monitor_id").over(w).alias("to_monitor"),
-                       F.col("action_time").alias("from_time"),
-                       F.lead("action_time").over(w).alias("to_time"))
-              .where(F.col("to_monitor").isNotNull()))
-    ends = p.groupBy(*BUCKET).agg(F.min(_point_key()).alias("first"),
-                                  F.max(_point_key()).alias("last"))
-    link = Window.partitionBy("car").orderBy("day", "hour")
-    across = (ends.select(_key_monitor(F.col("last")).alias("from_monitor"),
-                          F.lead(_key_monitor(F.col("first"))).over(link).alias("to_monitor"),
-                          _key_time(F.col("last")).alias("from_time"),
-                          F.lead(_key_time(F.col("first"))).over(link).alias("to_time"))
-              .where(F.col("to_monitor").isNotNull()))
-    return inside.unionByName(across)
+    inside = Window.partitionBy(*keys, *BUCKET).orderBy(*order)
+    rows = passages.select(*keys, *BUCKET, *order, *(F.lead(c).over(inside).alias(f"next_{c}") for c in order),
+                           (F.row_number().over(inside) == 1).alias("first"))
+    last = F.col(f"next_{order[0]}").isNull()
+    here = F.struct(*order)
+    ends = (rows.where(F.col("first") | last).groupBy(*keys, *BUCKET)
+            .agg(F.min(here).alias("first"), F.max(here).alias("last")))
+    across = ends.select(*keys, F.col("last").alias("here"),
+                         F.lead("first").over(Window.partitionBy(*keys).orderBy(*BUCKET)).alias("next"))
+    following = F.struct(*(F.col(f"next_{c}").alias(c) for c in order))
+    return (rows.where(~last).select(*keys, here.alias("here"), following.alias("next"))
+            .unionByName(across.where(F.col("next").isNotNull())))
+
+
+def transitions(flow: DataFrame) -> DataFrame:
+    """Every pair of consecutive passages of a car: from/to monitor and both times."""
+    pairs = consecutive(car_passages(flow), ["car"], ["action_time", "monitor_id", "camera_id"])
+    return pairs.select(F.col("here.monitor_id").alias("from_monitor"), F.col("next.monitor_id").alias("to_monitor"),
+                        F.col("here.action_time").alias("from_time"), F.col("next.action_time").alias("to_time"))
 
 
 def monitor_transitions(flow: DataFrame) -> DataFrame:
@@ -163,22 +163,10 @@ def car_revisits(flow: DataFrame) -> DataFrame:
     """Per car and monitor seen at least twice: passages, and the least,
     mean and greatest time between the car's consecutive passages at that
     monitor, to spot circling and parking-search traffic.
-
-    Gaps inside a (car, monitor, day) come from ``lag``; gaps across days
-    from one first/last summary row per day, linked in day order.
     """
-    p = (car_passages(flow).select("car", "monitor_id", "day",
-                                   epoch_seconds("action_time").alias("s")))
-    group = ["car", "monitor_id", "day"]
-    inside = (p.withColumn("gap", F.col("s") - F.lag("s").over(
-        Window.partitionBy(*group).orderBy("s"))).where(F.col("gap").isNotNull())
-              .select("car", "monitor_id", "gap"))
-    days = p.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("s").alias("first"),
-                                 F.max("s").alias("last"))
-    link = Window.partitionBy("car", "monitor_id").orderBy("day")
-    across = (days.select("car", "monitor_id", (F.col("first") - F.lag("last").over(link)).alias("gap"))
-              .where(F.col("gap").isNotNull()))
-    gaps = (inside.unionByName(across).groupBy("car", "monitor_id")
+    pairs = consecutive(car_passages(flow), ["car", "monitor_id"], ["action_time"])
+    gap = epoch_seconds("next.action_time") - epoch_seconds("here.action_time")
+    gaps = (pairs.select("car", "monitor_id", gap.alias("gap")).groupBy("car", "monitor_id")
             .agg(F.count(F.lit(1)).alias("revisits"), F.min("gap").cast("bigint").alias("min_gap_seconds"),
                  F.avg("gap").alias("avg_gap_seconds"),
                  F.max("gap").cast("bigint").alias("max_gap_seconds")))
