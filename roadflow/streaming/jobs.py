@@ -21,13 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from roadflow import schemas
-from roadflow.operators.speed import sliding_avg_speed_sql, windows_from_panes
+from roadflow.functions.typing import epoch_seconds
+from roadflow.operators.speed import interval_seconds, sliding_avg_speed_sql, windows_from_panes
 from roadflow.session import new_run_dir
 from roadflow.sources.flow import REGISTRY_CTE_SQL, scan_registry
 from roadflow.sources.lines import (PARSE_FLOW_LINES_SQL, parse_messages, rejected_messages,
                                     valid_passages)
 from roadflow.sources.tables import MESSAGE_TABLE, stream_path
-from roadflow.streaming.sinks import latest_versions, read_batches, write_batch
+from roadflow.streaming.sinks import latest_versions, read_batches, read_changes, write_batch, write_versions
 from roadflow.streaming.source import read_message_stream
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -36,6 +37,10 @@ WINDOW_SLIDE = "5 seconds"
 COUNT_WINDOW = "5 minutes"
 # The day the stored message log covers, used when no day is given.
 DEFAULT_STREAM_DAY = "2026-04-13"
+# Most files of stored messages that one micro-batch takes.
+FILES_PER_BATCH = 256
+# Bad lines are counted in the pane of this time, without a monitor.
+_NO_TIME = "1970-01-01 00:00:00"
 
 PANE_CHANGES = StructType([
     StructField("pane", TimestampNTZType()),
@@ -44,6 +49,13 @@ PANE_CHANGES = StructType([
     StructField("passages", LongType()),
 ])
 
+MEANS = StructType([
+    StructField("window_start", TimestampNTZType()),
+    StructField("window_end", TimestampNTZType()),
+    StructField("monitor_id", StringType()),
+    StructField("avg_speed", LongType()),
+])
+
 COUNT_CHANGES = StructType([
     StructField("window_start", TimestampNTZType()),
     StructField("window_end", TimestampNTZType()),
@@ -52,6 +64,9 @@ COUNT_CHANGES = StructType([
     StructField("passages", LongType()),
 ])
 
+PANE_KEYS = ["pane", "monitor_id"]
+WINDOW_KEYS = ["window_start", "monitor_id"]
+
 SEEN_HOURS = StructType([
     StructField("window_start", TimestampNTZType()),
     StructField("monitor_id", StringType()),
@@ -125,28 +140,76 @@ def ingest_passages(messages: DataFrame, passages_path: str, rejects_path: str,
 
 def sliding_speed(messages: DataFrame, changes_path: str, checkpoint: str,
                   day: dt.date | str | None = DEFAULT_STREAM_DAY, slide: str = WINDOW_SLIDE,
-                  watermark: str | None = None, trigger: str | None = None) -> StreamingQuery:
+                  watermark: str | None = None, trigger: str | None = None,
+                  means_path: str | None = None, length: str = WINDOW_LENGTH) -> StreamingQuery:
     """Speed sums and counts per monitor and ``slide``-sized pane of passage
-    time, for passages of ``day``; bad lines are dropped and counted.
+    time, for passages of ``day``.
 
     The state holds one pane per monitor and 5 seconds of traffic rather
-    than the 120 overlapping windows each passage belongs to; the sliding
-    windows are assembled from the panes when the result is read.
+    than the 120 overlapping windows each passage belongs to. With
+    ``means_path`` every micro-batch also writes the mean speed of each
+    window of ``length`` that it changed; otherwise the windows are assembled
+    from the panes when the result is read.
+
+    Bad lines are dropped. Their number is kept among the panes, so it too
+    survives a restart (see ``bad_lines``); a watermark leaves it out.
     """
-    passages, event = _event_time(_on_day(valid_passages(_counted(messages)), day), watermark)
+    valid = F.col("valid")
+    wanted = F.lit(True) if day is None else F.to_date("action_time") == F.lit(str(day)).cast("date")
+    lines = _counted(messages).where(~valid | wanted).select(
+        F.when(valid, F.col("action_time")).otherwise(F.lit(_NO_TIME).cast("timestamp_ntz")).alias("action_time"),
+        F.when(valid, F.col("monitor_id")).alias("monitor_id"), F.when(valid, F.col("speed")).alias("speed"))
+    passages, event = _event_time(lines, watermark)
     updates = (passages.groupBy(F.window(event, slide).alias("w"), "monitor_id")
                .agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("passages"))
                .select(_window_bounds("w", watermark)[0].alias("pane"), "monitor_id",
                        "speed_sum", "passages"))
-    return _start(updates, lambda df, i: write_batch(df, changes_path, i), checkpoint, trigger,
-                  "update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_versions(batch, changes_path, batch_id, PANE_KEYS)
+        if means_path:
+            changed = read_changes(spark, changes_path, PANE_CHANGES, batch_id).where("monitor_id is not null")
+            means = changed_windows(_panes(spark, changes_path), changed, length, slide)
+            write_versions(means, means_path, batch_id, WINDOW_KEYS)
+
+    return _start(updates, write, checkpoint, trigger, "update")
+
+
+def _panes(spark: SparkSession, changes_path: str) -> DataFrame:
+    return latest_versions(spark, changes_path, PANE_CHANGES, PANE_KEYS).where("monitor_id is not null")
+
+
+def changed_windows(panes: DataFrame, changed: DataFrame, length: str = WINDOW_LENGTH,
+                    slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Mean speeds of the windows that hold a ``changed`` pane, from all ``panes``.
+
+    Time is cut into blocks as long as a window. A pane lies in windows that
+    start in its own block or the one before, and those reach into the block
+    after, so only panes of three blocks are read for it.
+    """
+    def block(time: str) -> Column:
+        return F.floor(epoch_seconds(time) / interval_seconds(length))
+
+    def near(*steps: int) -> DataFrame:
+        blocks = F.array(*(block("pane") + i for i in steps))
+        return changed.select("monitor_id", F.explode(blocks).alias("block")).distinct()
+
+    around = panes.withColumn("block", block("pane")).join(near(-1, 0, 1), ["monitor_id", "block"], "left_semi")
+    windows = windows_from_panes(around.drop("block"), length, slide).withColumn("block", block("window_start"))
+    return windows.join(near(-1, 0), ["monitor_id", "block"], "left_semi").select(*MEANS.fieldNames())
 
 
 def sliding_speed_result(spark: SparkSession, changes_path: str, length: str = WINDOW_LENGTH,
                          slide: str = WINDOW_SLIDE) -> DataFrame:
     """The sliding mean speeds from the last version of every pane."""
-    changes = read_batches(spark, changes_path, PANE_CHANGES, keep_batch=True)
-    return windows_from_panes(latest_versions(changes, ["pane", "monitor_id"]), length, slide)
+    return windows_from_panes(_panes(spark, changes_path), length, slide)
+
+
+def bad_lines(spark: SparkSession, changes_path: str) -> DataFrame:
+    """How many bad lines ``sliding_speed`` has dropped so far, as ``bad_lines``."""
+    dropped = latest_versions(spark, changes_path, PANE_CHANGES, PANE_KEYS).where("monitor_id is null")
+    return dropped.agg(F.coalesce(F.sum("passages"), F.lit(0)).alias("bad_lines"))
 
 
 def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
@@ -157,13 +220,12 @@ def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
     updates = (passages.groupBy(F.window(event, window).alias("w"), "monitor_id")
                .agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("passages"))
                .select(*_window_bounds("w", watermark), "monitor_id", "speed_sum", "passages"))
-    return _start(updates, lambda df, i: write_batch(df, changes_path, i), checkpoint, trigger,
+    return _start(updates, lambda df, i: write_versions(df, changes_path, i, WINDOW_KEYS), checkpoint, trigger,
                   "update")
 
 
 def monitor_counts_result(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = read_batches(spark, changes_path, COUNT_CHANGES, keep_batch=True)
-    return (latest_versions(changes, ["window_start", "monitor_id"])
+    return (latest_versions(spark, changes_path, COUNT_CHANGES, WINDOW_KEYS)
             .select("window_start", "monitor_id", "passages",
                     F.expr("speed_sum div passages").cast("bigint").alias("avg_speed")))
 
@@ -212,7 +274,7 @@ def _await(query: StreamingQuery) -> None:
 
 
 def _messages(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_message_stream(spark, stream_path(warehouse, MESSAGE_TABLE))
+    return read_message_stream(spark, stream_path(warehouse, MESSAGE_TABLE), max_files_per_trigger=FILES_PER_BATCH)
 
 
 # Runnable jobs: consume the stored message log to its end and return the result.
@@ -234,14 +296,17 @@ def sliding_avg_speed_stream(spark: SparkSession, warehouse: str,
 
 def road_speed_stream_job(spark: SparkSession, warehouse: str, day: str = DEFAULT_STREAM_DAY, output: str | None = None,
                           trigger: str | None = "available_now") -> DataFrame:
-    """The live speed job. In production pass ``trigger=None`` for 5-second
-    micro-batches that run until stopped; a restart with the same output
-    folder resumes from the saved progress."""
+    """The live speed job: each micro-batch writes the mean speed of every
+    10-minute window that it changed to ``means`` in the output folder.
+
+    In production pass ``trigger=None`` for 5-second micro-batches that run
+    until stopped; a restart with the same output folder resumes from the
+    saved progress. Returns each window once, with its last mean.
+    """
     run = output or new_run_dir(spark, "road_speed_stream_job")
-    query = sliding_speed(_messages(spark, warehouse), f"{run}/changes", f"{run}/checkpoint", day,
-                          trigger=trigger)
-    _await(query)
-    return sliding_speed_result(spark, f"{run}/changes")
+    _await(sliding_speed(_messages(spark, warehouse), f"{run}/changes", f"{run}/checkpoint", day,
+                         trigger=trigger, means_path=f"{run}/means"))
+    return latest_versions(spark, f"{run}/means", MEANS, WINDOW_KEYS)
 
 
 def stream_monitor_counts(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:

@@ -9,28 +9,53 @@ nor loses rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-BATCH_COLUMN = "batch_id"
+#: A table of versions is merged once in so many batches.
+MERGE_EVERY = 100
+_MERGED_FILE = re.compile(r"/merged=true/batch_id=(\d+)/")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType,
-                 keep_batch: bool = False) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by ``write_batch`` under ``path``."""
-    full = StructType(schema.fields).add(BATCH_COLUMN, LongType()) if keep_batch else schema
-    df = spark.read.schema(full).parquet(path)
-    return df if keep_batch else df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def write_versions(df: DataFrame, path: str, batch_id: int, keys: list[str], merge_every: int = MERGE_EVERY) -> None:
+    """Write the rows that a micro-batch changed, one per key.
+
+    Once in ``merge_every`` batches the last version of every key is written
+    as well, so a reader goes through that table and fewer than
+    ``merge_every`` batches, however long the stream has run.
+    """
+    write_batch(df, f"{path}/merged=false", batch_id)
+    if (batch_id + 1) % merge_every == 0:
+        write_batch(latest_versions(df.sparkSession, path, df.schema, keys, batch_id), f"{path}/merged=true", batch_id)
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch gave to ``write_versions``."""
+    return spark.read.schema(schema).parquet(f"{path}/merged=false/batch_id={int(batch_id)}")
+
 
+def latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                    merged_before: int | None = None) -> DataFrame:
+    """The last version of every key written by ``write_versions``.
 
-def latest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """From update-mode output, the last version of every key: the row from
-    the latest batch that emitted it."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return (changes.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-            .drop("_v", BATCH_COLUMN))
+    ``merged_before`` passes over merged tables of that batch and later ones.
+    """
+    folders = [StructField("merged", BooleanType()), StructField("batch_id", LongType())]
+    rows = spark.read.schema(StructType([*schema.fields, *folders])).parquet(path)
+    merged = [int(found[1]) for file in rows.inputFiles() if (found := _MERGED_FILE.search(file))]
+    last = max((i for i in merged if merged_before is None or i < merged_before), default=-1)
+    current = (F.col("merged") & (F.col("batch_id") == last)) | (~F.col("merged") & (F.col("batch_id") > last))
+    return rows.where(current).groupBy(*keys).agg(
+        *(F.max_by(c, "batch_id").alias(c) for c in schema.fieldNames() if c not in keys)).select(*schema.fieldNames())

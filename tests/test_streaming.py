@@ -10,7 +10,7 @@ import duckdb
 
 from roadflow import schemas
 from roadflow.streaming import jobs as stream_jobs
-from roadflow.streaming.sinks import read_batches, write_batch
+from roadflow.streaming.sinks import latest_versions, read_batches, write_batch, write_versions
 from roadflow.streaming.source import read_message_stream
 from roadflow.sources.flow import scan_registry
 from tests.conftest import assert_matches, duck_for
@@ -80,6 +80,34 @@ def test_sliding_speed_restart_matches_batch(spark, sf001):
     assert_matches(result, duck_for(sf001), stream_jobs.SLIDING_AVG_SPEED_STREAM_SQL)
 
 
+def test_every_batch_writes_the_means_it_changed(spark, sf0001):
+    _, files = _split_log(tempfile.mkdtemp(), sf0001)
+    watched = _stage(files, 1)
+    run = tempfile.mkdtemp(prefix="roadflow-run-")
+    for count in (1, 3):
+        _add(watched, files[:count])
+        stream_jobs.sliding_speed(read_message_stream(spark, watched, max_files_per_trigger=1), f"{run}/changes",
+                                  f"{run}/checkpoint", trigger="available_now", means_path=f"{run}/means").awaitTermination()
+    means = latest_versions(spark, f"{run}/means", stream_jobs.MEANS, stream_jobs.WINDOW_KEYS)
+    con = duck_for(sf0001)
+    assert_matches(means, con, stream_jobs.SLIDING_AVG_SPEED_STREAM_SQL)
+    valid = con.sql(f"SELECT count(*) FROM ({stream_jobs.STREAM_INGEST_PASSAGES_SQL})").fetchall()[0][0]
+    total = con.sql("SELECT count(*) FROM road_realtime_log").fetchall()[0][0]
+    assert stream_jobs.bad_lines(spark, f"{run}/changes").first().bad_lines == total - valid > 0
+
+
+def test_last_versions_come_from_merged_and_later_batches(spark):
+    path = tempfile.mkdtemp(prefix="roadflow-versions-")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches + batches[-1:]):
+        df = spark.createDataFrame(rows, "k string, v long")
+        write_versions(df, path, min(i, 4), ["k"], merge_every=2)
+    # the first batch is in the merged tables alone
+    os.rename(f"{path}/merged=false/batch_id=0", f"{path}/_passed-0")
+    assert sorted(map(tuple, latest_versions(spark, path, df.schema, ["k"]).collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(os.listdir(f"{path}/merged=true")) == ["batch_id=1", "batch_id=3"]
+
+
 def test_stream_monitor_counts_match_batch(spark, sf001):
     assert_matches(stream_jobs.stream_monitor_counts(spark, sf001), duck_for(sf001),
                    stream_jobs.STREAM_MONITOR_COUNTS_SQL)
