@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import health, journeys, sampling, speed, volume
+from roadflow.operators import health, journeys, quality, sampling, speed, volume
 from tests import fixtures
 
 
@@ -63,6 +64,51 @@ def test_monitor_transitions(spark):
                    ("0002", "0002"): (1, round(1 / 3, 6))}
 
 
+def test_transition_travel_times(spark):
+    got = sorted(tuple(r) for r in journeys.transition_travel_times(fixtures.flow(spark)).collect())
+    assert got == [("0001", "0002", 2, 1890.0, 240, 3540), ("0002", "0002", 1, 0.0, 0, 0),
+                   ("0002", "0004", 2, 42540.0, 480, 84600)]
+
+
+def test_car_revisits(spark):
+    got = [tuple(r) for r in journeys.car_revisits(fixtures.flow(spark)).collect()]
+    assert got == [("A", "0002", 2, 0, 0.0, 0)]
+
+
+def test_common_cars_monitors(spark):
+    flow = fixtures.flow(spark)
+    assert sorted(r.car for r in journeys.common_cars_monitors(flow, "0001", "0002").collect()) == ["A", "B"]
+    assert journeys.common_cars_monitors(flow, "0001", "0009").collect() == []
+
+
+def test_common_cars_all_area_pairs(spark):
+    got = [tuple(r) for r in journeys.common_cars_all_area_pairs(fixtures.flow(spark)).collect()]
+    assert got == [("01", "02", 2)]
+
+
+def test_monitor_daily_volume(spark):
+    got = sorted((str(r.day), r.monitor_id, r.passages, r.distinct_cars)
+                 for r in volume.monitor_daily_volume(fixtures.flow(spark)).collect())
+    assert got == [("2024-01-01", "0001", 2, 2), ("2024-01-01", "0002", 3, 2), ("2024-01-01", "0004", 1, 1),
+                   ("2024-01-01", "0009", 1, 1), ("2024-01-02", "0004", 1, 1)]
+
+
+def test_top_cars_by_passages(spark):
+    got = sorted(tuple(r) for r in volume.top_cars_by_passages(fixtures.flow(spark), 2).collect())
+    assert got == [("A", 4, 3, 1, 1), ("B", 3, 3, 2, 2)]
+
+
+def test_hourly_avg_speed(spark):
+    got = sorted(tuple(r) for r in speed.hourly_avg_speed(fixtures.flow(spark)).collect())
+    assert got == [("0001", 8, 2, 90, 120), ("0002", 8, 2, 75, 90), ("0002", 9, 1, 30, 30),
+                   ("0004", 8, 2, 91, 91), ("0009", 9, 1, 100, 100)]
+
+
+def test_speed_bands_by_road(spark):
+    got = sorted(tuple(r) for r in speed.speed_bands_by_road(fixtures.flow(spark)).collect())
+    assert got == [("01", "1", 1, 0, 1), ("01", "2", 0, 2, 1), ("02", "4", 2, 0, 0), ("02", "9", 1, 0, 0)]
+
+
 def test_hourly_quota(spark):
     got = sorted(tuple(r) for r in sampling.hourly_quota(fixtures.flow(spark), 4).collect())
     assert got == [(8, 6, 3), (9, 2, 1)]
@@ -78,3 +124,26 @@ def test_sliding_window_at_eight(spark):
            .where(F.col("window_start") == F.lit("2024-01-01 08:00:00").cast("timestamp_ntz"))
            .collect())
     assert sorted((r.monitor_id, r.avg_speed) for r in got) == [("0001", 90), ("0002", 75)]
+
+
+def test_unregistered_cameras(spark):
+    got = [tuple(r) for r in health.unregistered_cameras(fixtures.flow(spark), fixtures.registry(spark)).collect()]
+    assert got == [("0009", "90001", 1, False)]
+
+
+def test_silent_cameras_by_day(spark):
+    got = health.silent_cameras_by_day(fixtures.flow(spark), fixtures.registry(spark)).collect()
+    assert sorted((str(r.day), r.camera_id) for r in got) == [
+        ("2024-01-01", "20002"), ("2024-01-01", "30001"), ("2024-01-02", "10001"), ("2024-01-02", "10002"),
+        ("2024-01-02", "20001"), ("2024-01-02", "20002"), ("2024-01-02", "30001")]
+
+
+def test_duplicate_passages(spark):
+    rows = fixtures.GOLDEN_PASSAGES + fixtures.GOLDEN_PASSAGES[:1] * 2
+    got = [tuple(r) for r in quality.duplicate_passages(fixtures.raw_flow(spark, rows)).collect()]
+    assert got == [("0001", "10001", 3, 2)]
+
+
+def test_windows_are_a_multiple_of_their_slide(spark):
+    with pytest.raises(ValueError):
+        speed.sliding_avg_speed(fixtures.flow(spark), length="10 minutes", slide="7 seconds")
