@@ -4,7 +4,8 @@ Pages of one site share a frame: menus, adverts and footers stand in the same
 branches of every page and say much the same, while the branch of the article
 says something new each time. The pages of a site are merged into one tree,
 each branch gets an importance from how much its content and its layout vary,
-and branches of low importance are cut from every page.
+and branches of low importance are cut from every page. What varies like an
+article and is none, such as reader comments, is told by its element or name.
 """
 
 from __future__ import annotations
@@ -125,68 +126,82 @@ def read_page(html: str) -> tuple[list[tuple[str, tuple[Branch, ...]]], list[Bra
 
 
 def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and branch: hashes of its content and of its layout."""
+    """For each page: a hash of it all, and hashes of the content and the layout of its branches."""
     for batch in in_chunks(batches):
         out = []
-        for site, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for html in batch.column(1).to_pylist():
             seen = {}
             for b in read_page(html)[1]:
-                if not b.frame and not b.content and b.tag not in {"html", "body"}:
+                if not b.content and b.tag not in {"html", "body"}:
                     texts, layout = seen.setdefault(b.path, ([], []))
                     texts += b.texts
                     # runs of equal elements count as one: a longer text is no other layout
                     layout += [c for i, c in enumerate(b.children) if not i or c != b.children[i - 1]]
-            out += [(site, path, side, xxh64_intdigest("\n".join(parts)) >> 1)
-                    for path, sides in seen.items() for side, parts in enumerate(sides)]
-        columns = list(zip(*out)) if out else [()] * 4
-        yield pa.record_batch([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                              ["site", "path", "side", "look"])
+            out.append([{"path": path, "side": side, "look": xxh64_intdigest("\n".join(parts)) >> 1}
+                        for path, sides in seen.items() for side, parts in enumerate(sides)])
+        pages = [xxh64_intdigest(html) >> 1 for html in batch.column(1).cast(pa.binary()).to_pylist()]
+        yield pa.record_batch([batch.column(0), pa.array(pages, pa.int64()), pa.array(out, LOOKS)], ["site", "page", "looks"])
 
 
-def _variety(looks: DataFrame, *keys: str) -> DataFrame:
-    """How much a branch varies between pages: 0 if it is always the same, 1 if never.
+LOOKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("path", "side", "look")]))
 
-    That is the entropy of its looks with the number of pages as the base,
-    content counting three times as much as layout.
+
+def branch_variety(pages: DataFrame) -> DataFrame:
+    """How much each branch of a ``site`` varies between its pages, above 0 and up to 1.
+
+    That is the number of equally frequent looks with the same entropy, per
+    page: 1 if no two pages agree, one over the pages if all do. Content
+    counts three times as much as layout, and copies of a page count once.
     """
+    looks = (pages.mapInArrow(_looks, "site string, page long, looks array<struct<path:long,side:long,look:long>>")
+             .dropDuplicates(["site", "page"]).select("site", F.inline("looks"))
+             .groupBy("site", "path", "side", "look").agg(F.count("*").alias("found")))
     n, c = F.col("pages"), F.col("found")
-    by_side = (looks.groupBy(*keys, "path", "side", "look").agg(F.sum("found").alias("found"))
-               .groupBy(*keys, "path", "side")
-               .agg(F.sum("found").alias("pages"), F.sum(c * F.log(c)).alias("s")))
-    varied = F.when(n > 1, 1 - F.col("s") / (n * F.log(n))).otherwise(1.0)
-    return by_side.groupBy(*keys, "path").agg(
-        F.max("pages").alias("pages"), F.sum(varied * F.when(F.col("side") == 0, 0.75).otherwise(0.25)).alias("variety"))
+    by_side = looks.groupBy("site", "path", "side").agg(F.sum(c).alias("pages"), F.sum(c * F.log(c)).alias("s"))
+    # the entropy is log(n) - s / n
+    return by_side.groupBy("site", "path").agg(
+        F.max(n).alias("pages"), F.sum(F.exp(-F.col("s") / n) * F.when(F.col("side") == 0, 0.75).otherwise(0.25)).alias("variety"))
 
 
-def frame_branches(pages: DataFrame, least: float = 0.4, least_pages: int = 10, prior_pages: int = 50) -> DataFrame:
+def frame_branches(pages: DataFrame, least: float = 0.4, least_pages: int = 10, prior_pages: int = 5) -> DataFrame:
     """For each ``site``, the paths of branches of low importance, as ``frame``.
 
-    ``pages`` has ``site`` and ``html``. A site with few pages says little,
-    so its figures are mixed with those of the same branch on all sites, which
-    count as ``prior_pages`` pages.
+    ``pages`` has ``site`` and ``html``. A site with few pages says little, so
+    the variety of its branches is mixed with the mean variety that the same
+    branches have within the sites of several pages, which counts as
+    ``prior_pages`` pages. A branch seen on fewer than ``least_pages`` pages of
+    such sites is kept.
     """
-    looks = checkpointed(pages.mapInArrow(_looks, "site string, path long, side long, look long")
-                         .groupBy("site", "path", "side", "look").agg(F.count("*").alias("found")))
-    everywhere = _variety(looks).select("path", F.col("pages").alias("all_pages"), F.col("variety").alias("all_variety"))
-    importance = ((F.col("pages") * F.col("variety") + prior_pages * F.col("all_variety"))
-                  / (F.col("pages") + prior_pages))
-    return (_variety(looks, "site").join(everywhere, "path")
-            .where((F.col("all_pages") >= least_pages) & (importance < least))
+    own = checkpointed(branch_variety(pages))
+    n, variety = F.col("pages"), F.col("variety")
+    usual = own.where(n > 1).groupBy("path").agg(
+        F.sum(n).alias("all_pages"), (F.sum(n * variety) / F.sum(n)).alias("usual"))
+    # one page of a site can't show what repeats there
+    seen = F.when(n > 1, n).otherwise(0)
+    importance = (seen * variety + prior_pages * F.col("usual")) / (seen + prior_pages)
+    return (own.join(usual, "path").where((F.col("all_pages") >= least_pages) & (importance < least))
             .groupBy("site").agg(F.collect_list("path").alias("frame")))
 
 
-def main_text(html: str | None, frame: set[int]) -> str:
-    """Text of a page without its frame, blocks separated by an empty line."""
+def main_text(html: str | None, frame: set[int], by_name: bool = True) -> str:
+    """Text of a page without its frame, blocks separated by an empty line.
+
+    ``frame`` has the paths of unimportant branches; an article inside one
+    stays. With ``by_name``, branches that name themselves part of the frame
+    are cut as well.
+    """
     return "\n\n".join(text for text, around in read_page(html or "")[0]
-                       if not any(b.frame or b.path in frame for b in around))
+                       if not (by_name and any(b.frame for b in around))
+                       and (around[-1].content or not any(b.path in frame for b in around)))
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                      by_name: bool = True) -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col`` and ``text``.
 
-    Cut are branches that name themselves part of the frame (menus, headers,
-    footers, sidebars, notices, adverts, forms, comments) and those whose
-    importance on their site is low. Character references are decoded, white
+    Cut are branches whose importance on their site is low, and those that
+    name themselves part of the frame though they vary (comments, forms,
+    footers with changing lines, adverts) unless ``by_name`` is off. Character references are decoded, white
     space in a block becomes one space, and blocks are joined in page order
     by an empty line. Nothing else is dropped.
 
@@ -202,7 +217,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            texts = [main_text(html, set(frame or ())) for html, frame in
+            texts = [main_text(html, set(frame or ()), by_name) for html, frame in
                      zip(batch.column(1).to_pylist(), batch.column(4).to_pylist())]
             yield pa.record_batch([batch.column(2), batch.column(3), pa.array(texts, pa.string())], ["id", "url", "text"])
 

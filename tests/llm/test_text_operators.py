@@ -283,6 +283,22 @@ def test_repeated_branches_are_cut_and_articles_kept(spark):
     assert got[99] == "T\n\nx < y bold" and got[100] == ""
 
 
+def test_the_tree_alone_tells_menus_from_articles(spark):
+    def html(site, i):
+        return (f"<body><nav><a>Home of {site}</a></nav><div class=box><div class=ad>Buy {site}</div>"
+                f"<article><p>Same start<p>Story {i} of {site}</article></div><div class=comments>Reader {i}</div>")
+
+    # two large sites, a site of one page, and a site that holds one page many times
+    rows = [(f"{site}-{i}", f"https://{site}.example/{i}", html(site, i)) for site in ("a", "b") for i in range(20)]
+    rows += [("c-0", "https://c.example/0", html("c", 0))] + [("d-1", "https://d.example/1", html("d", 1))] * 30
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    got = {r.page_id: r.text for r in site_tree.extract_main_text(pages, by_name=False).collect()}
+    assert got["a-3"] == "Same start\n\nStory 3 of a\n\nReader 3" and got["c-0"] == "Same start\n\nStory 0 of c\n\nReader 0"
+    assert got["d-1"] == "Same start\n\nStory 1 of d\n\nReader 1"
+    named = {r.page_id: r.text for r in site_tree.extract_main_text(pages).collect()}
+    assert all(named[i] == f"Same start\n\nStory {i[2:]} of {i[0]}" for i in named) and len(named) == 42
+
+
 def test_shards_are_equal_in_bytes_and_keep_equal_rows_together(spark):
     rng = random.Random(13)
     rows = [(i, rng.randrange(1, 400), rng.randrange(50)) for i in range(3000)] + [(i, 100, 60) for i in range(3000, 4500)]
