@@ -85,7 +85,6 @@ class Items:
         share = np.log(np.maximum(counts, 0.5) / max(total, 1))
         chance = np.zeros(len(self.keys))
         for i, words in enumerate(self.words):
-            own = self.item == i if len(self.words) < 2 else None
             logs = share[np.searchsorted(self.vocabulary, words)]
             sums = np.convolve(logs, np.ones(self.n), "valid") + np.log(max(total, 1))
             own = self.rows_of(i)
