@@ -245,11 +245,15 @@ def test_task_days_are_clipped_to_the_data(spark):
 
 def test_health_job_appends_one_row_per_run(spark, sf0001):
     from roadflow.plans import jobs
+    from roadflow.sinks import results
 
     out = tempfile.mkdtemp(prefix="roadflow-state-")
     first = jobs.health_report_job(spark, sf0001, task_id=3, output=out).collect()
-    both = jobs.health_report_job(spark, sf0001, task_id=4, output=out).collect()
-    assert len(first) == 1 and sorted(r.task_id for r in both) == [3, 4]
+    second = jobs.health_report_job(spark, sf0001, task_id=4, output=out).collect()
+    # a run returns its own row; the table keeps those of all runs
+    assert [r.task_id for r in first] == [3] and [r.task_id for r in second] == [4]
+    both = results.read_result(spark, out, "monitor_state").collect()
+    assert sorted(r.task_id for r in both) == [3, 4]
     assert tuple(both[0])[1:] == tuple(both[1])[1:]
 
 
