@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -20,15 +20,29 @@ from roadflow.llm.words import in_chunks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def definition_of(vocabulary_file: str) -> str:
+    """The full definition of a vocabulary lies beside its ranks."""
+    return os.path.splitext(vocabulary_file)[0] + ".json"
+
+
 @cache
 def encoding(vocabulary_file: str) -> tiktoken.Encoding:
     """Tokenizer for a byte-level vocabulary stored as ranks, one per line.
 
-    Special tokens are not recognised: their strings in a text are ordinary text.
+    Its special tokens are those of the definition, if there is one.
     """
     with open(vocabulary_file, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(vocabulary_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {}
+    if os.path.exists(definition_of(vocabulary_file)):
+        with open(definition_of(vocabulary_file), encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(vocabulary_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str, vocabulary_file: str) -> np.ndarray:
+    """Ids of a whole text; the string of a special token is that token."""
+    return encoding(vocabulary_file).encode_to_numpy(text, allowed_special="all")
 
 
 class FirstFit:
@@ -128,16 +142,15 @@ def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, id_col:
     ``docs`` aren't read. ``vocabulary_file`` holds the ranks of a byte-level
     vocabulary, by default ``byte_bpe_50k.tiktoken`` in the folder
     TOKENIZER_DIR; its ids equal those of ``byte_bpe_50k.json`` beside it, at a
-    fraction of the time.
+    fraction of the time. That file also names the special tokens.
     """
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # ids travel as 16-bit numbers where they fit
     dtype = "<u2" if max(encoding(vocabulary_file).n_vocab, end_id) <= 1 << 16 else "<u4"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary_file).encode_to_numpy
         for batch in in_chunks(batches, 2, 1 << 22):
-            ids = [np.append(encode(text or "", disallowed_special=()), end_id).astype(dtype).tobytes()
+            ids = [np.append(token_ids(text or "", vocabulary_file), end_id).astype(dtype).tobytes()
                    for text in batch.column(2).to_pylist()]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["pack", "id", "ids"])
 

@@ -180,7 +180,6 @@ def test_packing_gives_back_every_document(spark):
     texts = [sentence(rng, rng.choice([0, 3, 50, 900])) for _ in range(60)] + [None, "<|endoftext|> a  b\n\n c", "😀é" * 50]
     pieces = packing.pack_documents(docs(spark, texts), capacity=256, group_rows=20).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, rows in pieces.groupby("doc_id"):
         rows = rows.sort_values("start")
         ids = np.frombuffer(b"".join(rows["ids"]), "<u4").tolist()
@@ -195,6 +194,11 @@ def test_packing_gives_back_every_document(spark):
     assert pieces["sequence_id"].nunique() - full <= 3  # one for each group
 
 
+def test_special_tokens_keep_their_id():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.token_ids("end <|endoftext|> next", vocabulary).tolist() == [437, 220, 50256, 1306]
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(4)
     sizes, room = [rng.randrange(1, 100) for _ in range(300)], [100] * 300
