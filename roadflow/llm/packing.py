@@ -11,6 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +41,18 @@ def encoding(vocabulary_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(vocabulary_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def defined_tokenizer(vocabulary_file: str) -> tokenizers.Tokenizer:
+    """Slower tokenizer with the same ids, for texts of any shape."""
+    return tokenizers.Tokenizer.from_file(definition_of(vocabulary_file))
+
+
 def token_ids(text: str, vocabulary_file: str) -> np.ndarray:
     """Ids of a whole text; the string of a special token is that token."""
-    return encoding(vocabulary_file).encode_to_numpy(text, allowed_special="all")
+    try:
+        return encoding(vocabulary_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the split pattern gives up on about a million white-space characters in a row
+        return np.array(defined_tokenizer(vocabulary_file).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class FirstFit:
@@ -142,7 +152,8 @@ def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, id_col:
     ``docs`` aren't read. ``vocabulary_file`` holds the ranks of a byte-level
     vocabulary, by default ``byte_bpe_50k.tiktoken`` in the folder
     TOKENIZER_DIR; its ids equal those of ``byte_bpe_50k.json`` beside it, at a
-    fraction of the time. That file also names the special tokens.
+    fraction of the time. That file also names the special tokens and encodes
+    the texts that the faster way can't.
     """
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # ids travel as 16-bit numbers where they fit

@@ -199,6 +199,14 @@ def test_special_tokens_keep_their_id():
     assert packing.token_ids("end <|endoftext|> next", vocabulary).tolist() == [437, 220, 50256, 1306]
 
 
+def test_a_million_spaces_are_encoded():
+    from tokenizers import Tokenizer
+
+    folder, text = os.environ["TOKENIZER_DIR"], f"a{' ' * 1_100_000}b <|endoftext|>"
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == whole
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(4)
     sizes, room = [rng.randrange(1, 100) for _ in range(300)], [100] * 300
