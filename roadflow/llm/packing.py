@@ -165,19 +165,18 @@ def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, id_col:
                    for text in batch.column(2).to_pylist()]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["pack", "id", "ids"])
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = [np.frombuffer(x, dtype) for x in rows["ids"]]
-        names, group = rows["id"].array, int(rows["pack"].iloc[0])
-        return pd.DataFrame([(names[i], start, size, ids[i][start:start + size].astype("<u4").tobytes(), len(ids[i]),
-                              (group << 32) + bin_, offset)
-                             for i, start, size, bin_, offset in pack([len(x) for x in ids], capacity)],
-                            columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-                            ).astype({"id": rows["id"].dtype})
+    def pack_group(rows: pa.Table) -> pa.Table:
+        ids = [np.frombuffer(x, dtype) for x in rows["ids"].to_pylist()]
+        item, start, size, bin_, offset = np.array(pack([len(x) for x in ids], capacity), np.int64).T
+        pieces = [ids[i][a:a + n].astype("<u4").tobytes() for i, a, n in zip(item, start, size)]
+        return pa.table({"id": rows["id"].take(pa.array(item)), "start": start, "length": size,
+                         "ids": pa.array(pieces, pa.binary()), "doc_tokens": np.array([len(x) for x in ids])[item],
+                         "sequence_id": (rows["pack"][0].as_py() << 32) + bin_, "offset": offset})
 
     groups = max(1, round(docs.count() / group_rows))
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long").alias("pack"),
                         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(tokenize, f"pack long, id {id_type}, ids binary")
-            .groupBy("pack").applyInPandas(pack_group, f"id {id_type}, {PIECES}")
+            .groupBy("pack").applyInArrow(pack_group, f"id {id_type}, {PIECES}")
             .withColumnRenamed("id", id_col))

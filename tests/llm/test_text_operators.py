@@ -207,6 +207,12 @@ def test_a_million_spaces_are_encoded():
     assert packing.token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == whole
 
 
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    ids = [(1 << 60) + 1, None, (1 << 60) + 3]
+    table = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_documents(table).collect()} == set(ids)
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(4)
     sizes, room = [rng.randrange(1, 100) for _ in range(300)], [100] * 300
