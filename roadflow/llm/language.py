@@ -100,9 +100,10 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_pe
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         "text is not null and lang is not null")
     ranked = Window.partitionBy("lang").orderBy("h")
-    # hashes are spread evenly, so a low enough share of them is sure to hold the smallest ones
-    sizes = broadcast_if_small(rows.groupBy("lang").agg(F.count("*").alias("rows")))
-    low = (F.col("h") / F.lit(2.0 ** 64) + 0.5) * F.col("rows") <= 4 * rows_per_lang
+    # hashes are spread evenly, so a low enough share of them is sure to hold the smallest ones;
+    # four times as many as needed leave room for the error of the estimated number of texts
+    sizes = broadcast_if_small(rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")))
+    low = (F.col("h") / F.lit(2.0 ** 64) + 0.5) * F.col("texts") <= 4 * rows_per_lang
     chosen = (rows.select("lang", F.xxhash64("text").alias("h")).join(sizes, "lang").where(low).select("lang", "h").distinct()
               .withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= rows_per_lang).select("lang", "h"))
 

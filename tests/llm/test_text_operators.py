@@ -236,6 +236,14 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert noise[0].lang_pred == noise[1].lang_pred == "und" and all(r.rejected for r in noise.values())
 
 
+def test_copies_of_a_text_leave_the_language_sample_whole(spark):
+    rng = random.Random(7)
+    table = docs(spark, [sentence(rng, 20) for _ in range(40)], {i: "ab"[i % 2] for i in range(40)})
+    copies = table.withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    once, often = language.fit(table), language.fit(copies)
+    assert often.langs == once.langs and np.array_equal(often.vectors, once.vectors)
+
+
 def test_leaks_are_found_verbatim_and_edited(spark):
     rng = random.Random(8)
     items = [" ".join(f"q{rng.randrange(3000)}" for _ in range(40)) for _ in range(20)] + ["too short", None]
