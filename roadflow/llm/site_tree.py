@@ -38,7 +38,7 @@ BRANCHES = {"html", "head", "body", "main", "article", "section", "div", "nav",
             "ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "blockquote", "figure", "fieldset", "details",
             "dialog", "menu", "select", "button", "template", "noscript", "svg", "center", "search", "hgroup"}
 #: Elements, roles and words of a class or id that name a page's frame.
-FRAME_TAGS = {"head", "nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "template", "noscript",
+FRAME_TAGS = {"head", "nav", "footer", "aside", "dialog", "menu", "select", "button", "template", "noscript",
               "svg", "search"}
 FRAME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 FRAME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -48,17 +48,24 @@ FRAME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "sponsored", "subscribe", "toolbar", "widget"}
 #: The branch that holds what the page is about; what repeats inside is still content.
 CONTENT = {"article", "main"}
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: Parts of a class that say what stands in or beside a branch, not what it is.
+BESIDE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass
 class Branch:
-    """One element of a page: its place in the tree and what it holds."""
+    """One element of a page: its place in the tree and what it holds.
+
+    ``frame`` is whether it or an element around it is part of the frame for
+    sure, ``named`` whether its own name says so.
+    """
 
     tag: str
     path: int
     frame: bool = False
+    named: bool = False
     content: bool = False
     children: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
@@ -69,12 +76,14 @@ def _open(tag: str, rest: str, above: Branch) -> Branch:
     if rest:
         for name, *values in ATTRIBUTE.findall(rest):
             names[name.lower()] = next(filter(None, values), "")
-    words = {w.lower() for w in WORD.findall(f"{names['class']} {names['id']}")}
-    frame = (above.frame or tag in FRAME_TAGS or "hidden" in names or names["role"].lower() in FRAME_ROLES
-             or bool(words & FRAME_WORDS) or not above.content and (tag == "header" or "header" in words))
+    label = f"{names['class']} {names['id']}"
+    words, own = ({w.lower() for w in WORD.findall(x)} for x in (label, BESIDE.sub("", label)))
+    page = tag in {"html", "body"}
+    frame = above.frame or tag in FRAME_TAGS or "hidden" in names or names["role"].lower() in FRAME_ROLES
+    named = bool(own & FRAME_WORDS) or not above.content and (tag == "header" or "header" in own)
     # digits differ between pages ("post-123"), so they are no part of a branch's name
     label = f"{above.path}>{tag}.{' '.join(sorted(words))}"
-    return Branch(tag, xxh64_intdigest(label) >> 1, frame and tag not in {"html", "body"}, above.content or tag in CONTENT)
+    return Branch(tag, xxh64_intdigest(label) >> 1, frame and not page, named and not page, above.content or tag in CONTENT)
 
 
 def read_page(html: str) -> tuple[list[tuple[str, tuple[Branch, ...]]], list[Branch]]:
@@ -122,9 +131,29 @@ def read_page(html: str) -> tuple[list[tuple[str, tuple[Branch, ...]]], list[Bra
                 while stack.pop().tag != tag:
                     pass
     close_block()
+    size = sum(len(text) for text, _ in blocks)
+    for branch in branches:
+        # some servers put a whole page into a form; one to fill in holds little of the text
+        if branch.tag == "form" and 2 * sum(map(len, branch.texts)) <= size:
+            branch.named = True
     return blocks, branches
 
 
+def _in_frame(around: tuple[Branch, ...]) -> bool:
+    """Whether a block stands in the frame, by the elements around it and their names.
+
+    The name of a wrapper says nothing about the article or main element inside it.
+    """
+    if around[-1].frame:
+        return True
+    for above, branch in zip(around[-2::-1], around[:0:-1]):
+        if branch.named:
+            return True
+        if branch.content and not above.content:
+            return False
+    return False
+
+
 def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page: a hash of it all, and hashes of the content and the layout of its branches."""
     for batch in in_chunks(batches):
@@ -191,7 +220,7 @@ def main_text(html: str | None, frame: set[int], by_name: bool = True) -> str:
     are cut as well.
     """
     return "\n\n".join(text for text, around in read_page(html or "")[0]
-                       if not (by_name and any(b.frame for b in around))
+                       if not (by_name and _in_frame(around))
                        and (around[-1].content or not any(b.path in frame for b in around)))
 
 

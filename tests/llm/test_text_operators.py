@@ -309,6 +309,19 @@ def test_repeated_branches_are_cut_and_articles_kept(spark):
     assert got[99] == "T\n\nx < y bold" and got[100] == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden">', '<div aria-hidden="false">', '<div class="has-sidebar">', "<form id=aspnetForm>"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_a_wrapper_that_looks_like_a_frame_keeps_its_article(wrapper, inner):
+    html = f"<body>{wrapper}<nav>Menu</nav><{inner}><p>A long story</{inner}><div hidden>No</div><div class=sidebar>Ad</div>"
+    assert site_tree.main_text(html, set()) == "A long story"
+
+
+def test_a_named_wrapper_keeps_its_article():
+    html = "<div class='layout sidebar'><main><p>Story<div class=comments>Me too</div></main><p>Links</div>"
+    assert site_tree.main_text(html, set()) == "Story"
+
+
 def test_the_tree_alone_tells_menus_from_articles(spark):
     def html(site, i):
         return (f"<body><nav><a>Home of {site}</a></nav><div class=box><div class=ad>Buy {site}</div>"
