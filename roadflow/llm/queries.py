@@ -2,18 +2,31 @@
 
 Each takes ``(spark, warehouse_folder)`` and covers the whole of its table:
 ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id,
-text) or ``pages`` (page_id, url, html).
+text), ``pages`` (page_id, url, html) or ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import boilerplate, contamination, credentials, kneser_ney, language, packing, sharding, simhash, site_tree
+from roadflow.llm import (boilerplate, centroids, collocations, contamination, credentials, kneser_ney, language, packing,
+                          sharding, simhash, site_tree, url_filter)
 from roadflow.sources.tables import table_path
 
 
+#: Sites whose pages are known to be wanted or not; the rest is judged by a model.
+URL_RULES = [
+    (url_filter.ALLOW, "com/"),
+    (url_filter.BLOCK, "example.com/en/"),
+    (url_filter.ALLOW, "www.example.com/en/"),
+    (url_filter.BLOCK, "net/es/"),
+    (url_filter.BLOCK, "net/fr/"),
+]
+
+
 def read(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(warehouse, table))
 
@@ -93,3 +106,23 @@ def document_shards(spark: SparkSession, warehouse: str) -> DataFrame:
     return sharding.shard(docs, ["size", "text_crc32"], "size", shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Whether to keep each web page, judged by its address."""
+    return url_filter.judge(read(spark, warehouse, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The 2,000 phrases per language whose words belong together most."""
+    return collocations.collocations(read(spark, warehouse, "documents"))
+
+
+def vector_clusters(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every embedding in one of 16 clusters, with the cluster's inertia and the checksum of its centroid."""
+    vectors = read(spark, warehouse, "embeddings")
+    centres = centroids.fit(vectors)
+    checksums = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centres.tolist()]
+    checksum = F.get(F.array(*map(F.lit, checksums or [""])), F.col("cluster"))
+    return centroids.with_inertia(centroids.assign(vectors, centres)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum.alias("centroid_sha256"))
