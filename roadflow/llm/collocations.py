@@ -2,9 +2,10 @@
 
 Every run of up to ``longest`` words gets a Rabin-Karp fingerprint from prefix
 polynomials, so a text is hashed once for all its runs. Spark adds up the
-fingerprints, and the texts are read again only to put words to the frequent
-ones. That reading counts by words, so two phrases that share a fingerprint
-are told apart.
+fingerprints and keeps with each one a pointer to a part of the table where it
+occurs. Only there are the words of frequent ones written out. One more reading
+holds every occurrence against these words, by a second hash. A fingerprint that
+also stands for other words is then counted by its words.
 
 A phrase can be frequent only if all its parts are. So fingerprints of single
 words are counted first, then pairs of frequent words, then longer runs of
@@ -14,11 +15,12 @@ fixed size: a bit set by chance costs a few rows more, never a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -44,14 +46,15 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-class _WordIds(dict):
-    """Number of each word, in order of appearance, and its hash."""
+class _WordHashes(dict):
+    """Number of each word, in order of appearance, and its hashes under two seeds."""
 
     def __init__(self) -> None:
-        self.hashes: list[int] = []
+        self.hashes: tuple[list[int], list[int]] = [], []
 
     def __missing__(self, word: bytes) -> int:
-        self.hashes.append(xxh64_intdigest(word, 42))
+        for seed, hashes in zip((42, 43), self.hashes):
+            hashes.append(xxh64_intdigest(word, seed))
         number = self[word] = len(self)
         return number
 
@@ -60,13 +63,14 @@ class Runs:
     """The words of some texts in one language, and fingerprints of all runs of them."""
 
     def __init__(self, lang: str, texts: Sequence[bytes], hash_bits: int = 64) -> None:
-        numbers = _WordIds()
+        words = _WordHashes()
         self.words = _BREAK.join(texts).translate(_FOLDED).replace(_BREAK, b" \xff ").split()
-        self.ids = np.fromiter(map(numbers.__getitem__, self.words), np.int64, len(self.words))
-        self._breaks = np.concatenate(([0], np.cumsum(self.ids == numbers.get(_BREAK, -1))))
+        ids = np.fromiter(map(words.__getitem__, self.words), np.int64, len(self.words))
+        self._breaks = np.concatenate(([0], np.cumsum(ids == words.get(_BREAK, -1))))
         size = 1 << len(self.words).bit_length()
-        terms = np.array(numbers.hashes, np.uint64)[self.ids] * _powers(_BASE, size)[:len(self.words)]
-        self._prefixes = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
+        powers = _powers(_BASE, size)[:len(ids)]
+        self._prefixes = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(np.array(h, np.uint64)[ids] * powers)))
+                          for h in words.hashes]
         self._back = _powers(pow(_BASE, -1, 1 << 64), size)
         self._lang = xxh64_intdigest(lang.encode())
         self._shift = np.uint64(64 - hash_bits)
@@ -76,13 +80,18 @@ class Runs:
         last = len(self.words) - n + 1
         return np.flatnonzero(self._breaks[n:] == self._breaks[:last]) if last > 0 else np.zeros(0, np.int64)
 
+    def _polynomials(self, starts: np.ndarray, n: int, seed: int) -> np.ndarray:
+        prefixes = self._prefixes[seed]
+        return (prefixes[starts + n] - prefixes[starts]) * self._back[starts]
+
     def fingerprints(self, starts: np.ndarray, n: int) -> np.ndarray:
         """Fingerprints of the runs of ``n`` words; language and length are part of them."""
-        h = (self._prefixes[starts + n] - self._prefixes[starts]) * self._back[starts]
-        h = h + np.uint64((self._lang + n * 0xD6E8FEB86659FD93) % (1 << 64))
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-        return (h ^ (h >> np.uint64(31))) >> self._shift
+        own = np.uint64((self._lang + n * 0xD6E8FEB86659FD93) % (1 << 64))
+        return _mixed(self._polynomials(starts, n, 0) + own) >> self._shift
+
+    def checks(self, starts: np.ndarray, n: int) -> np.ndarray:
+        """Second, independent hashes of the same runs."""
+        return self._polynomials(starts, n, 1)
 
     def made_of(self, part: int, table: np.ndarray, n: int) -> np.ndarray:
         """Where a run of ``n`` words starts whose runs of ``part`` words are all in the table."""
@@ -95,18 +104,32 @@ class Runs:
         return np.flatnonzero(so_far[parts:][:last] - so_far[:max(last, 0)] == parts) if last > 0 else np.zeros(0, np.int64)
 
 
-def _slots(fingerprints: np.ndarray, bits: int) -> np.ndarray:
-    # another product spreads fingerprints of any width over the table
-    return (fingerprints * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - bits)
+def _mixed(h: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+    return h ^ (h >> np.uint64(31))
+
+
+def _with(keys: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    """Keys of a bit table that stand for a fingerprint together with another number."""
+    return _mixed(keys) + np.asarray(other, np.uint64) * np.uint64(_BASE)
 
 
-def in_table(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    slots = _slots(fingerprints, (len(table) * 64).bit_length() - 1)
-    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+def _slots(keys: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The three places of each key in a table of 2^bits bits."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9FB21C651E98DF25):
+        yield ((keys ^ (keys >> np.uint64(33))) * np.uint64(factor)) >> np.uint64(64 - bits)
 
 
-def _add_to_table(table: np.ndarray, frequent: DataFrame) -> np.ndarray:
-    """``table`` with the bits of the column ``fingerprint`` set.
+def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    found = np.ones(len(keys), bool)
+    for slots in _slots(keys, (len(table) * 64).bit_length() - 1):
+        found &= (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+    return found
+
+
+def _add_to_table(table: np.ndarray, keys: DataFrame) -> np.ndarray:
+    """``table`` with the bits set of a fingerprint, or of a fingerprint and another number.
 
     Workers join the bits first, so the driver gets at most as many rows as
     the table has entries.
@@ -115,12 +138,12 @@ def _add_to_table(table: np.ndarray, frequent: DataFrame) -> np.ndarray:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = _slots(batch.column(0).to_numpy().view(np.uint64), bits)
-            yield pa.record_batch([pa.array((slots >> np.uint64(6)).astype(np.int64)),
-                                   pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], ["entry", "bits"])
+            own, *other = (c.to_numpy().astype(np.int64).view(np.uint64) for c in batch.columns)
+            for slots in _slots(_with(own, other[0]) if other else own, bits):
+                yield pa.record_batch([pa.array((slots >> np.uint64(6)).astype(np.int64)),
+                                       pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], ["entry", "bits"])
 
-    rows = (frequent.select("fingerprint").mapInArrow(place, "entry long, bits long")
-            .groupBy("entry").agg(F.bit_or("bits").alias("bits")).toArrow())
+    rows = keys.mapInArrow(place, "entry long, bits long").groupBy("entry").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = table.copy()
     table[rows["entry"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return table
@@ -141,7 +164,8 @@ def _totals(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 def _frequent_fingerprints(docs: DataFrame, lengths: Sequence[int], part: int, table, least: int,
                            hash_bits: int) -> DataFrame:
-    """Fingerprints found ``least`` times, of runs made of frequent runs of ``part`` words (0: of all runs)."""
+    """Fingerprints found ``least`` times and a partition of ``docs`` that holds each,
+    of runs made of frequent runs of ``part`` words (0: of all runs)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -159,47 +183,41 @@ def _frequent_fingerprints(docs: DataFrame, lengths: Sequence[int], part: int, t
 
     def rows(found: tuple[np.ndarray, np.ndarray], size: int = 1 << 16) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(found[0]), size):
-            yield pa.record_batch([pa.array(found[0][i:i + size].view(np.int64)), pa.array(found[1][i:i + size])],
-                                  ["fingerprint", "found"])
+            keys, times = found[0][i:i + size].view(np.int64), found[1][i:i + size]
+            yield pa.record_batch([pa.array(keys), pa.array(times), pa.array([TaskContext.get().partitionId()] * len(keys))],
+                                  ["fingerprint", "found", "pointer"])
 
-    return checkpointed(docs.mapInArrow(counted, "fingerprint long, found long").groupBy("fingerprint")
-                        .agg(F.sum("found").alias("found")).where(F.col("found") >= least))
+    return checkpointed(docs.mapInArrow(counted, "fingerprint long, found long, pointer long").groupBy("fingerprint")
+                        .agg(F.sum("found").alias("found"), F.min("pointer").alias("pointer")).where(F.col("found") >= least))
 
 
-def _counted_by_words(docs: DataFrame, longest: int, table, hash_bits: int) -> DataFrame:
-    """``lang``, ``phrase`` and how often it was ``found``, for all runs in the table.
+def _spelled(docs: DataFrame, longest: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
+             hash_bits: int) -> DataFrame:
+    """Words and count of the runs that are ``wanted``, which is asked with their fingerprints and checks.
 
     The empty phrase stands for all words of a language.
     """
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            langs, phrases, found = [], [], []
+            rows = []
             for lang, runs in _by_language(batch, hash_bits):
-                words = len(runs.whole(1))
-                counts = {b"": words} if words else {}
+                rows.append((lang, b"", 0, 0, len(runs.whole(1))))
                 for n in range(1, longest + 1):
                     starts = runs.whole(n)
-                    keys = runs.fingerprints(starts, n)
-                    wanted = in_table(table.value, keys)
-                    starts, keys = starts[wanted], keys[wanted]
-                    _, first, own = np.unique(keys, return_index=True, return_inverse=True)
-                    pointers = starts[first]
-                    same = np.ones(len(starts), bool)
-                    for i in range(n):
-                        same &= runs.ids[starts + i] == runs.ids[pointers[own] + i]
-                    for start, times in [*zip(pointers.tolist(), np.bincount(own[same], minlength=len(first)).tolist()),
-                                         *((s, 1) for s in starts[~same].tolist())]:
-                        phrase = b" ".join(runs.words[start:start + n])
-                        counts[phrase] = counts.get(phrase, 0) + times
-                langs += [lang] * len(counts)
-                phrases += counts.keys()
-                found += counts.values()
-            yield pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                   pa.array(found, pa.int64())], ["lang", "phrase", "found"])
-
-    return (docs.mapInArrow(spelled, "lang string, phrase string, found long")
-            .groupBy("lang", "phrase").agg(F.sum("found").alias("found")))
+                    keys, checks = runs.fingerprints(starts, n), runs.checks(starts, n)
+                    at = np.flatnonzero(wanted(keys, checks))
+                    _, first, times = np.unique(_with(keys[at], checks[at]), return_index=True, return_counts=True)
+                    for i, found in zip(at[first].tolist(), times.tolist()):
+                        phrase = b" ".join(runs.words[starts[i]:starts[i] + n])
+                        rows.append((lang, phrase, keys[i].view(np.int64), checks[i].view(np.int64), found))
+            langs, phrases, keys, checks, found = zip(*rows)
+            yield pa.record_batch([pa.array(langs), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(keys, pa.int64()),
+                                   pa.array(checks, pa.int64()), pa.array(found, pa.int64())],
+                                  ["lang", "phrase", "fingerprint", "check", "found"])
+
+    return (docs.mapInArrow(spell, "lang string, phrase string, fingerprint long, check long, found long")
+            .groupBy("lang", "phrase", "fingerprint", "check").agg(F.sum("found").alias("found")))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_col: str = "text", lang_col: str = "lang",
@@ -217,15 +235,37 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    bits = np.zeros(1 << (table_bits - 6), np.uint64)
-    table = None
-    for part, lengths in ((0, [1]), (1, [2]), (2, range(3, longest + 1))):
+    send = docs.sparkSession.sparkContext.broadcast
+    empty = np.zeros(1 << (table_bits - 6), np.uint64)
+    known, frequent = send(empty), []
+    for part, lengths in ((0, [1]), (1, [2]), (2, list(range(3, longest + 1)))):
         if lengths and lengths[0] <= longest:
-            bits = _add_to_table(bits, _frequent_fingerprints(docs, list(lengths), part, table, least, hash_bits))
-            table = context.broadcast(bits)
-    counted = _counted_by_words(docs, longest, table, hash_bits)
-    return checkpointed(counted.where((F.col("found") >= least) | (F.col("phrase") == "")))
+            frequent.append(_frequent_fingerprints(docs, lengths, part, known, least, hash_bits))
+            known = send(_add_to_table(known.value, frequent[-1].select("fingerprint")))
+    frequent = reduce(DataFrame.union, frequent).groupBy("fingerprint").agg(
+        F.sum("found").alias("all"), F.min("pointer").alias("pointer"))
+
+    pointers = send(_add_to_table(empty, frequent.select("fingerprint", "pointer")))
+    written = checkpointed(_spelled(docs, longest, lambda keys, _: in_table(
+        pointers.value, _with(keys, TaskContext.get().partitionId())), hash_bits))
+    spelled = (written.where("phrase != ''").join(frequent, "fingerprint").groupBy("fingerprint", "all")
+               .agg(F.min(F.struct("lang", "phrase", "check")).alias("run")))
+    spelled = checkpointed(spelled.select("fingerprint", "all", "run.*"))
+
+    # other words under a frequent fingerprint, or one whose pointer led nowhere: as a rule there are none
+    seen = send(_add_to_table(empty, spelled.select("fingerprint", "check")))
+    others = _spelled(docs, longest, lambda keys, checks: in_table(known.value, keys) & ~in_table(
+        seen.value, _with(keys, checks)), hash_bits).where("phrase != ''")
+    shared = checkpointed(others.join(frequent, "fingerprint", "left_semi").select("fingerprint").distinct())
+    phrases = spelled.select("lang", "phrase", F.col("all").alias("found"))
+    if not shared.isEmpty():
+        doubtful = send(_add_to_table(empty, shared))
+        counted = checkpointed(_spelled(docs, longest, lambda keys, _: in_table(doubtful.value, keys), hash_bits)
+                               .where("phrase != ''"))
+        phrases = (spelled.join(counted, "fingerprint", "left_anti").select("lang", "phrase", F.col("all").alias("found"))
+                   .union(counted.select("lang", "phrase", "found"))).where(F.col("found") >= least)
+    totals = written.where("phrase = '' and found > 0").select("lang", "phrase", "found")
+    return checkpointed(phrases.union(totals))
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:
