@@ -174,6 +174,54 @@ def car_revisits(flow: DataFrame) -> DataFrame:
                        "min_gap_seconds", "avg_gap_seconds", "max_gap_seconds")
 
 
+def trips(flow: DataFrame, max_gap: int = 30) -> DataFrame:
+    """Each car's trips: a passage more than ``max_gap`` minutes after the one
+    before it begins a new trip.
+
+    Passages within a slot of ``max_gap`` minutes always share a trip, so they
+    shrink to one row per car and slot before any shuffle. Only these rows are
+    put in order per car: their number depends on how long a plate was seen,
+    not on how often. Trips run on across slots and midnight.
+    """
+    seconds = max(60 * int(max_gap), 1)
+    point = F.struct("action_time", "monitor_id")
+    slots = (flow.where(F.col("action_time").isNotNull() & has_car())
+             .groupBy("car", F.floor(epoch_seconds("action_time") / seconds).alias("slot"))
+             .agg(F.min(point).alias("first"), F.max(point).alias("last"), F.count(F.lit(1)).alias("passages")))
+    in_order = Window.partitionBy("car").orderBy("slot")
+    gap = epoch_seconds("first.action_time") - epoch_seconds(F.lag("last").over(in_order)["action_time"])
+    numbered = (slots.withColumn("begins", F.coalesce(gap > 60 * int(max_gap), F.lit(True)).cast("int"))
+                .withColumn("trip", F.sum("begins").over(in_order)))
+    return (numbered.groupBy("car", "trip")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("passages").alias("passages"))
+            .select("car", F.col("first.action_time").alias("started"), F.col("last.action_time").alias("ended"),
+                    F.col("first.monitor_id").alias("origin"), F.col("last.monitor_id").alias("destination"), "passages"))
+
+
+def trip_od_matrix(flow: DataFrame, max_gap: int = 30) -> DataFrame:
+    """Trips from each monitor to each other one, and their mean duration."""
+    duration = epoch_seconds("ended") - epoch_seconds("started")
+    return (trips(flow, max_gap).groupBy("origin", "destination")
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg(duration).alias("avg_seconds")))
+
+
+def cloned_plates(flow: DataFrame, max_seconds: int = 30) -> DataFrame:
+    """Cars seen at different monitors at most ``max_seconds`` after each other:
+    how often, at how many monitors and when first."""
+    seen = car_passages(flow).select("car", *BUCKET, "action_time", "monitor_id").distinct()
+    pairs = consecutive(seen, ["car"], ["action_time", "monitor_id"])
+    gap = epoch_seconds("next.action_time") - epoch_seconds("here.action_time")
+    conflicts = pairs.where((F.col("here.monitor_id") != F.col("next.monitor_id")) & (gap <= int(max_seconds)))
+    per_pair = (conflicts.groupBy("car", "here.monitor_id", F.col("next.monitor_id").alias("next_monitor"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("here.action_time").alias("first")))
+    # each pair of monitors counts its conflicts once and names two monitors
+    ends = per_pair.select("car", "first", F.explode(F.array(
+        F.struct("monitor_id", "n"), F.struct(F.col("next_monitor").alias("monitor_id"), F.lit(0).cast("bigint").alias("n")))).alias("end"))
+    return (ends.groupBy("car", "end.monitor_id").agg(F.sum("end.n").alias("n"), F.min("first").alias("first"))
+            .groupBy("car").agg(F.sum("n").alias("conflicts"), F.count(F.lit(1)).alias("monitors"),
+                                F.min("first").alias("first_conflict")))
+
+
 # Reference SQL (DuckDB) stating each result, for the tests.
 def common_cars_sql(key: str, a: str, b: str) -> str:
     return f"""WITH {FLOW_CTE_SQL}
@@ -243,3 +291,22 @@ SELECT car, monitor_id, CAST(count(*) + 1 AS BIGINT) AS passages,
        CAST(min(gap) AS BIGINT) AS min_gap_seconds, avg(gap) AS avg_gap_seconds,
        CAST(max(gap) AS BIGINT) AS max_gap_seconds
 FROM g WHERE gap IS NOT NULL GROUP BY car, monitor_id"""
+
+
+TRIP_OD_MATRIX_SQL = f"""WITH {_ORDERED_SQL},
+g AS (SELECT *, coalesce(epoch(action_time) - epoch(lag(action_time) OVER (PARTITION BY car ORDER BY seq)) > 1800, true)
+             AS begins FROM p),
+t AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY car ORDER BY seq) AS trip FROM g),
+trips AS (SELECT arg_min(monitor_id, seq) AS origin, arg_max(monitor_id, seq) AS destination,
+                 epoch(max(action_time)) - epoch(min(action_time)) AS seconds FROM t GROUP BY car, trip)
+SELECT origin, destination, CAST(count(*) AS BIGINT) AS trips, avg(seconds) AS avg_seconds FROM trips GROUP BY 1, 2"""
+
+CLONED_PLATES_SQL = f"""WITH {FLOW_CTE_SQL},
+d AS (SELECT DISTINCT car, action_time, monitor_id FROM flow WHERE action_time IS NOT NULL AND car <> ''),
+n AS (SELECT *, lead(action_time) OVER w AS next_time, lead(monitor_id) OVER w AS next_monitor
+      FROM d WINDOW w AS (PARTITION BY car ORDER BY action_time, monitor_id)),
+c AS (SELECT * FROM n WHERE monitor_id <> next_monitor AND epoch(next_time) - epoch(action_time) <= 30),
+m AS (SELECT car, monitor_id FROM c UNION SELECT car, next_monitor FROM c)
+SELECT car, CAST(count(*) AS BIGINT) AS conflicts,
+       CAST((SELECT count(*) FROM m WHERE m.car = c.car) AS BIGINT) AS monitors, min(action_time) AS first_conflict
+FROM c GROUP BY car"""

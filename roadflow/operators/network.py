@@ -8,15 +8,13 @@ lineage stay short and a lost executor only repeats the last steps.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.components import connected_components
 from roadflow.session import checkpointed
 
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECK = 4
 
 
 def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
@@ -25,11 +23,15 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
     and jumps uniformly from monitors with no way out (PageRank).
 
     Solved as the linear system ``x = A x + b`` with ``A = damping * P^T``
-    and ``b = 1/M``, normalised to sum 1 at the end; that system has the same
-    solution as the walk. Each step is one sparse product. After k steps at
-    most ``damping^k / (1 - damping)`` is missing in total, and no score is
-    below ``1/M``, so the number of steps that brings every score within
-    ``tol`` of its value follows from the number of monitors.
+    and ``b = (1 - damping) / M``, normalised to sum 1 at the end; that system
+    has the same solution as the walk. Each step is one sparse product. The
+    first ``x`` has sum 1 like the result, and steps keep that sum, so a
+    well-connected network settles much faster than ``damping^k``.
+
+    The change of the last step is measured every few steps. What is still
+    missing is at most ``damping / (1 - damping)`` times that change, and no
+    score is below ``b``, which tells when every score is within ``tol`` of
+    its value.
     """
     edges = checkpointed(transitions.select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst"),
                                             (F.lit(damping) * F.col("rate")).alias("w")))
@@ -38,15 +40,19 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    start = nodes.withColumn("x", F.lit(1.0 / m))
-    x = start
-    for step in range(1, math.ceil(math.log(tol * (1 - damping) / m) / math.log(damping)) + 1):
-        moved = (x.join(edges, x.monitor_id == edges.src)
-                 .select(F.col("dst").alias("monitor_id"), (F.col("x") * F.col("w")).alias("x")))
-        x = moved.unionByName(start).groupBy("monitor_id").agg(F.sum("x").alias("x"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            x = checkpointed(x)
-    x = checkpointed(x)
+    jump = (1 - damping) / m
+    base, x = nodes.withColumn("x", F.lit(jump)), nodes.withColumn("x", F.lit(1.0 / m))
+    missing = 1.0
+    while missing > tol * jump:
+        for _ in range(STEPS_PER_CHECK):
+            before = x
+            moved = (x.join(edges, x.monitor_id == edges.src)
+                     .select(F.col("dst").alias("monitor_id"), (F.col("x") * F.col("w")).alias("x")))
+            x = moved.unionByName(base).groupBy("monitor_id").agg(F.sum("x").alias("x"))
+        x = checkpointed(x.join(before.withColumnRenamed("x", "before"), "monitor_id"))
+        change = x.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
+        missing = change * damping / (1 - damping)
+        x = x.select("monitor_id", "x")
     return x.select("monitor_id", (F.col("x") / x.agg(F.sum("x")).scalar()).alias("score"))
 
 

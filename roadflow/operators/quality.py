@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.typing import typed_speed
+from roadflow.functions.typing import has_car, typed_speed
+from roadflow.sources.flow import FLOW_CTE_SQL
 
 
 def duplicate_passages(raw: DataFrame) -> DataFrame:
@@ -60,6 +61,20 @@ def observe_flow_metrics(raw: DataFrame, name: str = "flow_metrics") -> tuple[Da
     return raw.observe(observation, *metric_columns(raw)), observation
 
 
+def camera_quality(flow: DataFrame) -> DataFrame:
+    """Per camera: passages, how many lack a plate, speed or time, and its mean
+    speed beside that of the other cameras at its monitor, from typed passages."""
+    cameras = flow.groupBy("monitor_id", "camera_id").agg(
+        F.count(F.lit(1)).alias("passages"), F.count_if(~has_car()).alias("missing_car"),
+        F.count_if(F.col("speed").isNull()).alias("missing_speed"),
+        F.count_if(F.col("action_time").isNull()).alias("missing_time"),
+        F.sum("speed").alias("total"), F.count("speed").alias("n"))
+    monitor = Window.partitionBy("monitor_id")
+    others = F.sum("total").over(monitor) - F.coalesce("total", F.lit(0)), F.sum("n").over(monitor) - F.col("n")
+    return cameras.select("monitor_id", "camera_id", "passages", "missing_car", "missing_speed", "missing_time",
+                          F.try_divide("total", "n").alias("avg_speed"), F.try_divide(*others).alias("others_avg_speed"))
+
+
 DUPLICATE_PASSAGES_SQL = """WITH copies AS (
   SELECT date, monitor_id, camera_id, car, action_time, speed, road_id, area_id, count(*) AS n
   FROM monitor_flow_action GROUP BY ALL)
@@ -72,3 +87,14 @@ FLOW_METRICS_SQL = """SELECT CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE car IS NULL OR car = '') AS BIGINT) AS missing_car_rows,
   coalesce(list_sort(list(DISTINCT area_id) FILTER (WHERE area_id IS NOT NULL)), []) AS area_ids
 FROM monitor_flow_action"""
+
+
+CAMERA_QUALITY_SQL = f"""WITH {FLOW_CTE_SQL},
+c AS (SELECT DISTINCT monitor_id, camera_id FROM flow)
+SELECT c.monitor_id, c.camera_id, CAST(count(*) FILTER (f.camera_id = c.camera_id) AS BIGINT) AS passages,
+       CAST(count(*) FILTER (f.camera_id = c.camera_id AND coalesce(f.car, '') = '') AS BIGINT) AS missing_car,
+       CAST(count(*) FILTER (f.camera_id = c.camera_id AND f.speed IS NULL) AS BIGINT) AS missing_speed,
+       CAST(count(*) FILTER (f.camera_id = c.camera_id AND f.action_time IS NULL) AS BIGINT) AS missing_time,
+       avg(f.speed) FILTER (f.camera_id = c.camera_id) AS avg_speed,
+       avg(f.speed) FILTER (f.camera_id <> c.camera_id) AS others_avg_speed
+FROM c JOIN flow f ON f.monitor_id = c.monitor_id GROUP BY 1, 2"""

@@ -1,4 +1,4 @@
-"""Day-partitioned passage table whose loads replace whole days."""
+"""Day-partitioned passage table: loads replace whole days, merges add what is missing."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.schemas import FLOW_SCHEMA
-
+from roadflow.schemas import FLOW_FIELDS, FLOW_SCHEMA
+from roadflow.session import checkpointed
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,6 +25,35 @@ def load_day(flow: DataFrame, path: str, day: dt.date | str | None) -> None:
      .write.mode("overwrite").parquet(f"{path}/date={NO_DATE if day is None else day}"))
 
 
+def load_days(flow: DataFrame, path: str) -> None:
+    """Replace each day that ``flow`` holds by its typed passages there.
+
+    All days are written in one pass and put in place at its end; days that
+    ``flow`` doesn't hold stay. Rows are dealt by day, and a busy day is spread
+    over several files. Passages without a date form a day of their own.
+    """
+    (flow.select(*FLOW_FIELDS).hint("rebalance", F.col("date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+
+
+def merge_passages(passages: DataFrame, path: str) -> DataFrame:
+    """Add the passages that the table doesn't hold yet, and return them.
+
+    Passages are the same if all their fields are, so each is added once
+    however often it was delivered, and rows already there keep their copies.
+    Only the days that ``passages`` names are read, and files there stay as
+    they are. A merge that was cut off is completed by running it again.
+    """
+    new = checkpointed(passages.select(*FLOW_FIELDS).distinct())
+    days = [r.date for r in new.select("date").distinct().collect()]
+    day = F.col("date")
+    held = read_days(passages.sparkSession, path).where(day.isin([d for d in days if d]) | (day.isNull() & F.lit(None in days)))
+    same = [new[c].eqNullSafe(held[c]) for c in FLOW_FIELDS]
+    missing = checkpointed(new.join(held, same, "left_anti"))
+    missing.hint("rebalance", day).write.mode("append").partitionBy("date").parquet(path)
+    return missing
+
+
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The partitioned table with the passage schema and column order."""
     return spark.read.schema(FLOW_SCHEMA).parquet(path).select(*FLOW_SCHEMA.fieldNames())

@@ -14,7 +14,9 @@ messages later than it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,13 +24,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from roadflow import schemas
 from roadflow.functions.typing import epoch_seconds
-from roadflow.operators.speed import interval_seconds, sliding_avg_speed_sql, windows_from_panes
+from roadflow.operators.speed import (HOURLY_AVG_SPEED_SQL, hourly_avg_speed, interval_seconds, sliding_avg_speed_sql,
+                                      windows_from_panes)
 from roadflow.session import new_run_dir
-from roadflow.sources.flow import REGISTRY_CTE_SQL, scan_registry
+from roadflow.sources.flow import REGISTRY_CTE_SQL, scan_flow, scan_registry
 from roadflow.sources.lines import (PARSE_FLOW_LINES_SQL, parse_messages, rejected_messages,
                                     valid_passages)
 from roadflow.sources.tables import MESSAGE_TABLE, stream_path
-from roadflow.streaming.sinks import latest_versions, read_batches, read_changes, write_batch, write_versions
+from roadflow.streaming.sinks import (BLOCK_SECONDS, latest_versions, read_batches, read_changes, write_batch,
+                                      write_versions)
 from roadflow.streaming.source import read_message_stream
 
 TRIGGER_INTERVAL = "5 seconds"
@@ -39,7 +43,7 @@ COUNT_WINDOW = "5 minutes"
 DEFAULT_STREAM_DAY = "2026-04-13"
 # Most files of stored messages that one micro-batch takes.
 FILES_PER_BATCH = 256
-# Bad lines are counted in the pane of this time, without a monitor.
+# Bad lines are counted without a monitor, in the hour they arrived; this one if that is unknown.
 _NO_TIME = "1970-01-01 00:00:00"
 
 PANE_CHANGES = StructType([
@@ -66,6 +70,7 @@ COUNT_CHANGES = StructType([
 
 PANE_KEYS = ["pane", "monitor_id"]
 WINDOW_KEYS = ["window_start", "monitor_id"]
+CAMERA_HOUR_KEYS = ["window_start", "monitor_id", "camera_id"]
 
 SEEN_HOURS = StructType([
     StructField("window_start", TimestampNTZType()),
@@ -156,8 +161,9 @@ def sliding_speed(messages: DataFrame, changes_path: str, checkpoint: str,
     """
     valid = F.col("valid")
     wanted = F.lit(True) if day is None else F.to_date("action_time") == F.lit(str(day)).cast("date")
+    arrived = F.coalesce(F.date_trunc("hour", "arrival_time").cast("timestamp_ntz"), F.lit(_NO_TIME).cast("timestamp_ntz"))
     lines = _counted(messages).where(~valid | wanted).select(
-        F.when(valid, F.col("action_time")).otherwise(F.lit(_NO_TIME).cast("timestamp_ntz")).alias("action_time"),
+        F.when(valid, F.col("action_time")).otherwise(arrived).alias("action_time"),
         F.when(valid, F.col("monitor_id")).alias("monitor_id"), F.when(valid, F.col("speed")).alias("speed"))
     passages, event = _event_time(lines, watermark)
     updates = (passages.groupBy(F.window(event, slide).alias("w"), "monitor_id")
@@ -167,17 +173,19 @@ def sliding_speed(messages: DataFrame, changes_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_versions(batch, changes_path, batch_id, PANE_KEYS)
+        blocks = write_versions(batch, changes_path, batch_id, PANE_KEYS, "pane")
         if means_path:
-            changed = read_changes(spark, changes_path, PANE_CHANGES, batch_id).where("monitor_id is not null")
-            means = changed_windows(_panes(spark, changes_path), changed, length, slide)
-            write_versions(means, means_path, batch_id, WINDOW_KEYS)
+            changed = read_changes(spark, changes_path, PANE_CHANGES, batch_id, blocks).where("monitor_id is not null")
+            reach = -(-interval_seconds(length) // BLOCK_SECONDS)
+            near = sorted({block + i for block in blocks for i in range(-reach, reach + 1)})
+            means = changed_windows(_panes(spark, changes_path, near), changed, length, slide)
+            write_versions(means, means_path, batch_id, WINDOW_KEYS, "window_start")
 
     return _start(updates, write, checkpoint, trigger, "update")
 
 
-def _panes(spark: SparkSession, changes_path: str) -> DataFrame:
-    return latest_versions(spark, changes_path, PANE_CHANGES, PANE_KEYS).where("monitor_id is not null")
+def _panes(spark: SparkSession, changes_path: str, blocks: list[int] | None = None) -> DataFrame:
+    return latest_versions(spark, changes_path, PANE_CHANGES, PANE_KEYS, blocks).where("monitor_id is not null")
 
 
 def changed_windows(panes: DataFrame, changed: DataFrame, length: str = WINDOW_LENGTH,
@@ -212,6 +220,13 @@ def bad_lines(spark: SparkSession, changes_path: str) -> DataFrame:
     return dropped.agg(F.coalesce(F.sum("passages"), F.lit(0)).alias("bad_lines"))
 
 
+def _versions_writer(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_versions(batch, path, batch_id, keys, "window_start")
+
+    return write
+
+
 def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
                    window: str = COUNT_WINDOW, watermark: str | None = None,
                    trigger: str | None = None) -> StreamingQuery:
@@ -220,8 +235,7 @@ def monitor_counts(messages: DataFrame, changes_path: str, checkpoint: str,
     updates = (passages.groupBy(F.window(event, window).alias("w"), "monitor_id")
                .agg(F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).alias("passages"))
                .select(*_window_bounds("w", watermark), "monitor_id", "speed_sum", "passages"))
-    return _start(updates, lambda df, i: write_versions(df, changes_path, i, WINDOW_KEYS), checkpoint, trigger,
-                  "update")
+    return _start(updates, _versions_writer(changes_path, WINDOW_KEYS), checkpoint, trigger, "update")
 
 
 def monitor_counts_result(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -244,8 +258,7 @@ def camera_hours(messages: DataFrame, registry: DataFrame, changes_path: str, ch
     updates = (registered.groupBy(F.window("action_time", "1 hour").start.alias("window_start"),
                                   "monitor_id", "camera_id")
                .agg(F.count(F.lit(1)).alias("passages")))
-    return _start(updates, lambda df, i: write_batch(df, changes_path, i), checkpoint, trigger,
-                  "update")
+    return _start(updates, _versions_writer(changes_path, CAMERA_HOUR_KEYS), checkpoint, trigger, "update")
 
 
 def silent_hours(spark: SparkSession, changes_path: str, registry: DataFrame,
@@ -255,7 +268,7 @@ def silent_hours(spark: SparkSession, changes_path: str, registry: DataFrame,
     Every registered camera carries the hours it was heard in; its silent
     hours are the day's 24 hours minus those.
     """
-    heard = (read_batches(spark, changes_path, SEEN_HOURS)
+    heard = (latest_versions(spark, changes_path, SEEN_HOURS, CAMERA_HOUR_KEYS)
              .groupBy("monitor_id", "camera_id")
              .agg(F.collect_set("window_start").alias("heard")))
     start = F.lit(str(day)).cast("date").cast("timestamp_ntz")
@@ -267,6 +280,34 @@ def silent_hours(spark: SparkSession, changes_path: str, registry: DataFrame,
                 "monitor_id", "camera_id"))
 
 
+SPEED_COMPARISON = StructType([
+    StructField("window_start", TimestampNTZType()),
+    StructField("monitor_id", StringType()),
+    StructField("avg_speed", LongType()),
+    StructField("usual_speed", LongType()),
+    StructField("difference", LongType()),
+])
+
+
+def speed_vs_usual(messages: DataFrame, usual: DataFrame, results_path: str, checkpoint: str,
+                   day: dt.date | str = DEFAULT_STREAM_DAY, window: str = WINDOW_LENGTH,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Mean speed per monitor and ``window`` of ``day`` beside the ``usual`` one.
+
+    ``usual`` holds ``avg_speed`` per ``monitor_id`` and ``hour`` of day. It has
+    a row per monitor and hour at most, so every micro-batch joins the windows
+    it changed to all of it. A monitor without history has no usual speed.
+    """
+    passages = _on_day(valid_passages(_counted(messages)), day)
+    live = (passages.groupBy(F.window("action_time", window).start.alias("window_start"), "monitor_id")
+            .agg(F.expr("sum(speed) div count(1)").alias("avg_speed"))
+            .withColumn("hour", F.hour("window_start").cast("bigint")))
+    known = usual.select("monitor_id", "hour", F.col("avg_speed").cast("bigint").alias("usual_speed"))
+    compared = live.join(known, ["monitor_id", "hour"], "left").select(
+        "window_start", "monitor_id", "avg_speed", "usual_speed", (F.col("avg_speed") - F.col("usual_speed")).alias("difference"))
+    return _start(compared, _versions_writer(results_path, WINDOW_KEYS), checkpoint, trigger, "update")
+
+
 def _await(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -325,6 +366,28 @@ def stream_silent_cameras(spark: SparkSession, warehouse: str,
     return silent_hours(spark, f"{run}/changes", registry, day)
 
 
+def _usual_speeds(spark: SparkSession, warehouse: str, path: str) -> DataFrame:
+    """The hourly mean speeds of the passage table, computed once and kept at ``path``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        hourly_avg_speed(scan_flow(spark, warehouse)).write.parquet(path)
+        return spark.read.parquet(path)
+
+
+def stream_speed_vs_usual_job(spark: SparkSession, warehouse: str, day: str = DEFAULT_STREAM_DAY, output: str | None = None,
+                              trigger: str | None = "available_now") -> DataFrame:
+    """Live 10-minute mean speeds against the usual ones, to see jams as they form.
+
+    The summary of the past is kept in the output folder, so a restarted job
+    compares with the same figures. Returns each window once, as last written.
+    """
+    run = output or new_run_dir(spark, "stream_speed_vs_usual_job")
+    _await(speed_vs_usual(_messages(spark, warehouse), _usual_speeds(spark, warehouse, f"{run}/usual"), f"{run}/windows",
+                          f"{run}/checkpoint", day, trigger=trigger))
+    return latest_versions(spark, f"{run}/windows", SPEED_COMPARISON, WINDOW_KEYS)
+
+
 # Reference SQL (DuckDB) stating the final result of each job over the whole log.
 _VALID_CTE_SQL = f"flow AS ({PARSE_FLOW_LINES_SQL})"
 
@@ -345,3 +408,13 @@ heard AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, action_time) AS window_st
 SELECT h.window_start, r.monitor_id, r.camera_id FROM hours h CROSS JOIN registry r
 WHERE NOT EXISTS (SELECT 1 FROM heard x WHERE x.window_start = h.window_start
                   AND x.monitor_id = r.monitor_id AND x.camera_id = r.camera_id)"""
+
+
+STREAM_SPEED_VS_USUAL_SQL = f"""WITH live AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, action_time) AS window_start, monitor_id,
+         CAST(sum(speed) // count(*) AS BIGINT) AS avg_speed
+  FROM ({PARSE_FLOW_LINES_SQL}) m WHERE CAST(action_time AS DATE) = DATE '{DEFAULT_STREAM_DAY}' GROUP BY 1, 2),
+usual AS ({HOURLY_AVG_SPEED_SQL})
+SELECT window_start, live.monitor_id, live.avg_speed, usual.avg_speed AS usual_speed,
+       live.avg_speed - usual.avg_speed AS difference
+FROM live LEFT JOIN usual ON usual.monitor_id = live.monitor_id AND usual.hour = hour(window_start)"""

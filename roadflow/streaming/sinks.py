@@ -1,23 +1,37 @@
 """Exactly-once micro-batch output.
 
-Each micro-batch writes into its own ``batch_id=N`` folder with overwrite.
-After a failure Spark replays an unfinished batch with the same id and the
-same offsets, so the replay replaces what the failed attempt left instead
-of adding to it; with the checkpointed offsets a restart neither repeats
-nor loses rows.
+Appended rows: each micro-batch writes into its own ``batch_id=N`` folder with
+overwrite. After a failure Spark replays an unfinished batch with the same id
+and the same offsets, so the replay replaces what the failed attempt left
+instead of adding to it; with the checkpointed offsets a restart neither
+repeats nor loses rows.
+
+Changing rows (windows that later messages update) are kept by version, in
+blocks of one hour of their own time. A micro-batch lists and reads only the
+blocks it touches. Old blocks are left alone, so its work follows what
+arrives, however long the stream has run.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-#: A table of versions is merged once in so many batches.
+from roadflow.functions.typing import epoch_seconds
+
+#: Seconds of row time in one block of versions.
+BLOCK_SECONDS = 3600
+#: A block is merged when so many batches have changed it since the last time.
 MERGE_EVERY = 100
-_MERGED_FILE = re.compile(r"/merged=true/batch_id=(\d+)/")
+_FOLDERS = StructType([StructField("block", LongType()), StructField("merged", BooleanType()),
+                       StructField("batch_id", LongType())])
+_FILE = re.compile(r"/block=(-?\d+)/merged=(true|false)/batch_id=(\d+)/")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -29,33 +43,92 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_versions(df: DataFrame, path: str, batch_id: int, keys: list[str], merge_every: int = MERGE_EVERY) -> None:
-    """Write the rows that a micro-batch changed, one per key.
+def block_of(time: str) -> Column:
+    return F.floor(epoch_seconds(time) / BLOCK_SECONDS)
+
+
+def _write(rows: DataFrame, path: str, batch_id: int, merged: bool) -> None:
+    # only the folders of this batch are overwritten
+    (rows.withColumn("merged", F.lit(merged)).withColumn("batch_id", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_FOLDERS.fieldNames()).parquet(path))
+
+
+def write_versions(df: DataFrame, path: str, batch_id: int, keys: list[str], time: str,
+                   merge_every: int = MERGE_EVERY) -> list[int]:
+    """Write the rows that a micro-batch changed, one per key, and return their blocks.
 
-    Once in ``merge_every`` batches the last version of every key is written
-    as well, so a reader goes through that table and fewer than
-    ``merge_every`` batches, however long the stream has run.
+    ``time`` is the column that tells a row's block; it is one of the keys. In
+    a block that ``merge_every`` batches have changed, the last version of
+    every key is written as well, so a reader goes through that table and few
+    batches.
     """
-    write_batch(df, f"{path}/merged=false", batch_id)
-    if (batch_id + 1) % merge_every == 0:
-        write_batch(latest_versions(df.sparkSession, path, df.schema, keys, batch_id), f"{path}/merged=true", batch_id)
+    seen = Observation()
+    rows = df.withColumn("block", block_of(time))
+    _write(rows.observe(seen, F.collect_set("block").alias("blocks")), path, batch_id, merged=False)
+    blocks = sorted(seen.get["blocks"])
+    due = [block for block, ids in _unmerged(_read(df.sparkSession, path, df.schema, blocks)).items()
+           if len(ids) >= merge_every]
+    if due:
+        current = latest_versions(df.sparkSession, path, df.schema, keys, due)
+        _write(current.withColumn("block", block_of(time)), path, batch_id, merged=True)
+    return blocks
 
 
-def read_changes(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """The rows that one micro-batch gave to ``write_versions``."""
-    return spark.read.schema(schema).parquet(f"{path}/merged=false/batch_id={int(batch_id)}")
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(_FOLDERS).parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
-def latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str],
-                    merged_before: int | None = None) -> DataFrame:
-    """The last version of every key written by ``write_versions``.
+def _read(spark: SparkSession, path: str, schema: StructType, blocks: Iterable[int] | None) -> DataFrame:
+    """All versions in some blocks, or in all of them, with the folders they lie in."""
+    reader = spark.read.schema(StructType([*schema.fields, *_FOLDERS.fields])).option("basePath", path)
+    if blocks is None:
+        return reader.parquet(path)
+    found = [p for p in (f"{path}/block={block}" for block in blocks) if _exists(spark, p)]
+    return reader.parquet(*found) if found else reader.parquet(path).limit(0)
 
-    ``merged_before`` passes over merged tables of that batch and later ones.
-    """
-    folders = [StructField("merged", BooleanType()), StructField("batch_id", LongType())]
-    rows = spark.read.schema(StructType([*schema.fields, *folders])).parquet(path)
-    merged = [int(found[1]) for file in rows.inputFiles() if (found := _MERGED_FILE.search(file))]
-    last = max((i for i in merged if merged_before is None or i < merged_before), default=-1)
+
+def _folders(rows: DataFrame) -> Iterable[tuple[int, bool, int]]:
+    for file in rows.inputFiles():
+        if found := _FILE.search(file):
+            yield int(found[1]), found[2] == "true", int(found[3])
+
+
+def _last_merged(rows: DataFrame) -> dict[int, int]:
+    last: dict[int, int] = {}
+    for block, merged, batch_id in _folders(rows):
+        if merged:
+            last[block] = max(last.get(block, -1), batch_id)
+    return last
+
+
+def _unmerged(rows: DataFrame) -> dict[int, set[int]]:
+    """For each block the batches since it was merged."""
+    last, since = _last_merged(rows), defaultdict(set)
+    for block, merged, batch_id in _folders(rows):
+        if not merged and batch_id > last.get(block, -1):
+            since[block].add(batch_id)
+    return since
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType, batch_id: int, blocks: list[int]) -> DataFrame:
+    """The rows that one micro-batch gave to ``write_versions``, which named the ``blocks``."""
+    return (_read(spark, path, schema, blocks).where(~F.col("merged") & (F.col("batch_id") == int(batch_id)))
+            .select(*schema.fieldNames()))
+
+
+def latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                    blocks: Iterable[int] | None = None) -> DataFrame:
+    """The last version of every key written by ``write_versions``, in some blocks or in all."""
+    rows = _read(spark, path, schema, blocks)
+    last = F.lit(-1)
+    if merged := _last_merged(rows):
+        known = F.create_map(*(F.lit(x) for pair in merged.items() for x in pair))
+        last = F.coalesce(F.try_element_at(known, F.col("block").cast("int")), last)
+    # a condition on folders alone: files of older versions aren't opened
     current = (F.col("merged") & (F.col("batch_id") == last)) | (~F.col("merged") & (F.col("batch_id") > last))
     return rows.where(current).groupBy(*keys).agg(
         *(F.max_by(c, "batch_id").alias(c) for c in schema.fieldNames() if c not in keys)).select(*schema.fieldNames())

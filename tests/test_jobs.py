@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import glob
 import tempfile
 
 import pytest
@@ -143,7 +143,7 @@ def test_task_reports_are_saved(spark, sf0001):
 def test_stream_job_goes_on_where_it_stopped(spark, sf0001):
     output = tempfile.mkdtemp(prefix="roadflow-stream-")
     first = stream_jobs.stream_monitor_counts(spark, sf0001, output=output).collect()
-    batches = os.listdir(f"{output}/changes/merged=false")
+    files = sorted(glob.glob(f"{output}/changes/block=*/merged=*/batch_id=*"))
     again = stream_jobs.stream_monitor_counts(spark, sf0001, output=output).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert sorted(os.listdir(f"{output}/changes/merged=false")) == sorted(batches)
+    assert sorted(glob.glob(f"{output}/changes/block=*/merged=*/batch_id=*")) == files and files

@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
 from roadflow import schemas
+from roadflow.operators import speed
 from roadflow.streaming import jobs as stream_jobs
 from roadflow.streaming.sinks import latest_versions, read_batches, write_batch, write_versions
 from roadflow.streaming.source import read_message_stream
-from roadflow.sources.flow import scan_registry
+from roadflow.sources.flow import scan_flow, scan_registry
 from tests.conftest import assert_matches, duck_for
 
 
@@ -100,12 +102,46 @@ def test_last_versions_come_from_merged_and_later_batches(spark):
     path = tempfile.mkdtemp(prefix="roadflow-versions-")
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
     for i, rows in enumerate(batches + batches[-1:]):
-        df = spark.createDataFrame(rows, "k string, v long")
-        write_versions(df, path, min(i, 4), ["k"], merge_every=2)
+        df = spark.createDataFrame(rows, "k string, v long").withColumn("t", F.lit("1970-01-01 05:00:00").cast("timestamp_ntz"))
+        assert write_versions(df, path, min(i, 4), ["k", "t"], "t", merge_every=2) == [5]
     # the first batch is in the merged tables alone
-    os.rename(f"{path}/merged=false/batch_id=0", f"{path}/_passed-0")
-    assert sorted(map(tuple, latest_versions(spark, path, df.schema, ["k"]).collect())) == [("a", 5), ("b", 4), ("c", 3)]
-    assert sorted(os.listdir(f"{path}/merged=true")) == ["batch_id=1", "batch_id=3"]
+    os.rename(f"{path}/block=5/merged=false/batch_id=0", f"{path}/_passed-0")
+    found = latest_versions(spark, path, df.schema, ["k", "t"]).select("k", "v")
+    assert sorted(map(tuple, found.collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(os.listdir(f"{path}/block=5/merged=true")) == ["batch_id=1", "batch_id=3"]
+
+
+def test_a_batch_reads_only_the_hours_it_changes(spark):
+    path = tempfile.mkdtemp(prefix="roadflow-versions-")
+    hours = [spark.createDataFrame([("a", hour)], "k string, v long").withColumn(
+        "t", F.timestamp_add("HOUR", F.col("v"), F.lit("2026-04-13 00:00:00").cast("timestamp_ntz"))) for hour in range(4)]
+    blocks = [write_versions(df, path, i, ["k", "t"], "t")[0] for i, df in enumerate(hours)]
+    assert blocks == list(range(blocks[0], blocks[0] + 4))
+    recent = latest_versions(spark, path, hours[0].schema, ["k", "t"], [blocks[3], blocks[3] + 1])
+    assert [r.v for r in recent.collect()] == [3]
+    assert all(f"block={blocks[3]}/" in file for file in recent.inputFiles())
+    assert latest_versions(spark, path, hours[0].schema, ["k", "t"], [blocks[3] + 9]).count() == 0
+
+
+def test_speed_against_usual_goes_on_after_a_stop(spark, sf0001):
+    _, files = _split_log(tempfile.mkdtemp(), sf0001)
+    watched = _stage(files, 1)
+    run = tempfile.mkdtemp(prefix="roadflow-run-")
+    usual = speed.hourly_avg_speed(scan_flow(spark, sf0001))
+    for count in (1, 3, 3):
+        _add(watched, files[:count])
+        stream_jobs.speed_vs_usual(read_message_stream(spark, watched, max_files_per_trigger=1), usual, f"{run}/windows",
+                                   f"{run}/checkpoint", trigger="available_now").awaitTermination()
+    found = latest_versions(spark, f"{run}/windows", stream_jobs.SPEED_COMPARISON, stream_jobs.WINDOW_KEYS)
+    assert_matches(found, duck_for(sf0001), stream_jobs.STREAM_SPEED_VS_USUAL_SQL)
+    assert found.where("usual_speed is null").count() < found.count()
+
+
+def test_speed_job_compares_with_the_stored_summary(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="roadflow-run-")
+    for _ in range(2):
+        assert_matches(stream_jobs.stream_speed_vs_usual_job(spark, sf0001, output=run), duck_for(sf0001),
+                       stream_jobs.STREAM_SPEED_VS_USUAL_SQL)
 
 
 def test_stream_monitor_counts_match_batch(spark, sf001):
