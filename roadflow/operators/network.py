@@ -17,7 +17,7 @@ from roadflow.session import checkpointed
 STEPS_PER_CHECK = 4
 
 
-def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
+def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 5e-5) -> DataFrame:
     """Long-run share of a random walk that follows the observed transition
     rates, jumps to a uniformly chosen monitor with probability 1 - damping,
     and jumps uniformly from monitors with no way out (PageRank).
@@ -33,27 +33,25 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
     score is below ``b``, which tells when every score is within ``tol`` of
     its value.
     """
-    edges = checkpointed(transitions.select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("dst"),
-                                            (F.lit(damping) * F.col("rate")).alias("w")))
-    nodes = checkpointed(edges.select(F.col("src").alias("monitor_id"))
-                         .union(edges.select("dst")).distinct())
+    moves = checkpointed(transitions.select(F.col("from_monitor").alias("src"), F.col("to_monitor").alias("monitor_id"),
+                                            (F.lit(damping) * F.col("rate")).alias("w"), F.lit(0.0).alias("own")))
+    nodes = checkpointed(moves.select(F.col("src").alias("monitor_id")).union(moves.select("monitor_id")).distinct())
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("score", F.lit(0.0))
+    # an edge of each monitor to itself carries its last value along and keeps monitors that nobody drives to
+    edges = checkpointed(moves.union(nodes.select(F.col("monitor_id").alias("src"), "monitor_id", F.lit(0.0), F.lit(1.0))))
     jump = (1 - damping) / m
-    base, x = nodes.withColumn("x", F.lit(jump)), nodes.withColumn("x", F.lit(1.0 / m))
+    x = nodes.select(F.col("monitor_id").alias("src"), F.lit(1.0 / m).alias("x"))
     missing = 1.0
     while missing > tol * jump:
         for _ in range(STEPS_PER_CHECK):
-            before = x
-            moved = (x.join(edges, x.monitor_id == edges.src)
-                     .select(F.col("dst").alias("monitor_id"), (F.col("x") * F.col("w")).alias("x")))
-            x = moved.unionByName(base).groupBy("monitor_id").agg(F.sum("x").alias("x"))
-        x = checkpointed(x.join(before.withColumnRenamed("x", "before"), "monitor_id"))
+            x = (x.select("src", "x").join(edges, "src").groupBy(F.col("monitor_id").alias("src"))
+                 .agg((F.sum(F.col("x") * F.col("w")) + jump).alias("x"), F.sum(F.col("x") * F.col("own")).alias("before")))
+        x = checkpointed(x)
         change = x.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
         missing = change * damping / (1 - damping)
-        x = x.select("monitor_id", "x")
-    return x.select("monitor_id", (F.col("x") / x.agg(F.sum("x")).scalar()).alias("score"))
+    return x.select(F.col("src").alias("monitor_id"), (F.col("x") / x.agg(F.sum("x")).scalar()).alias("score"))
 
 
 def connected_groups(transitions: DataFrame) -> DataFrame:

@@ -192,6 +192,14 @@ def transition_travel_times(spark: SparkSession, warehouse: str) -> DataFrame:
     return journeys.transition_travel_times(_flow(spark, warehouse))
 
 
+def trip_od_matrix(spark: SparkSession, warehouse: str, max_gap: int = 30) -> DataFrame:
+    return journeys.trip_od_matrix(_flow(spark, warehouse), max_gap)
+
+
+def cloned_plates(spark: SparkSession, warehouse: str, max_seconds: int = 30) -> DataFrame:
+    return journeys.cloned_plates(_flow(spark, warehouse), max_seconds)
+
+
 def monitor_transition_rank(spark: SparkSession, warehouse: str) -> DataFrame:
     return network.transition_rank(journeys.monitor_transitions(_flow(spark, warehouse)))
 
@@ -218,6 +226,10 @@ def duplicate_passages(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.duplicate_passages(read_table(spark, warehouse, FLOW_TABLE))
 
 
+def camera_quality_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    return quality.camera_quality(_flow(spark, warehouse))
+
+
 def flow_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.flow_metrics(read_table(spark, warehouse, FLOW_TABLE))
 

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import health, journeys, sampling, speed, volume
+from roadflow.operators import health, journeys, sampling, speed, vehicles, volume
+from roadflow.schemas import FLOW_FIELDS
 from roadflow.session import checkpointed, new_run_dir
 from roadflow.sinks import partitions, results
 from roadflow.sources import flow as flow_source
-from roadflow.sources.tables import FLOW_TABLE, REGISTRY_TABLE, read_table
+from roadflow.sources.lines import PARSE_FLOW_LINES_SQL, parse_messages, rejected_messages, valid_passages
+from roadflow.sources.tables import FLOW_TABLE, MESSAGE_TABLE, REGISTRY_TABLE, read_table
 
 REJECTS_TABLE = "monitor_flow_rejects"
 
@@ -116,16 +118,45 @@ def flow_rejects(spark: SparkSession, warehouse: str, output: str | None = None)
 
 
 def flow_partition_load(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Load typed passages into a day-partitioned table one day at a time, then
-    load every day again: a reload replaces the day, so each row is there once."""
+    """Load typed passages into a day-partitioned table, then load every day
+    again: a reload replaces the day, so each row is there once."""
     path = _target(spark, output, "flow_partition_load") + "/passages"
-    flow = flow_source.scan_flow(spark, warehouse)
-    days = [r.date for r in flow.select("date").distinct().collect()]
-    for day in days + days:
-        partitions.load_day(flow, path, day)
+    for _ in range(2):
+        partitions.load_days(flow_source.scan_flow(spark, warehouse), path)
     return partitions.read_days(spark, path)
 
 
+def merge_stream_log(spark: SparkSession, warehouse: str, passages_path: str, rejects_path: str) -> DataFrame:
+    """Add the stored messages' passages to a day-partitioned table and return those added.
+
+    Redelivered messages and passages that the table already holds add
+    nothing, so a merge can be repeated. Invalid messages are written to
+    ``rejects_path``, replacing those of the merge before.
+    """
+    parsed = parse_messages(read_table(spark, warehouse, MESSAGE_TABLE))
+    rejected_messages(parsed).write.mode("overwrite").parquet(rejects_path)
+    return partitions.merge_passages(valid_passages(parsed), passages_path)
+
+
+def stream_log_merge_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Load the passage table by day, merge the stream log into it twice and
+    return the table; the second merge finds nothing to add."""
+    location = _target(spark, output, "stream_log_merge_job")
+    partitions.load_days(flow_source.scan_flow(spark, warehouse), f"{location}/passages")
+    for _ in range(2):
+        merge_stream_log(spark, warehouse, f"{location}/passages", f"{location}/message_rejects")
+    return partitions.read_days(spark, f"{location}/passages")
+
+
+def vehicle_registry_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Write the table of all vehicles, and apart from it the plates that can't be read."""
+    location = _target(spark, output, "vehicle_registry_job")
+    flow = flow_source.scan_flow(spark, warehouse)
+    vehicles.vehicle_registry(flow).write.mode("overwrite").parquet(f"{location}/vehicles")
+    vehicles.unreadable_plates(flow).write.mode("overwrite").parquet(f"{location}/unreadable_plates")
+    return spark.read.parquet(f"{location}/vehicles")
+
+
 # The top-3 roads per area query as the SQL program submits it.
 AREA_ROAD_RANK_QUERY = """
 WITH counts AS (
@@ -164,3 +195,7 @@ MONITOR_FLOW_RATE_JOB_SQL = journeys.MONITOR_TRANSITIONS_SQL
 AREA_ROAD_RANK_SQL_JOB_SQL = volume.TOP_ROADS_PER_AREA_SQL
 FLOW_REJECTS_SQL = flow_source.FLOW_REJECTS_SQL
 FLOW_PARTITION_LOAD_SQL = flow_source.FLOW_SCAN_SQL
+VEHICLE_REGISTRY_JOB_SQL = vehicles.VEHICLE_REGISTRY_SQL
+_FIELDS = ", ".join(FLOW_FIELDS)
+STREAM_LOG_MERGE_SQL = f"""WITH held AS ({flow_source.FLOW_SCAN_SQL}), sent AS ({PARSE_FLOW_LINES_SQL})
+SELECT {_FIELDS} FROM held UNION ALL (SELECT DISTINCT {_FIELDS} FROM sent EXCEPT SELECT {_FIELDS} FROM held)"""

@@ -14,11 +14,8 @@ arrives, however long the stream has run.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -31,7 +28,6 @@ BLOCK_SECONDS = 3600
 MERGE_EVERY = 100
 _FOLDERS = StructType([StructField("block", LongType()), StructField("merged", BooleanType()),
                        StructField("batch_id", LongType())])
-_FILE = re.compile(r"/block=(-?\d+)/merged=(true|false)/batch_id=(\d+)/")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -49,7 +45,7 @@ def block_of(time: str) -> Column:
 
 def _write(rows: DataFrame, path: str, batch_id: int, merged: bool) -> None:
     # only the folders of this batch are overwritten
-    (rows.withColumn("merged", F.lit(merged)).withColumn("batch_id", F.lit(int(batch_id)))
+    (rows.withColumn("merged", F.lit(merged)).withColumn("batch_id", F.lit(int(batch_id))).hint("rebalance", F.col("block"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_FOLDERS.fieldNames()).parquet(path))
 
 
@@ -66,69 +62,50 @@ def write_versions(df: DataFrame, path: str, batch_id: int, keys: list[str], tim
     rows = df.withColumn("block", block_of(time))
     _write(rows.observe(seen, F.collect_set("block").alias("blocks")), path, batch_id, merged=False)
     blocks = sorted(seen.get["blocks"])
-    due = [block for block, ids in _unmerged(_read(df.sparkSession, path, df.schema, blocks)).items()
-           if len(ids) >= merge_every]
+    due = [block for block in blocks if len(_batches_since_merge(df.sparkSession, path, block)[1]) >= merge_every]
     if due:
         current = latest_versions(df.sparkSession, path, df.schema, keys, due)
         _write(current.withColumn("block", block_of(time)), path, batch_id, merged=True)
     return blocks
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(_FOLDERS).parquet(path)
-    except AnalysisException:
-        return False
-    return True
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any store that Spark reads; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [child.getPath().getName() for child in store.listStatus(folder)] if store.exists(folder) else []
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, blocks: Iterable[int] | None) -> DataFrame:
-    """All versions in some blocks, or in all of them, with the folders they lie in."""
-    reader = spark.read.schema(StructType([*schema.fields, *_FOLDERS.fields])).option("basePath", path)
-    if blocks is None:
-        return reader.parquet(path)
-    found = [p for p in (f"{path}/block={block}" for block in blocks) if _exists(spark, p)]
-    return reader.parquet(*found) if found else reader.parquet(path).limit(0)
-
-
-def _folders(rows: DataFrame) -> Iterable[tuple[int, bool, int]]:
-    for file in rows.inputFiles():
-        if found := _FILE.search(file):
-            yield int(found[1]), found[2] == "true", int(found[3])
+def _batches_since_merge(spark: SparkSession, path: str, block: int) -> tuple[int | None, list[int]]:
+    """The batch that merged a block last, and the batches that changed it since."""
+    merged, changed = ([int(name.removeprefix("batch_id=")) for name in _children(spark, f"{path}/block={block}/merged={kind}")
+                        if name.startswith("batch_id=")] for kind in ("true", "false"))
+    last = max(merged, default=None)
+    return last, sorted(i for i in changed if last is None or i > last)
 
 
-def _last_merged(rows: DataFrame) -> dict[int, int]:
-    last: dict[int, int] = {}
-    for block, merged, batch_id in _folders(rows):
-        if merged:
-            last[block] = max(last.get(block, -1), batch_id)
-    return last
-
-
-def _unmerged(rows: DataFrame) -> dict[int, set[int]]:
-    """For each block the batches since it was merged."""
-    last, since = _last_merged(rows), defaultdict(set)
-    for block, merged, batch_id in _folders(rows):
-        if not merged and batch_id > last.get(block, -1):
-            since[block].add(batch_id)
-    return since
+def _read(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], StructType([*schema.fields, *_FOLDERS.fields]))
+    return (spark.read.schema(StructType([*schema.fields, *_FOLDERS.fields])).option("basePath", path)
+            .parquet(*(f"{path}/{folder}" for folder in folders)))
 
 
 def read_changes(spark: SparkSession, path: str, schema: StructType, batch_id: int, blocks: list[int]) -> DataFrame:
     """The rows that one micro-batch gave to ``write_versions``, which named the ``blocks``."""
-    return (_read(spark, path, schema, blocks).where(~F.col("merged") & (F.col("batch_id") == int(batch_id)))
-            .select(*schema.fieldNames()))
+    folders = [f"block={block}/merged=false/batch_id={int(batch_id)}" for block in blocks]
+    return _read(spark, path, schema, folders).select(*schema.fieldNames())
 
 
 def latest_versions(spark: SparkSession, path: str, schema: StructType, keys: list[str],
                     blocks: Iterable[int] | None = None) -> DataFrame:
     """The last version of every key written by ``write_versions``, in some blocks or in all."""
-    rows = _read(spark, path, schema, blocks)
-    last = F.lit(-1)
-    if merged := _last_merged(rows):
-        known = F.create_map(*(F.lit(x) for pair in merged.items() for x in pair))
-        last = F.coalesce(F.try_element_at(known, F.col("block").cast("int")), last)
-    # a condition on folders alone: files of older versions aren't opened
-    current = (F.col("merged") & (F.col("batch_id") == last)) | (~F.col("merged") & (F.col("batch_id") > last))
-    return rows.where(current).groupBy(*keys).agg(
+    if blocks is None:
+        blocks = [int(name.removeprefix("block=")) for name in _children(spark, path) if name.startswith("block=")]
+    folders = []
+    for block in blocks:
+        last, since = _batches_since_merge(spark, path, block)
+        folders += [f"block={block}/merged=true/batch_id={last}"] if last is not None else []
+        folders += [f"block={block}/merged=false/batch_id={i}" for i in since]
+    return _read(spark, path, schema, folders).groupBy(*keys).agg(
         *(F.max_by(c, "batch_id").alias(c) for c in schema.fieldNames() if c not in keys)).select(*schema.fieldNames())

@@ -73,7 +73,9 @@ def test_quota_uses_exact_integer_division(spark):
 
 def test_forecast_beats_mean_baseline(spark, sf001):
     flow = scan_flow(spark, sf001).where("action_time IS NOT NULL")
-    last = flow.agg(F.max(F.to_date("action_time"))).first()[0]
+    daily = {r[0]: r[1] for r in flow.groupBy(F.to_date("action_time")).count().collect()}
+    last = max(day for day, n in daily.items() if 4 * n >= max(daily.values()))
+    assert last < max(daily)  # the tables end with a few trips past midnight
     timed = flow.select("monitor_id", F.to_date("action_time").alias("day"),
                         F.hour("action_time").alias("hour"))
     days = timed.where(F.col("day") < last).select("day").distinct().count()
