@@ -78,6 +78,9 @@ def _open(tag: str, rest: str, above: Branch) -> Branch:
             names[name.lower()] = next(filter(None, values), "")
     label = f"{names['class']} {names['id']}"
     words, own = ({w.lower() for w in WORD.findall(x)} for x in (label, BESIDE.sub("", label)))
+    if tag in CONTENT:
+        # blogs put topics and settings into an article's class ("tag-cookies", "comments-open"); only a whole name counts
+        own = set(label.lower().split())
     page = tag in {"html", "body"}
     frame = above.frame or tag in FRAME_TAGS or "hidden" in names or names["role"].lower() in FRAME_ROLES
     named = bool(own & FRAME_WORDS) or not above.content and (tag == "header" or "header" in own)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from roadflow.session import checkpointed
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
-    """``df`` computed once, and sent to all workers if it has few rows.
+def broadcast_if_small(df: DataFrame, most_rows: int = 50_000, most_bytes: int = 32 << 20) -> DataFrame:
+    """``df`` computed once, and sent to all workers if it has few rows and little in them.
 
     A larger one is left to Spark, which shuffles both sides and splits hot keys.
     """
     df = checkpointed(df)
-    return F.broadcast(df) if df.count() <= most_rows else df
+    rows, size = df.agg(F.count("*"), F.sum(F.length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if rows <= most_rows and (size or 0) <= most_bytes else df

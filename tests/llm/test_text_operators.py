@@ -317,6 +317,12 @@ def test_a_wrapper_that_looks_like_a_frame_keeps_its_article(wrapper, inner):
     assert site_tree.main_text(html, set()) == "A long story"
 
 
+@pytest.mark.parametrize("name", ["post category-social", "tag-cookies", "comments-open", "post share-enabled"])
+def test_an_article_is_not_cut_for_its_topics(name):
+    assert site_tree.main_text(f"<body><article class='{name}'><p>Story</article><div class={name}></div>", set()) == "Story"
+    assert site_tree.main_text("<body><article><p>Story</article><article class='comment odd'><p>Me too</article>", set()) == "Story"
+
+
 def test_a_named_wrapper_keeps_its_article():
     html = "<div class='layout sidebar'><main><p>Story<div class=comments>Me too</div></main><p>Links</div>"
     assert site_tree.main_text(html, set()) == "Story"
