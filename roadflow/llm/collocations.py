@@ -115,16 +115,20 @@ def _with(keys: np.ndarray, other: np.ndarray | int) -> np.ndarray:
     return _mixed(keys) + np.asarray(other, np.uint64) * np.uint64(_BASE)
 
 
-def _slots(keys: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """The three places of each key in a table of 2^bits bits."""
+def _slots(current: Callable[[], np.ndarray], bits: int) -> Iterator[np.ndarray]:
+    """The three places of each of the ``current`` keys in a table of 2^bits bits."""
     for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9FB21C651E98DF25):
+        keys = current()
         yield ((keys ^ (keys >> np.uint64(33))) * np.uint64(factor)) >> np.uint64(64 - bits)
 
 
 def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    found = np.ones(len(keys), bool)
-    for slots in _slots(keys, (len(table) * 64).bit_length() - 1):
-        found &= (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+    """Which keys have all their bits set; most others are out after the first one."""
+    at = np.arange(len(keys))
+    for slots in _slots(lambda: keys[at], (len(table) * 64).bit_length() - 1):
+        at = at[(table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1]
+    found = np.zeros(len(keys), bool)
+    found[at] = True
     return found
 
 
@@ -139,7 +143,8 @@ def _add_to_table(table: np.ndarray, keys: DataFrame) -> np.ndarray:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, *other = (c.to_numpy().astype(np.int64).view(np.uint64) for c in batch.columns)
-            for slots in _slots(_with(own, other[0]) if other else own, bits):
+            keys = _with(own, other[0]) if other else own
+            for slots in _slots(lambda: keys, bits):
                 yield pa.record_batch([pa.array((slots >> np.uint64(6)).astype(np.int64)),
                                        pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))], ["entry", "bits"])
 
@@ -191,9 +196,9 @@ def _frequent_fingerprints(docs: DataFrame, lengths: Sequence[int], part: int, t
                         .agg(F.sum("found").alias("found"), F.min("pointer").alias("pointer")).where(F.col("found") >= least))
 
 
-def _spelled(docs: DataFrame, longest: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
-             hash_bits: int) -> DataFrame:
-    """Words and count of the runs that are ``wanted``, which is asked with their fingerprints and checks.
+def _spelled(docs: DataFrame, longest: int, hash_bits: int, wanted: Callable[[np.ndarray], np.ndarray],
+             known: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Words and count of the runs whose fingerprints are ``wanted``, but for those ``known`` by fingerprint and check.
 
     The empty phrase stands for all words of a language.
     """
@@ -205,10 +210,15 @@ def _spelled(docs: DataFrame, longest: int, wanted: Callable[[np.ndarray, np.nda
                 rows.append((lang, b"", 0, 0, len(runs.whole(1))))
                 for n in range(1, longest + 1):
                     starts = runs.whole(n)
-                    keys, checks = runs.fingerprints(starts, n), runs.checks(starts, n)
-                    at = np.flatnonzero(wanted(keys, checks))
-                    _, first, times = np.unique(_with(keys[at], checks[at]), return_index=True, return_counts=True)
-                    for i, found in zip(at[first].tolist(), times.tolist()):
+                    keys = runs.fingerprints(starts, n)
+                    at = wanted(keys)
+                    starts, keys = starts[at], keys[at]
+                    checks = runs.checks(starts, n)
+                    if known:
+                        new = ~known(keys, checks)
+                        starts, keys, checks = starts[new], keys[new], checks[new]
+                    _, first, times = np.unique(_with(keys, checks), return_index=True, return_counts=True)
+                    for i, found in zip(first.tolist(), times.tolist()):
                         phrase = b" ".join(runs.words[starts[i]:starts[i] + n])
                         rows.append((lang, phrase, keys[i].view(np.int64), checks[i].view(np.int64), found))
             langs, phrases, keys, checks, found = zip(*rows)
@@ -246,21 +256,21 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, text_c
         F.sum("found").alias("all"), F.min("pointer").alias("pointer"))
 
     pointers = send(_add_to_table(empty, frequent.select("fingerprint", "pointer")))
-    written = checkpointed(_spelled(docs, longest, lambda keys, _: in_table(
-        pointers.value, _with(keys, TaskContext.get().partitionId())), hash_bits))
+    written = checkpointed(_spelled(docs, longest, hash_bits, lambda keys: in_table(
+        pointers.value, _with(keys, TaskContext.get().partitionId()))))
     spelled = (written.where("phrase != ''").join(frequent, "fingerprint").groupBy("fingerprint", "all")
                .agg(F.min(F.struct("lang", "phrase", "check")).alias("run")))
     spelled = checkpointed(spelled.select("fingerprint", "all", "run.*"))
 
     # other words under a frequent fingerprint, or one whose pointer led nowhere: as a rule there are none
     seen = send(_add_to_table(empty, spelled.select("fingerprint", "check")))
-    others = _spelled(docs, longest, lambda keys, checks: in_table(known.value, keys) & ~in_table(
-        seen.value, _with(keys, checks)), hash_bits).where("phrase != ''")
+    others = _spelled(docs, longest, hash_bits, lambda keys: in_table(known.value, keys),
+                      lambda keys, checks: in_table(seen.value, _with(keys, checks))).where("phrase != ''")
     shared = checkpointed(others.join(frequent, "fingerprint", "left_semi").select("fingerprint").distinct())
     phrases = spelled.select("lang", "phrase", F.col("all").alias("found"))
     if not shared.isEmpty():
         doubtful = send(_add_to_table(empty, shared))
-        counted = checkpointed(_spelled(docs, longest, lambda keys, _: in_table(doubtful.value, keys), hash_bits)
+        counted = checkpointed(_spelled(docs, longest, hash_bits, lambda keys: in_table(doubtful.value, keys))
                                .where("phrase != ''"))
         phrases = (spelled.join(counted, "fingerprint", "left_anti").select("lang", "phrase", F.col("all").alias("found"))
                    .union(counted.select("lang", "phrase", "found"))).where(F.col("found") >= least)
