@@ -19,7 +19,7 @@ from roadflow.session import checkpointed, new_run_dir
 from roadflow.sinks.results import append_rows
 from roadflow.sources import flow as flow_source
 from roadflow.sources.flow import FLOW_CTE_SQL, REGISTRY_CTE_SQL
-from roadflow.sources.tables import TASK_TABLE, read_table
+from roadflow.sources.tables import TASK_TABLE, read_jdbc_table, read_table
 from roadflow.sources.tasks import TASK_PARAMS_SQL, parse_task_params, runnable_tasks, task_days
 
 DEFAULT_ROAD_TOP = 3
@@ -44,9 +44,17 @@ def task_params(spark: SparkSession, warehouse: str) -> DataFrame:
     return _params(spark, warehouse)
 
 
-def task_param_job(spark: SparkSession, warehouse: str, task_id: int = 1) -> DataFrame:
-    """One task's parsed parameters; the id filter is pushed into the table scan."""
-    tasks = read_table(spark, warehouse, TASK_TABLE).where(F.col("task_id") == F.lit(int(task_id)))
+def task_param_job(spark: SparkSession, warehouse: str, task_id: int = 1, jdbc_url: str | None = None,
+                   properties: dict | None = None) -> DataFrame:
+    """One task's parsed parameters; the id filter is pushed into the table scan.
+
+    With ``jdbc_url`` (and the driver's ``properties``) the task table of a
+    relational store is read instead of the warehouse's.
+    """
+    if jdbc_url:
+        tasks = read_jdbc_table(spark, jdbc_url, TASK_TABLE, predicates=f"task_id = {int(task_id)}", properties=properties)
+    else:
+        tasks = read_table(spark, warehouse, TASK_TABLE).where(F.col("task_id") == F.lit(int(task_id)))
     return parse_task_params(tasks).select("task_id", "start_date", "end_date", "top_num",
                                            "area_name", "param_ok")
 

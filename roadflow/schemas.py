@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType,
-                               LongType, StringType, StructField, StructType,
-                               TimestampNTZType, TimestampType)
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType, TimestampType)
 
 # The eight passage fields in table and message order.
 FLOW_FIELDS = ["date", "monitor_id", "camera_id", "car", "action_time", "speed",
@@ -38,8 +37,6 @@ MESSAGE_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
-MESSAGE_POSITION_FIELDS = ["kafka_partition", "kafka_offset", "arrival_time"]
-
 # Stream messages parsed into passages, keeping their source position.
 STREAM_PASSAGE_SCHEMA = StructType(MESSAGE_SCHEMA.fields[:3] + FLOW_SCHEMA.fields)
 
@@ -54,17 +51,6 @@ TASK_SCHEMA = StructType([
     StructField("task_param", StringType()),
 ])
 
-TASK_PARAMS_SCHEMA = StructType([
-    StructField("task_id", LongType()),
-    StructField("task_type", StringType()),
-    StructField("task_status", StringType()),
-    StructField("start_date", DateType()),
-    StructField("end_date", DateType()),
-    StructField("top_num", LongType()),
-    StructField("area_name", StringType()),
-    StructField("param_ok", BooleanType()),
-])
-
 _TASK_ID = StructField("task_id", LongType())
 _DETAIL_FIELDS = [f for f in FLOW_SCHEMA.fields if f.name != "area_id"]
 
@@ -98,5 +84,3 @@ RESULT_SCHEMAS: dict[str, StructType] = {
         StructField("date_hour", LongType()),
     ]),
 }
-
-STRING_ARRAY = ArrayType(StringType())
