@@ -32,6 +32,8 @@ WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
 END = np.uint64(0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _FLUSH_TOKENS = 5_000_000
+#: Text that one shard of the model is learned from.
+SHARD_BYTES = 16 << 20
 
 
 def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -212,16 +214,18 @@ class Model:
     pairs: int
     bigram_discounts: np.ndarray
     word_discounts: np.ndarray
+    #: share of the words' probability that their discounts leave for words never seen
+    left: float
 
 
 def train(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
     """Count all texts of ``docs`` and store the model in ``folder``.
 
-    ``folder`` is an existing folder that every worker can open. There are as
-    many shards as input partitions, so a shard stays as large as a partition.
+    ``folder`` is an existing folder that every worker can open. The number of
+    shards follows from the bytes of all texts, however they are partitioned.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    shards = max(1, docs.select(F.spark_partition_id().alias("p")).distinct().count())
+    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
     counted = texts.mapInArrow(partial(_count_task, shards=shards), COUNTED)
 
     def merge_bigrams(rows: pd.DataFrame) -> pd.DataFrame:
@@ -233,8 +237,10 @@ def train(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
     totals = (counted.groupBy("shard").applyInPandas(merge_bigrams, ABOUT_WORDS)
               .groupBy("shard").applyInPandas(merge_words, TOTALS))
     t = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals.columns)).first()
-    return Model(folder, shards, t.tokens, t.types, t.pairs,
-                 discounts(t.b1, t.b2, t.b3, t.b4), discounts(t.u1, t.u2, t.u3, t.u4))
+    word_discounts = discounts(t.u1, t.u2, t.u3, t.u4)
+    taken = word_discounts @ [0, t.u1, t.u2, t.types - t.u1 - t.u2]  # every word has one before it
+    return Model(folder, shards, t.tokens, t.types, t.pairs, discounts(t.b1, t.b2, t.b3, t.b4), word_discounts,
+                 float(taken) / max(t.pairs, 1))
 
 
 class MappedModel:
@@ -242,12 +248,6 @@ class MappedModel:
 
     def __init__(self, model: Model) -> None:
         self.model, self.files = model, {}
-        # the words' own discounts leave this much for words never seen
-        self.left = 0.0
-        if model.pairs:
-            kept = model.word_discounts[1:]
-            shares = [self._word_total(k) for k in (1, 2, 3)]
-            self.left = float(kept @ shares) / model.pairs
 
     def _map(self, name: str) -> np.ndarray | None:
         if name not in self.files:
@@ -255,14 +255,6 @@ class MappedModel:
             self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return self.files[name]
 
-    def _word_total(self, k: int) -> int:
-        total = 0
-        for s in range(self.model.shards):
-            facts = self._map(f"word-facts-{s}")
-            if facts is not None:
-                total += int((facts[1] == k).sum() if k < 3 else (facts[1] >= 3).sum())
-        return total
-
     def _find(self, name: str, shards: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
         """For ascending ``keys``: shard, the slice it covers, positions, and whether found."""
         cuts = np.searchsorted(shards, np.arange(self.model.shards + 1))
@@ -298,7 +290,7 @@ class MappedModel:
         count, lower = facts[0], np.full(len(unique), 1.0 / (m.types + 1))
         if m.pairs:
             preceded = facts[1]
-            lower = (preceded - m.word_discounts[np.minimum(preceded, 3)]) / m.pairs + self.left / (m.types + 1)
+            lower = (preceded - m.word_discounts[np.minimum(preceded, 3)]) / m.pairs + m.left / (m.types + 1)
         keys, pair_at = np.unique(bigram_keys(before, tokens), return_inverse=True)
         pairs = self.bigrams(keys)[pair_at]
         spot = np.searchsorted(unique, before)  # END, the first one before, is among the tokens
