@@ -136,13 +136,14 @@ PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long
 
 def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, id_col: str = "doc_id",
                    text_col: str = "text", capacity: int = 1024, end_id: int = 0,
-                   group_rows: int = 2048) -> DataFrame:
+                   group_pieces: int = 4096) -> DataFrame:
     """Token ids of all documents, cut and packed into sequences of ``capacity``.
 
-    Every document is its token ids and ``end_id``. Documents are dealt at
-    random into groups of about ``group_rows``, and each group is packed on
-    its own by first-fit decreasing, so no task holds more than a few groups
-    and one sequence per group, at most, isn't full.
+    Every document is its token ids and ``end_id``, cut into pieces of at most
+    ``capacity``. Pieces, not documents, are dealt at random into groups, and
+    each group is packed on its own by first-fit decreasing. So a group holds
+    at most about ``group_pieces`` times ``capacity`` ids however long the
+    documents are, and one sequence per group, at most, isn't full.
 
     Returns one row per piece: ``id_col``, ``start`` (ids of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
@@ -161,22 +162,35 @@ def pack_documents(docs: DataFrame, vocabulary_file: str | None = None, id_col:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, 2, 1 << 22):
-            ids = [np.append(token_ids(text or "", vocabulary_file), end_id).astype(dtype).tobytes()
-                   for text in batch.column(2).to_pylist()]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["pack", "id", "ids"])
+            row, start, total, pieces = [], [], [], []
+            for i, text in enumerate(batch.column(2).to_pylist()):
+                ids = np.append(token_ids(text or "", vocabulary_file), end_id).astype(dtype)
+                for at in range(0, len(ids), capacity):
+                    row.append(i)
+                    start.append(at)
+                    total.append(len(ids))
+                    pieces.append(ids[at:at + capacity].tobytes())
+            row = pa.array(row, pa.int64())
+            yield pa.record_batch([batch.column(0).take(row), batch.column(1).take(row), pa.array(start, pa.int64()),
+                                   pa.array(total, pa.int64()), pa.array(pieces, pa.binary())],
+                                  ["row", "id", "start", "doc_tokens", "ids"])
 
     def pack_group(rows: pa.Table) -> pa.Table:
         ids = [np.frombuffer(x, dtype) for x in rows["ids"].to_pylist()]
         item, start, size, bin_, offset = np.array(pack([len(x) for x in ids], capacity), np.int64).T
         pieces = [ids[i][a:a + n].astype("<u4").tobytes() for i, a, n in zip(item, start, size)]
-        return pa.table({"id": rows["id"].take(pa.array(item)), "start": start, "length": size,
-                         "ids": pa.array(pieces, pa.binary()), "doc_tokens": np.array([len(x) for x in ids])[item],
+        whole = rows.select(["id", "start", "doc_tokens"]).take(pa.array(item))
+        return pa.table({"id": whole["id"], "start": whole["start"].to_numpy() + start, "length": size,
+                         "ids": pa.array(pieces, pa.binary()), "doc_tokens": whole["doc_tokens"],
                          "sequence_id": (rows["pack"][0].as_py() << 32) + bin_, "offset": offset})
 
-    groups = max(1, round(docs.count() / group_rows))
+    text = F.col(text_col).cast("string")
+    # a token is about four bytes; were each a single byte, groups would be four times as large
+    pieces = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length(text)), F.lit(0)) / (4 * capacity)).first()[0]
+    groups = max(1, round(pieces / group_pieces))
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("long").alias("pack"),
-                        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(tokenize, f"pack long, id {id_type}, ids binary")
+    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+            .mapInArrow(tokenize, f"row long, id {id_type}, start long, doc_tokens long, ids binary")
+            .select(F.pmod(F.xxhash64("row", "start"), F.lit(groups)).alias("pack"), "id", "start", "doc_tokens", "ids")
             .groupBy("pack").applyInArrow(pack_group, f"id {id_type}, {PIECES}")
             .withColumnRenamed("id", id_col))
