@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -178,7 +179,7 @@ def test_packing_gives_back_every_document(spark):
 
     rng = random.Random(2)
     texts = [sentence(rng, rng.choice([0, 3, 50, 900])) for _ in range(60)] + [None, "<|endoftext|> a  b\n\n c", "😀é" * 50]
-    pieces = packing.pack_documents(docs(spark, texts), capacity=256, group_rows=20).toPandas()
+    pieces = packing.pack_documents(docs(spark, texts), capacity=256, group_pieces=40).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, rows in pieces.groupby("doc_id"):
         rows = rows.sort_values("start")
@@ -191,7 +192,14 @@ def test_packing_gives_back_every_document(spark):
         rows = rows.sort_values("offset")
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]] and rows["length"].sum() <= 256
         full += rows["length"].sum() == 256
-    assert pieces["sequence_id"].nunique() - full <= 3  # one for each group
+    groups = (pieces["sequence_id"] // (1 << 32)).nunique()
+    assert groups > 1 and pieces["sequence_id"].nunique() - full <= min(groups, 4)  # one for each group
+
+
+def test_one_long_document_is_packed_in_several_groups(spark):
+    pieces = packing.pack_documents(docs(spark, ["a b c d " * 5000]), capacity=64, group_pieces=50).toPandas()
+    assert (pieces["sequence_id"] // (1 << 32)).nunique() > 2
+    assert pieces["length"].sum() == pieces["doc_tokens"].iloc[0]
 
 
 def test_special_tokens_keep_their_id():
@@ -354,3 +362,31 @@ def test_shards_are_equal_in_bytes_and_keep_equal_rows_together(spark):
     assert sizes.max() - sizes.min() < 0.03 * sizes.mean()
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
     assert (got.groupby(["size", "kind"])["shard"].nunique() > 1).sum() <= 5
+
+
+def test_model_size_follows_texts_not_partitions(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 2000)
+    table = docs(spark, [sentence(random.Random(i), 50) for i in range(64)])
+    shards = []
+    for parts in (2, 16):
+        folder = tmp_path / str(parts)
+        folder.mkdir()
+        shards.append(kneser_ney.train(table.repartition(parts), str(folder)).shards)
+    assert shards[0] == shards[1] > 1
+
+
+def test_secrets_of_one_text_are_found_in_linear_time(spark):
+    # made-up credentials
+    text = " ".join(f"token={i:06d}x deadbeef{i:024x}" for i in range(40_000))
+    started = time.monotonic()
+    row = credentials.find_secrets(docs(spark, [text])).select(
+        F.size("spans").alias("n"), credentials.digest(F.slice("spans", 79_999, 2)).alias("last")).first()
+    assert row.n == 80_000 and row["last"] == f"assign:{len(text) - 46}:{len(text) - 33},hex:{len(text) - 32}:{len(text)}"
+    assert time.monotonic() - started < 30
+
+
+def test_a_value_in_very_many_repositories_is_an_example(spark):
+    # made-up credentials of a single owner
+    texts = ["password=copied-everywhere"] * 5 + ["password=only-here"]
+    got = credentials.find_secrets(docs(spark, texts), everywhere=5).orderBy("doc_id").collect()
+    assert [(r.live, r.examples) for r in got] == [(0, 1)] * 5 + [(1, 0)]
