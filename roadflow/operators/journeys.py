@@ -133,10 +133,11 @@ def consecutive(passages: DataFrame, keys: list[str], order: list[str]) -> DataF
             .unionByName(across.where(F.col("next").isNotNull())))
 
 
-def transitions(flow: DataFrame) -> DataFrame:
-    """Every pair of consecutive passages of a car: from/to monitor and both times."""
+def transitions(flow: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every pair of consecutive passages of a car: from/to monitor and both
+    times, after the columns to ``keep`` (the car, if wanted)."""
     pairs = consecutive(car_passages(flow), ["car"], ["action_time", "monitor_id", "camera_id"])
-    return pairs.select(F.col("here.monitor_id").alias("from_monitor"), F.col("next.monitor_id").alias("to_monitor"),
+    return pairs.select(*keep, F.col("here.monitor_id").alias("from_monitor"), F.col("next.monitor_id").alias("to_monitor"),
                         F.col("here.action_time").alias("from_time"), F.col("next.action_time").alias("to_time"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import (forecast, health, journeys, lateness, network, quality,
+from roadflow.operators import (forecast, health, journeys, lateness, movement, network, quality,
                                 sampling, speed, volume)
 from roadflow.sources import flow as flow_source
 from roadflow.session import new_run_dir
@@ -200,6 +200,18 @@ def cloned_plates(spark: SparkSession, warehouse: str, max_seconds: int = 30) ->
     return journeys.cloned_plates(_flow(spark, warehouse), max_seconds)
 
 
+def travel_companions(spark: SparkSession, warehouse: str, max_seconds: int = 30, min_monitors: int = 3) -> DataFrame:
+    return movement.travel_companions(_flow(spark, warehouse), max_seconds, min_monitors)
+
+
+def fastest_routes(spark: SparkSession, warehouse: str, start: str | None = None, max_gap: int = 30) -> DataFrame:
+    return movement.fastest_routes(_flow(spark, warehouse), start, max_gap)
+
+
+def next_monitor_forecast(spark: SparkSession, warehouse: str) -> DataFrame:
+    return movement.next_monitor_forecast(_flow(spark, warehouse))
+
+
 def monitor_transition_rank(spark: SparkSession, warehouse: str) -> DataFrame:
     return network.transition_rank(journeys.monitor_transitions(_flow(spark, warehouse)))
 

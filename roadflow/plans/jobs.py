@@ -10,8 +10,9 @@ holds the rows that this run added.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadflow.operators import health, journeys, sampling, speed, vehicles, volume
+from roadflow.operators import health, journeys, registry, sampling, speed, vehicles, volume
 from roadflow.schemas import FLOW_FIELDS
 from roadflow.session import checkpointed, new_run_dir
 from roadflow.sinks import partitions, results
@@ -148,6 +149,45 @@ def stream_log_merge_job(spark: SparkSession, warehouse: str, output: str | None
     return partitions.read_days(spark, f"{location}/passages")
 
 
+def update_daily_volume(spark: SparkSession, warehouse: str, location: str) -> DataFrame:
+    """Merge the stream log into the passage table at ``location``, bring its
+    daily figures up to date and return those that changed.
+
+    Only the days that messages name are counted again, and only days whose
+    figures changed are written. An update that was cut off is completed by the
+    next one; otherwise a second one changes nothing.
+    """
+    merge_stream_log(spark, warehouse, f"{location}/passages", f"{location}/message_rejects")
+    messages = valid_passages(parse_messages(read_table(spark, warehouse, MESSAGE_TABLE)))
+    days = [r.day for r in messages.select(F.to_date("action_time").alias("day")).distinct().collect()]
+    return partitions.update_figures(spark, f"{location}/passages", f"{location}/daily_volume", days)
+
+
+def daily_volume_update_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Publish the daily figures of the passage table, then update them from the
+    stream log and return the changes."""
+    location = _target(spark, output, "daily_volume_update_job")
+    flow = flow_source.scan_flow(spark, warehouse)
+    partitions.load_days(flow, f"{location}/passages")
+    partitions.write_figures(volume.monitor_daily_volume(flow), f"{location}/daily_volume")
+    return update_daily_volume(spark, warehouse, location)
+
+
+def traffic_report_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Write the traffic report per road, with subtotals per area and day and the total."""
+    path = _target(spark, output, "traffic_report_job") + "/traffic_report"
+    volume.traffic_report(flow_source.scan_flow(spark, warehouse)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def registry_repair_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Write a corrected camera registry beside the one in use."""
+    path = _target(spark, output, "registry_repair_job") + "/monitor_camera_info_repaired"
+    registry.repaired_registry(flow_source.scan_flow(spark, warehouse), flow_source.scan_registry(spark, warehouse)
+                               ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def vehicle_registry_job(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Write the table of all vehicles, and apart from it the plates that can't be read."""
     location = _target(spark, output, "vehicle_registry_job")
@@ -199,3 +239,11 @@ VEHICLE_REGISTRY_JOB_SQL = vehicles.VEHICLE_REGISTRY_SQL
 _FIELDS = ", ".join(FLOW_FIELDS)
 STREAM_LOG_MERGE_SQL = f"""WITH held AS ({flow_source.FLOW_SCAN_SQL}), sent AS ({PARSE_FLOW_LINES_SQL})
 SELECT {_FIELDS} FROM held UNION ALL (SELECT DISTINCT {_FIELDS} FROM sent EXCEPT SELECT {_FIELDS} FROM held)"""
+
+TRAFFIC_REPORT_JOB_SQL = volume.TRAFFIC_REPORT_SQL
+REGISTRY_REPAIR_JOB_SQL = registry.REPAIRED_REGISTRY_SQL
+DAILY_VOLUME_UPDATE_SQL = f"""WITH merged AS ({STREAM_LOG_MERGE_SQL}), held AS ({flow_source.FLOW_SCAN_SQL}),
+old AS ({volume.daily_volume_sql("held")}), new AS ({volume.daily_volume_sql("merged")})
+SELECT n.day, n.monitor_id, coalesce(o.passages, 0) AS old_passages, n.passages AS new_passages,
+       coalesce(o.distinct_cars, 0) AS old_cars, n.distinct_cars AS new_cars
+FROM new n LEFT JOIN old o ON n.day = o.day AND n.monitor_id = o.monitor_id WHERE n.passages > coalesce(o.passages, 0)"""

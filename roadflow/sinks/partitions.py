@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators.volume import monitor_daily_volume
 from roadflow.schemas import FLOW_FIELDS, FLOW_SCHEMA
 from roadflow.session import checkpointed
 
@@ -54,6 +55,39 @@ def merge_passages(passages: DataFrame, path: str) -> DataFrame:
     return missing
 
 
+FIGURES_SCHEMA = "monitor_id string, passages bigint, distinct_cars bigint, day date"
+
+
+def write_figures(figures: DataFrame, path: str) -> None:
+    """Replace the daily figures of each day that ``figures`` holds."""
+    (figures.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
+def update_figures(spark: SparkSession, passages_path: str, path: str, days: list[dt.date]) -> DataFrame:
+    """Count ``days`` of the passage table again and replace those whose figures changed.
+
+    Returns the changed figures, old and new. ``days`` are calendar days of
+    passage times, so they span more than one load day. Other days are
+    neither counted nor written.
+    """
+    held = spark.read.schema(FIGURES_SCHEMA).parquet(path).where(F.col("day").isin(days)).select(
+        "day", "monitor_id", F.col("passages").alias("old_passages"), F.col("distinct_cars").alias("old_cars"))
+    time = F.col("action_time")
+    rows = read_days(spark, passages_path).where(F.to_date(time).isin(days))
+    if days:  # a plain range of times is what the files can be skipped by
+        rows = rows.where((time >= F.lit(min(days)).cast("timestamp_ntz"))
+                          & (time < F.lit(max(days) + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    counted = checkpointed(monitor_daily_volume(rows).join(held, ["day", "monitor_id"], "left"))
+    changed = counted.where(~F.col("passages").eqNullSafe(F.col("old_passages")))
+    stale = [r.day for r in changed.select("day").distinct().collect()]
+    if stale:
+        write_figures(counted.where(F.col("day").isin(stale)).select("day", "monitor_id", "passages", "distinct_cars"), path)
+    return changed.select("day", "monitor_id", F.coalesce("old_passages", F.lit(0)).alias("old_passages"),
+                          F.col("passages").alias("new_passages"), F.coalesce("old_cars", F.lit(0)).alias("old_cars"),
+                          F.col("distinct_cars").alias("new_cars"))
+
+
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The partitioned table with the passage schema and column order."""
     return spark.read.schema(FLOW_SCHEMA).parquet(path).select(*FLOW_SCHEMA.fieldNames())
