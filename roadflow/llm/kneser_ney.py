@@ -1,8 +1,9 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Counting runs as two grouped Spark jobs. The model is a folder of sorted hash
-arrays on shared storage; workers map the files into memory to score texts,
-so its size isn't bound by a worker's heap.
+Counting runs as one grouped Spark job per order, from the longest runs of
+words down to single words. The model is a folder of sorted hash arrays on
+shared storage; workers map the files into memory to score texts, so its size
+isn't bound by a worker's heap.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlparse
@@ -18,6 +19,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,30 +28,43 @@ from roadflow.session import checkpointed, shared_root
 
 #: Word hashes are kept to 48 bits: a quarter less to shuffle, and in a vocabulary
 #: of a million words still only one pair in 500 such corpora shares its hash.
-WORD_BYTES = 6
-WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
+WORD_MASK = np.uint64((1 << 48) - 1)
 #: Token that ends each document and stands before its first word.
 END = np.uint64(0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-_FLUSH_TOKENS = 5_000_000
+HALF = np.uint64(32)
+_FLUSH_TOKENS = 3_000_000
 #: Text that one shard of the model is learned from.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
+#: What is known of a run of words: its own count (how often it occurs if it has the
+#: model's full length, else how many different words stand before it); the summed
+#: counts of the runs one word longer that it begins; how many of those have the count
+#: 1, 2, and 3 or more; and how often it occurs.
+OWN, TOTAL, ONCE, TWICE, OFTEN, RAW = range(6)
+FACTS = 6
 
-def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One well-mixed 64-bit key for each pair of word hashes."""
-    key = (before * MIX) ^ (words + np.uint64(0x632BE59BD9B4E019))
-    key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return key ^ (key >> np.uint64(32))
+
+def run_keys(words: np.ndarray) -> np.ndarray:
+    """One well-mixed 64-bit key for each run; ``words`` has a row per place in the run."""
+    key = np.zeros(words.shape[1], np.uint64)
+    for word in words:
+        key = (key * MIX) ^ (word + np.uint64(0x632BE59BD9B4E019))
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        key ^= key >> HALF
+    return key
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each 64-bit key; shards hold ascending ranges of keys."""
-    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    n, low = np.uint64(shards), keys & np.uint64(0xFFFFFFFF)
+    return ((keys >> HALF) * n + ((low * n) >> HALF)) >> HALF
 
 
-def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return ((words >> np.uint64(16)) * np.uint64(shards)) >> np.uint64(32)
+def _stored_keys(keys: np.ndarray, level: int, shards: int) -> np.ndarray:
+    """Keys as a shard stores them. Single words keep all bits; longer runs keep
+    32 bits of their place in the shard, where a few in 10,000 runs share a key."""
+    return keys if level == 1 else ((keys * np.uint64(shards)) >> HALF).astype(np.uint32)
 
 
 def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -63,48 +78,84 @@ def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray,
     return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), ends
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    return np.concatenate(([END], tokens[:-1])) if len(tokens) else tokens
+def _runs(tokens: np.ndarray, order: int) -> np.ndarray:
+    """For each token the words before it, oldest first, and itself. Nothing
+    reaches into the text before: END fills the places before the first word."""
+    rows = [tokens]
+    for _ in range(order - 1):
+        before = np.concatenate(([END], rows[0][:-1]))
+        rows.insert(0, before if len(rows) == 1 else np.where(rows[0] == END, END, before))
+    return np.stack(rows)
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress integers byte by byte: all lowest bytes first, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
-def _pack(words: np.ndarray) -> bytes:
-    return np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]).tobytes()
+def _expand(blob: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _unpack(blobs: list[bytes]) -> np.ndarray:
-    raw = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, WORD_BYTES)
-    out = np.zeros((len(raw), 8), np.uint8)
-    out[:, :WORD_BYTES] = raw
-    return out.view("<u8").ravel()
+def _small(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts as one byte each, and place and value of those of 255 or more."""
+    flat = counts.ravel()
+    large = np.flatnonzero(flat >= 255)
+    return np.minimum(counts, 255).astype(np.uint8), np.stack([large, flat[large]])
 
 
-def _starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, np.int64)
+ROWS = "shard int, size int, vocabulary binary, places binary, facts binary, large binary, tally array<long>"
+_NAMES = [c.split()[0] for c in ROWS.split(", ")]
 
 
-COUNTED = "shard int, before binary, word binary, n binary"
+def _by_shard(words: np.ndarray, facts: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple]:
+    """Runs in ascending order of their keys as one row per shard.
+
+    A row lists its words once, the frequent ones first, so that most places
+    in its runs take about one byte.
+    """
+    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1, dtype=np.uint64))
+    for s in np.flatnonzero(np.diff(cuts)):
+        i, j = cuts[s], cuts[s + 1]
+        vocabulary, places, found = np.unique(words[:, i:j], return_inverse=True, return_counts=True)
+        often_first = np.argsort(-found)
+        rank = np.empty(len(found), np.uint32)
+        rank[often_first] = np.arange(len(found), dtype=np.uint32)
+        small, large = _small(facts[:, i:j])
+        yield (int(s), int(j - i), _squeeze(vocabulary[often_first]), _squeeze(rank[places.ravel()]),
+               zstandard.compress(small.tobytes(), 1), large.tobytes(), None)
+
+
+def _from_rows(rows: pd.DataFrame, level: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+    words, facts = [np.zeros((level, 0), np.uint64)], [np.zeros((kinds, 0), np.int64)]
+    for r in rows[rows["size"] > 0].itertuples():
+        words.append(_expand(r.vocabulary, "<u8")[_expand(r.places, "<u4")].reshape(level, r.size))
+        counts = np.frombuffer(zstandard.decompress(r.facts), np.uint8).astype(np.int64)
+        at, value = np.frombuffer(r.large, np.int64).reshape(2, -1)
+        counts[at] = value
+        facts.append(counts.reshape(kinds, r.size))
+    return np.concatenate(words, axis=1), np.concatenate(facts, axis=1)
+
+
+def _summed(words: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct run once with its summed facts, and the runs' ascending keys."""
+    keys = run_keys(words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    sums = [np.add.reduceat(f[order], starts) for f in facts] if len(keys) else facts
+    return words[:, order[starts]], np.stack(sums), keys[starts]
 
 
-def _count_task(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Distinct bigrams of a task with their counts, one row per shard."""
+def _count_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Distinct runs of ``order`` words in a task with their counts, one row per shard."""
     hashes, held, size = WordHashes(), [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate(held)
-        before, keys = _before(tokens), None
-        keys = bigram_keys(before, tokens)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = _starts(keys)
-        counts = np.diff(np.append(starts, len(keys)))
-        first, keys = order[starts], keys[starts]
-        cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-        for s, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if i < j:
-                yield pa.record_batch([pa.array([s], pa.int32()), pa.array([_pack(before[first[i:j]])]),
-                                       pa.array([_pack(tokens[first[i:j]])]), pa.array([_small(counts[i:j])])],
-                                      ["shard", "before", "word", "n"])
+        runs = _runs(np.concatenate(held), order)
+        for row in _by_shard(*_summed(runs, np.ones((1, runs.shape[1]), np.int64)), shards):
+            yield pa.RecordBatch.from_pylist([dict(zip(_NAMES, row))], _ARROW_ROWS)
 
     for batch in in_chunks(batches, 0):
         tokens, _ = _tokens(as_bytes(batch.column(0)), hashes)
@@ -117,15 +168,8 @@ def _count_task(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
         yield from flush()
 
 
-def _small(counts: np.ndarray) -> bytes:
-    """Counts as one byte each; 255 marks one that follows in full."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
-
-
-def _large(blob: bytes, size: int) -> np.ndarray:
-    counts = np.frombuffer(blob, np.uint8, size).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(blob, "<u8", offset=size)
-    return counts
+_ARROW_ROWS = pa.schema([("shard", pa.int32()), ("size", pa.int32()), *((c, pa.binary()) for c in _NAMES[2:6]),
+                         ("tally", pa.list_(pa.int64()))])
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -137,58 +181,46 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-ABOUT_WORDS = "shard int, word binary, facts binary, n1 long, n2 long, n3 long, n4 long"
-#: Facts about a word: its count, the distinct words before it, and how many
-#: distinct words follow it once, twice, and three times or more.
-FACTS = 5
+#: Per order: how many runs have the counts 1 to 4, all runs, and their summed counts and occurrences.
+TALLY = 7
 
 
-def _merge_bigrams(rows: pd.DataFrame, folder: str, shards: int) -> pd.DataFrame:
-    """Store one shard's bigram counts; pass on what they say about their words."""
-    shard = int(rows["shard"].iloc[0])
-    before, words = _unpack(list(rows["before"])), _unpack(list(rows["word"]))
-    counts = np.concatenate([_large(n, len(w) // WORD_BYTES) for n, w in zip(rows["n"], rows["word"])])
-    keys = bigram_keys(before, words)
-    order = np.argsort(keys)
-    starts = _starts(keys[order])
-    counts = np.add.reduceat(counts[order], starts)
-    before, words, keys = before[order[starts]], words[order[starts]], keys[order[starts]]
-    _save(folder, f"bigram-key-{shard}", keys)
-    _save(folder, f"bigram-count-{shard}", np.minimum(counts, 255).astype(np.uint8))
-    often = np.flatnonzero(counts >= 255)
-    _save(folder, f"bigram-often-{shard}", np.stack([often, counts[often]]))
-    ones = np.ones_like(counts)
-    mine = np.stack([counts, ones, 0 * ones, 0 * ones, 0 * ones])
-    follow = np.stack([0 * ones, 0 * ones, counts == 1, counts == 2, counts >= 3]).astype(np.int64)
-    both, facts = _sum_facts(np.concatenate([words, before]), np.concatenate([mine, follow], axis=1))
-    cuts = np.searchsorted(_word_shard(both, shards), np.arange(shards + 1))
-    ns = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-    return pd.DataFrame([[s, _pack(both[i:j]), _small(facts[:, i:j].ravel()), *(ns if s == 0 else (0, 0, 0, 0))]
-                         for s, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j or s == 0],
-                        columns=["shard", "word", "facts", "n1", "n2", "n3", "n4"])
-
-
-def _sum_facts(words: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(words)
-    starts = _starts(words[order])
-    return words[order[starts]], np.add.reduceat(facts[:, order], starts, axis=1) if len(starts) else facts
-
-
-TOTALS = "tokens long, types long, pairs long, b1 long, b2 long, b3 long, b4 long, u1 long, u2 long, u3 long, u4 long"
-
-
-def _merge_words(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
-    """Store one shard of the vocabulary; return its share of the totals."""
+def _merger(folder: str, level: int, order: int, shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return _merge(rows, folder, level, order, shards)
+
+    return merge
+
+
+def _merge(rows: pd.DataFrame, folder: str, level: int, order: int, shards: int) -> pd.DataFrame:
+    """Store one shard's runs of ``level`` words; pass on what they say about shorter ones.
+
+    One further row, for the first shard, carries the tallies so far.
+    """
     shard = int(rows["shard"].iloc[0])
-    sizes = rows["word"].str.len() // WORD_BYTES
-    words, facts = _sum_facts(_unpack(list(rows["word"])), np.concatenate(
-        [_large(f, FACTS * n).reshape(FACTS, n) for f, n in zip(rows["facts"], sizes)], axis=1))
-    _save(folder, f"word-key-{shard}", words)
-    _save(folder, f"word-facts-{shard}", facts)
-    return pd.DataFrame([[int(facts[0].sum()), len(words), int(facts[1].sum()),
-                          *(int(rows[f"n{k}"].sum()) for k in (1, 2, 3, 4)),
-                          *(int((facts[1] == k).sum()) for k in (1, 2, 3, 4))]],
-                        columns=[c.split()[0] for c in TOTALS.split(", ")])
+    tallies = [t for t in rows["tally"] if t is not None]
+    tally = np.sum(tallies, axis=0) if tallies else np.zeros(TALLY * (order - level), np.int64)
+    words, facts, keys = _summed(*_from_rows(rows, level, 1 if level == order else FACTS))
+    raw = facts[-1]
+    if 1 < level < order:  # only END stands before a text's first words, so their occurrences count
+        facts[OWN] = np.where(words[0] == END, raw, facts[OWN])
+    own = facts[OWN]
+    stored = facts if level in (1, order) else facts[:RAW]
+    small, large = _small(stored)
+    _save(folder, f"{level}-key-{shard}", _stored_keys(keys, level, shards))
+    _save(folder, f"{level}-facts-{shard}", small)
+    _save(folder, f"{level}-large-{shard}", large)
+    tally = [*tally, *((own == k).sum() for k in (1, 2, 3, 4)), (own > 0).sum(), own.sum(), raw.sum()]
+    out = [(0, 0, None, None, None, None, [int(n) for n in tally])]
+    if level > 1:
+        some = own > 0
+        words, own, raw = words[:, some], own[some], raw[some]
+        none, one = np.zeros_like(own), np.ones_like(own)
+        ends = np.stack([one, none, none, none, none, raw])
+        begins = np.stack([none, own, own == 1, own == 2, own >= 3, none])
+        out += _by_shard(*_summed(np.concatenate([words[1:], words[:-1]], axis=1),
+                                  np.concatenate([ends, begins], axis=1)), shards)
+    return pd.DataFrame(out, columns=_NAMES)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -209,38 +241,36 @@ class Model:
 
     folder: str
     shards: int
+    order: int
     tokens: int
     types: int
-    pairs: int
-    bigram_discounts: np.ndarray
-    word_discounts: np.ndarray
-    #: share of the words' probability that their discounts leave for words never seen
+    #: summed counts of single words, and what their discounts leave for words never seen
+    total: int
     left: float
+    #: discounts for runs of 1, 2, ... words
+    discounts: list[np.ndarray]
 
 
-def train(docs: DataFrame, folder: str, text_col: str = "text") -> Model:
+def train(docs: DataFrame, folder: str, text_col: str = "text", order: int = 3) -> Model:
     """Count all texts of ``docs`` and store the model in ``folder``.
 
-    ``folder`` is an existing folder that every worker can open. The number of
-    shards follows from the bytes of all texts, however they are partitioned.
+    ``folder`` is an existing folder that every worker can open. The model
+    knows runs of up to ``order`` words, at least 2. The number of shards
+    follows from the bytes of all texts, however they are partitioned.
     """
+    if order < 2:
+        raise ValueError("the model needs runs of two words or more")
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-    counted = texts.mapInArrow(partial(_count_task, shards=shards), COUNTED)
-
-    def merge_bigrams(rows: pd.DataFrame) -> pd.DataFrame:
-        return _merge_bigrams(rows, folder, shards)
-
-    def merge_words(rows: pd.DataFrame) -> pd.DataFrame:
-        return _merge_words(rows, folder)
-
-    totals = (counted.groupBy("shard").applyInPandas(merge_bigrams, ABOUT_WORDS)
-              .groupBy("shard").applyInPandas(merge_words, TOTALS))
-    t = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals.columns)).first()
-    word_discounts = discounts(t.u1, t.u2, t.u3, t.u4)
-    taken = word_discounts @ [0, t.u1, t.u2, t.types - t.u1 - t.u2]  # every word has one before it
-    return Model(folder, shards, t.tokens, t.types, t.pairs, discounts(t.b1, t.b2, t.b3, t.b4), word_discounts,
-                 float(taken) / max(t.pairs, 1))
+    rows = texts.mapInArrow(partial(_count_task, order=order, shards=shards), ROWS)
+    for level in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInPandas(_merger(folder, level, order, shards), ROWS)
+    sums = rows.agg(*(F.coalesce(F.sum(F.get("tally", F.lit(i))), F.lit(0)) for i in range(TALLY * order))).first()
+    tallies = np.array(sums, np.int64).reshape(order, TALLY)[::-1]  # shortest runs first
+    found = [discounts(*(int(n) for n in t[:4])) for t in tallies]
+    once, twice, _, _, types, total, tokens = (int(n) for n in tallies[0])
+    return Model(folder, shards, order, tokens, types, total,
+                 float(found[0][1:] @ [once, twice, types - once - twice]), found)
 
 
 class MappedModel:
@@ -255,51 +285,45 @@ class MappedModel:
             self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return self.files[name]
 
-    def _find(self, name: str, shards: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-        """For ascending ``keys``: shard, the slice it covers, positions, and whether found."""
-        cuts = np.searchsorted(shards, np.arange(self.model.shards + 1))
-        for s, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            stored = self._map(f"{name}-key-{s}") if i < j else None
-            if stored is not None and len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[i:j]), len(stored) - 1)
-                yield s, slice(i, j), at, stored[at] == keys[i:j]
-
-    def words(self, keys: np.ndarray) -> np.ndarray:
-        """The facts of ascending, distinct word hashes; zeros for unknown words."""
-        out = np.zeros((FACTS, len(keys)), np.int64)
-        for s, part, at, found in self._find("word", _word_shard(keys, self.model.shards), keys):
-            out[:, part] = np.where(found, self._map(f"word-facts-{s}")[:, at], 0)
-        return out
-
-    def bigrams(self, keys: np.ndarray) -> np.ndarray:
-        """Counts of ascending, distinct bigram keys."""
-        out = np.zeros(len(keys), np.int64)
-        for s, part, at, found in self._find("bigram", shard_of(keys, self.model.shards), keys):
-            counts = self._map(f"bigram-count-{s}")[at].astype(np.int64)
-            often = self._map(f"bigram-often-{s}")
-            large = counts == 255
-            counts[large] = often[1][np.searchsorted(often[0], at[large])]
-            out[part] = np.where(found, counts, 0)
+    def facts(self, level: int, keys: np.ndarray) -> np.ndarray:
+        """Facts of runs of ``level`` words by their ascending keys; zeros for unknown runs."""
+        out = np.zeros((1 if level == self.model.order else FACTS, len(keys)), np.int64)
+        wanted = _stored_keys(keys, level, self.model.shards)
+        cuts = np.searchsorted(shard_of(keys, self.model.shards), np.arange(self.model.shards + 1, dtype=np.uint64))
+        for s in np.flatnonzero(np.diff(cuts)):
+            i, j = cuts[s], cuts[s + 1]
+            stored = self._map(f"{level}-key-{s}")
+            if stored is None or not len(stored):
+                continue
+            at = np.minimum(np.searchsorted(stored, wanted[i:j]), len(stored) - 1)
+            known = np.flatnonzero(stored[at] == wanted[i:j])
+            small, (places, values) = self._map(f"{level}-facts-{s}"), self._map(f"{level}-large-{s}")
+            for kind, column in enumerate(small):
+                counts = column[at[known]].astype(np.int64)
+                large = np.flatnonzero(counts == 255)
+                counts[large] = values[np.searchsorted(places, kind * len(stored) + at[known[large]])]
+                out[kind, i + known] = counts
         return out
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after the one before it, and each token's count."""
-        m, before = self.model, _before(tokens)
-        unique, at = np.unique(tokens, return_inverse=True)
-        facts = self.words(unique)
-        count, lower = facts[0], np.full(len(unique), 1.0 / (m.types + 1))
-        if m.pairs:
-            preceded = facts[1]
-            lower = (preceded - m.word_discounts[np.minimum(preceded, 3)]) / m.pairs + m.left / (m.types + 1)
-        keys, pair_at = np.unique(bigram_keys(before, tokens), return_inverse=True)
-        pairs = self.bigrams(keys)[pair_at]
-        spot = np.searchsorted(unique, before)  # END, the first one before, is among the tokens
-        seen = count[spot]
-        saved = m.bigram_discounts[1:] @ facts[2:]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            p = np.where(seen > 0, (pairs - m.bigram_discounts[np.minimum(pairs, 3)] + saved[spot] * lower[at]) / seen,
-                         lower[at])
-        return np.log10(p), count[at]
+        """log10 probability of each token after those before it, and each token's count."""
+        m, runs = self.model, _runs(tokens, self.model.order)
+        # the run before a token ends at the token before it; before a text, all of it is END
+        before = np.where(runs[-2] == END, len(tokens), np.arange(len(tokens)) - 1)
+        p, total, left, count = np.full(len(tokens), 1.0 / (m.types + 1)), m.total, m.left, None
+        for level in range(1, m.order + 1):
+            keys = np.append(run_keys(runs[-level:]), run_keys(np.full((level, 1), END)))
+            keys, at = np.unique(keys, return_inverse=True)
+            facts, here = self.facts(level, keys), at[:-1]
+            own = facts[OWN]
+            share = (own - m.discounts[level - 1][np.minimum(own, 3)])[here]
+            p = np.where(total > 0, (share + left * p) / np.maximum(total, 1), p)
+            if level == 1:
+                count = facts[RAW][here]
+            if level < m.order:
+                total = facts[TOTAL][at][before]
+                left = (m.discounts[level][1:] @ facts[ONCE:OFTEN + 1])[at][before]
+        return np.log10(p), count
 
 
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -330,9 +354,11 @@ def mounted_folder(spark, name: str) -> str:
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                    model_root: str | None = None) -> DataFrame:
+                    model_root: str | None = None, order: int = 3) -> DataFrame:
     """Score every text with a model trained on the rows where ``learn_from`` holds.
 
+    The model knows runs of up to ``order`` words.
+
     Returns ``id_col``; ``n_tokens`` (words and one end); ``n_known``, those
     seen in training; ``train_tokens``; ``base_score``, the log10 probability
     under single-word frequencies with 0.1 added to each count; ``score``,
@@ -351,7 +377,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
         folder = os.path.join(model_root, f"language-model-{uuid.uuid4().hex[:12]}")
         os.makedirs(folder)
     try:
-        model = train(docs.where(learn_from), folder, text_col)
+        model = train(docs.where(learn_from), folder, text_col, order)
         rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
         scores = checkpointed(rows.mapInArrow(partial(_score_task, model=model),
                                               f"id {rows.schema['id'].dataType.simpleString()}, {SCORES}"))

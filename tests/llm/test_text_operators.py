@@ -135,43 +135,53 @@ def test_thresholds_are_the_cheapest():
         assert chosen.sum() == 1 and price(chosen) == pytest.approx(min(map(price, options)))
 
 
-def plain_kneser_ney(train, texts):
-    """Direct formulas of the bigram model."""
+def plain_kneser_ney(train, texts, order):
+    """Direct formulas: probability of a word after earlier ones, and scores of whole texts."""
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + ["</s>"]
-    pairs = Counter(p for t in train for p in zip(["</s>"] + tokens(t), tokens(t)))
-    count = Counter(w for t in train for w in tokens(t))
-    before, follow = Counter(w for _, w in pairs), defaultdict(Counter)
-    for (v, _), n in pairs.items():
-        follow[v][min(n, 3)] += 1
-    d2 = kneser_ney.discounts(*(sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)))
-    d1 = kneser_ney.discounts(*(sum(n == k for n in before.values()) for k in (1, 2, 3, 4)))
-    left = sum(d1[min(n, 3)] for n in before.values()) / len(pairs)
-    lower = lambda w: (before[w] - d1[min(before[w], 3)]) / len(pairs) + left / (len(count) + 1)
-
-    def p(v, w):
-        if not count[v]:
-            return lower(w)
-        n = pairs[v, w]
-        return (n - d2[min(n, 3)] + sum(d2[k] * m for k, m in follow[v].items()) * lower(w)) / count[v]
-
-    return [sum(math.log10(p(v, w)) for v, w in zip(["</s>"] + tokens(t), tokens(t))) for t in texts], p, count
-
-
-def test_language_model_equals_direct_formulas(spark):
+
+    def runs(text):
+        padded = ["</s>"] * (order - 1) + tokens(text)
+        return [tuple(padded[i:i + order]) for i in range(len(padded) - order + 1)]
+
+    own = {order: Counter(r for t in train for r in runs(t))}
+    raw = {k: Counter() for k in range(1, order)}
+    for k in range(order - 1, 0, -1):
+        for run, n in own[order].items():
+            raw[k][run[-k:]] += n
+        own[k] = Counter(run[1:] for run in own[k + 1])
+        if k > 1:
+            own[k].update({run: raw[k][run] - n for run, n in own[k].items() if run[0] == "</s>"})
+    d = {k: kneser_ney.discounts(*(sum(n == i for n in own[k].values()) for i in (1, 2, 3, 4))) for k in own}
+    after = defaultdict(list)
+    for k in own:
+        for run, n in own[k].items():
+            after[run[:-1]].append(n)
+
+    def p(*run):
+        lower = p(*run[1:]) if len(run) > 1 else 1 / (len(own[1]) + 1)
+        follow, n, dk = after[run[:-1]], own[len(run)][run], d[len(run)]
+        return (n - dk[min(n, 3)] + sum(dk[min(m, 3)] for m in follow) * lower) / sum(follow) if follow else lower
+
+    return [sum(math.log10(p(*r)) for r in runs(t)) for t in texts], p, {w: n for (w,), n in raw[1].items()}
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_direct_formulas(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "SHARD_BYTES", 5000)
     rng = random.Random(9)
     texts = [sentence(rng, rng.randrange(60), 80) for _ in range(120)] + [None, "", "never seen words", "the " * 700]
     table = docs(spark, texts).repartition(3)
-    got = {r.doc_id: r for r in kneser_ney.score_documents(table, F.col("doc_id") % 4 != 0).collect()}
-    scores, p, count = plain_kneser_ney([t for i, t in enumerate(texts) if i % 4], texts)
+    got = {r.doc_id: r for r in kneser_ney.score_documents(table, F.col("doc_id") % 4 != 0, order=order).collect()}
+    scores, p, count = plain_kneser_ney([t for i, t in enumerate(texts) if i % 4], texts, order)
     total, types = sum(count.values()), len(count)
     for i, t in enumerate(texts):
         words = (t or "").split() + ["</s>"]
         assert got[i].score == pytest.approx(scores[i])
-        assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(count[w] > 0 for w in words))
+        assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in count for w in words))
         assert got[i].base_score == pytest.approx(
-            sum(math.log10((count[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words))
+            sum(math.log10((count.get(w, 0) + 0.1) / (total + 0.1 * (types + 1))) for w in words))
     for v in ("w1", "</s>", "unseen"):  # all words and one unseen take all the probability
-        assert sum(p(v, w) for w in [*count, "another"]) == pytest.approx(1)
+        assert sum(p(*["</s>"] * (order - 2), v, w) for w in [*count, "another"]) == pytest.approx(1)
 
 
 def test_packing_gives_back_every_document(spark):
