@@ -1,7 +1,7 @@
 """N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Counting runs as one grouped Spark job per order, from the longest runs of
-words down to single words. The model is a folder of sorted hash arrays on
+Counting runs as two grouped Spark jobs: one over runs of words, dealt by their
+last two words, and one over what may follow them. The model is a folder of sorted hash arrays on
 shared storage; workers map the files into memory to score texts, so its size
 isn't bound by a worker's heap.
 """
@@ -32,20 +32,19 @@ WORD_MASK = np.uint64((1 << 48) - 1)
 #: Token that ends each document and stands before its first word.
 END = np.uint64(0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-HALF = np.uint64(32)
+HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 _FLUSH_TOKENS = 3_000_000
 #: Text that one shard of the model is learned from.
 SHARD_BYTES = 8 << 20
 
-#: What is known of a run of words: its own count (how often it occurs if it has the
-#: model's full length, else how many different words stand before it); the summed
-#: counts of the runs one word longer that it begins; how many of those have the count
-#: 1, 2, and 3 or more; and how often it occurs.
+#: What is known of a word: its own count (how many different words stand before it);
+#: the summed own counts of the word pairs that it begins; how many of those have the
+#: count 1, 2, and 3 or more; and how often it occurs. A longer run has an own count, and
+#: the next four as a context. The longest runs' own count is how often they occur.
 OWN, TOTAL, ONCE, TWICE, OFTEN, RAW = range(6)
-FACTS = 6
 
 
-def run_keys(words: np.ndarray) -> np.ndarray:
+def _mixed(words: np.ndarray) -> np.ndarray:
     """One well-mixed 64-bit key for each run; ``words`` has a row per place in the run."""
     key = np.zeros(words.shape[1], np.uint64)
     for word in words:
@@ -55,16 +54,20 @@ def run_keys(words: np.ndarray) -> np.ndarray:
     return key
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each 64-bit key; shards hold ascending ranges of keys."""
-    n, low = np.uint64(shards), keys & np.uint64(0xFFFFFFFF)
-    return ((keys >> HALF) * n + ((low * n) >> HALF)) >> HALF
+def _run_places(runs: np.ndarray, shards: int) -> np.ndarray:
+    """Where runs of two words or more are kept: the shard, then 32 bits of their hash.
+
+    The last two words choose the shard, so that a run lies beside its own
+    endings. About one run in 10,000 shares its place with another one.
+    """
+    pairs = _mixed(runs[-2:])
+    keys = pairs if len(runs) == 2 else _mixed(runs)
+    return ((((pairs >> HALF) * np.uint64(shards)) >> HALF) << HALF) | (keys & LOW)
 
 
-def _stored_keys(keys: np.ndarray, level: int, shards: int) -> np.ndarray:
-    """Keys as a shard stores them. Single words keep all bits; longer runs keep
-    32 bits of their place in the shard, where a few in 10,000 runs share a key."""
-    return keys if level == 1 else ((keys * np.uint64(shards)) >> HALF).astype(np.uint32)
+def _word_shards(words: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each word; shards hold ascending ranges of word hashes."""
+    return ((words >> np.uint64(16)) * np.uint64(shards)) >> HALF
 
 
 def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -72,19 +75,19 @@ def _tokens(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray,
     parts, ends, at = [], np.empty(len(texts), np.int64), 0
     for i, text in enumerate(texts):
         words = split_words(text)
-        parts += [hashes.of(words) & WORD_MASK, np.array([END])]
+        parts += [hashes.of(words), np.array([END])]
         at += len(words) + 1
         ends[i] = at
-    return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), ends
+    return (np.concatenate(parts) & WORD_MASK if parts else np.zeros(0, np.uint64)), ends
 
 
-def _runs(tokens: np.ndarray, order: int) -> np.ndarray:
+def _runs(tokens: np.ndarray, order: int, end: int = END) -> np.ndarray:
     """For each token the words before it, oldest first, and itself. Nothing
-    reaches into the text before: END fills the places before the first word."""
+    reaches into the text before: ``end`` fills the places before the first word."""
     rows = [tokens]
     for _ in range(order - 1):
-        before = np.concatenate(([END], rows[0][:-1]))
-        rows.insert(0, before if len(rows) == 1 else np.where(rows[0] == END, END, before))
+        before = np.concatenate((np.array([end], tokens.dtype), rows[0][:-1]))
+        rows.insert(0, before if len(rows) == 1 else np.where(rows[0] == end, rows[0], before))
     return np.stack(rows)
 
 
@@ -93,11 +96,19 @@ def _squeeze(values: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
-def _expand(blob: bytes, kind: str) -> np.ndarray:
+def _expand(blob: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def _squeeze_ascending(keys: np.ndarray) -> bytes:
+    return _squeeze(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _expand_ascending(blob: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_expand(blob, kind), dtype=kind)
+
+
 def _small(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts as one byte each, and place and value of those of 255 or more."""
     flat = counts.ravel()
@@ -105,57 +116,65 @@ def _small(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(counts, 255).astype(np.uint8), np.stack([large, flat[large]])
 
 
-ROWS = "shard int, size int, vocabulary binary, places binary, facts binary, large binary, tally array<long>"
-_NAMES = [c.split()[0] for c in ROWS.split(", ")]
+def _squeeze_counts(counts: np.ndarray) -> tuple[bytes, bytes]:
+    small, large = _small(counts)
+    return zstandard.compress(small.tobytes(), 1), large.astype(np.int64).tobytes()
 
 
-def _by_shard(words: np.ndarray, facts: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Runs in ascending order of their keys as one row per shard.
+def _expand_counts(small: bytes, large: bytes, kinds: int) -> np.ndarray:
+    counts = np.frombuffer(zstandard.decompress(small), np.uint8).astype(np.int64)
+    at, value = np.frombuffer(large, np.int64).reshape(2, -1)
+    counts[at] = value
+    return counts.reshape(kinds, -1)
 
-    A row lists its words once, the frequent ones first, so that most places
-    in its runs take about one byte.
-    """
-    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1, dtype=np.uint64))
-    for s in np.flatnonzero(np.diff(cuts)):
-        i, j = cuts[s], cuts[s + 1]
-        vocabulary, places, found = np.unique(words[:, i:j], return_inverse=True, return_counts=True)
-        often_first = np.argsort(-found)
-        rank = np.empty(len(found), np.uint32)
-        rank[often_first] = np.arange(len(found), dtype=np.uint32)
-        small, large = _small(facts[:, i:j])
-        yield (int(s), int(j - i), _squeeze(vocabulary[often_first]), _squeeze(rank[places.ravel()]),
-               zstandard.compress(small.tobytes(), 1), large.tobytes(), None)
-
-
-def _from_rows(rows: pd.DataFrame, level: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
-    words, facts = [np.zeros((level, 0), np.uint64)], [np.zeros((kinds, 0), np.int64)]
-    for r in rows[rows["size"] > 0].itertuples():
-        words.append(_expand(r.vocabulary, "<u8")[_expand(r.places, "<u4")].reshape(level, r.size))
-        counts = np.frombuffer(zstandard.decompress(r.facts), np.uint8).astype(np.int64)
-        at, value = np.frombuffer(r.large, np.int64).reshape(2, -1)
-        counts[at] = value
-        facts.append(counts.reshape(kinds, r.size))
-    return np.concatenate(words, axis=1), np.concatenate(facts, axis=1)
-
-
-def _summed(words: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct run once with its summed facts, and the runs' ascending keys."""
-    keys = run_keys(words)
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each run of equal ones starts in it."""
     order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    sums = [np.add.reduceat(f[order], starts) for f in facts] if len(keys) else facts
-    return words[:, order[starts]], np.stack(sums), keys[starts]
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+
+
+def _summed(keys: np.ndarray, facts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, where each is found first, and its summed facts."""
+    order, starts = _grouped(keys)
+    first = order[starts]
+    return keys[first], first, np.stack([np.add.reduceat(f[order], starts, dtype=np.int64) for f in facts])
+
+
+RUNS = "shard int, size int, codes binary, words binary, runs binary, counts binary, large binary"
 
 
 def _count_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Distinct runs of ``order`` words in a task with their counts, one row per shard."""
+    """Distinct runs of ``order`` words in a task with their counts, one row per shard.
+
+    A row holds runs as codes, small for frequent words, and lists its words once.
+    """
     hashes, held, size = WordHashes(), [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        runs = _runs(np.concatenate(held), order)
-        for row in _by_shard(*_summed(runs, np.ones((1, runs.shape[1]), np.int64)), shards):
-            yield pa.RecordBatch.from_pylist([dict(zip(_NAMES, row))], _ARROW_ROWS)
+        tokens = np.concatenate(held)
+        words, codes, found = np.unique(tokens, return_inverse=True, return_counts=True)
+        frequent_first = np.argsort(-found)
+        rank = np.empty(len(words), np.uint32)
+        rank[frequent_first] = np.arange(len(words), dtype=np.uint32)
+        places = _run_places(_runs(tokens, order), shards)
+        at, starts = _grouped(places)
+        counts = np.diff(np.append(starts, len(at)))
+        first = at[starts]
+        runs = _runs(rank[codes], order, rank[0])[:, first]  # END is the smallest hash
+        in_shard = places[first] >> HALF
+        words = words[frequent_first]
+        borders = np.append(np.flatnonzero(np.diff(in_shard, prepend=in_shard[0] + np.uint64(1))), len(first))
+        for i, j in zip(borders[:-1], borders[1:]):
+            alike = np.argsort((runs[-2, i:j].astype(np.uint64) << HALF) | runs[-1, i:j])
+            some = runs[:, i:j][:, alike]
+            used = np.unique(some)
+            yield pa.record_batch([pa.array([v], kind) for v, kind in (
+                (int(in_shard[i]), pa.int32()), (int(j - i), pa.int32()), (_squeeze_ascending(used), pa.binary()),
+                (_squeeze(words[used]), pa.binary()), (_squeeze(some.ravel()), pa.binary()),
+                *((blob, pa.binary()) for blob in _squeeze_counts(counts[i:j][alike])))],
+                [c.split()[0] for c in RUNS.split(", ")])
 
     for batch in in_chunks(batches, 0):
         tokens, _ = _tokens(as_bytes(batch.column(0)), hashes)
@@ -168,10 +187,6 @@ def _count_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> I
         yield from flush()
 
 
-_ARROW_ROWS = pa.schema([("shard", pa.int32()), ("size", pa.int32()), *((c, pa.binary()) for c in _NAMES[2:6]),
-                         ("tally", pa.list_(pa.int64()))])
-
-
 def _save(folder: str, name: str, values: np.ndarray) -> None:
     """Write an array so that a repeated task replaces it whole."""
     path = os.path.join(folder, f"{name}.npy")
@@ -181,46 +196,82 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-#: Per order: how many runs have the counts 1 to 4, all runs, and their summed counts and occurrences.
-TALLY = 7
-
-
-def _merger(folder: str, level: int, order: int, shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        return _merge(rows, folder, level, order, shards)
-
-    return merge
-
-
-def _merge(rows: pd.DataFrame, folder: str, level: int, order: int, shards: int) -> pd.DataFrame:
-    """Store one shard's runs of ``level`` words; pass on what they say about shorter ones.
+def _save_table(folder: str, name: str, shard: int, keys: np.ndarray, facts: np.ndarray) -> None:
+    small, large = _small(facts)
+    for part, values in (("key", keys), ("facts", small), ("large", large)):
+        _save(folder, f"{name}-{part}-{shard}", values)
+
+
+def _tally(own: np.ndarray) -> list[int]:
+    return [int((own == k).sum()) for k in (1, 2, 3, 4)]
+
+
+#: Facts about words (``level`` 1) or about longer contexts; ``tally`` has the number
+#: of runs with the counts 1 to 4, for the longest runs first.
+ABOUT = "shard int, level int, keys binary, facts binary, large binary, tally array<long>"
+_ABOUT_NAMES = [c.split()[0] for c in ABOUT.split(", ")]
+
+
+def _about_rows(level: int, in_shard: np.ndarray, keys: np.ndarray, facts: np.ndarray) -> Iterator[tuple]:
+    borders = np.append(np.flatnonzero(np.diff(in_shard, prepend=in_shard[0] + np.uint64(1))), len(keys))
+    for i, j in zip(borders[:-1], borders[1:]):
+        yield (int(in_shard[i]), level, _squeeze_ascending(keys[i:j]), *_squeeze_counts(facts[:, i:j]), None)
+
+
+def _merger(folder: str, order: int, shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def merge_runs(rows: pd.DataFrame) -> pd.DataFrame:
+        """Store one shard's runs and their endings; pass on what they say about contexts and words."""
+        shard, runs, counts = int(rows["shard"].iloc[0]), [], []
+        for r in rows.itertuples():
+            codes = _expand_ascending(r.codes, np.uint32)
+            words = np.zeros(int(codes[-1]) + 1, np.uint64)
+            words[codes] = _expand(r.words, np.uint64)
+            runs.append(words[_expand(r.runs, np.uint32)].reshape(order, -1))
+            counts.append(_expand_counts(r.counts, r.large, 1)[0])
+        runs, raw, own = np.concatenate(runs, axis=1), np.concatenate(counts), None
+        out, tally = [], []
+        for level in range(order, 1, -1):
+            keys, first, facts = _summed((_run_places(runs, shards) & LOW).astype(np.uint32),
+                                         [raw] if level == order else [np.ones_like(raw), raw])
+            runs, raw, own = runs[:, first], facts[-1], facts[0]
+            if level < order:  # only END stands before a text's first words, so their occurrences count
+                own = np.where(runs[0] == END, raw, own)
+            _save_table(folder, f"runs-{level}", shard, keys, own[None])
+            tally += _tally(own)
+            follow = [own, own == 1, own == 2, own >= 3]
+            if level > 2:
+                places, _, facts = _summed(_run_places(runs[:-1], shards), follow)
+                out += _about_rows(level - 1, places >> HALF, (places & LOW).astype(np.uint32), facts)
+                runs = runs[1:]
+        none = np.zeros_like(own)
+        ends, begins = [np.ones_like(own), none, none, none, none, raw], [none, *follow, none]
+        words, _, facts = _summed(runs[::-1].ravel(), [np.concatenate(f) for f in zip(ends, begins)])
+        out += _about_rows(1, _word_shards(words, shards), words, facts)
+        out[-1] = (*out[-1][:-1], tally)
+        return pd.DataFrame(out, columns=_ABOUT_NAMES)
+
+    return merge_runs
+
+
+TOTALS = "tokens long, types long, total long, tally array<long>"
+
+
+def _about_merger(folder: str, order: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def merge_about(rows: pd.DataFrame) -> pd.DataFrame:
+        """Store one shard's contexts and words; return its share of the totals."""
+        shard, words = int(rows["shard"].iloc[0]), np.zeros((RAW + 1, 0), np.int64)
+        for level, some in rows.groupby("level"):
+            kind, kinds = (np.uint64, RAW + 1) if level == 1 else (np.uint32, 4)
+            keys, _, facts = _summed(np.concatenate([_expand_ascending(k, kind) for k in some["keys"]]), list(np.concatenate(
+                [_expand_counts(f, large, kinds) for f, large in zip(some["facts"], some["large"])], axis=1)))
+            _save_table(folder, f"contexts-{level}", shard, keys, facts)
+            if level == 1:
+                words = facts
+        tally = np.sum([np.zeros(4 * (order - 1), np.int64), *(t for t in rows["tally"] if t is not None)], axis=0)
+        return pd.DataFrame([(int(words[RAW].sum()), words.shape[1], int(words[OWN].sum()),
+                              [int(n) for n in tally] + _tally(words[OWN]))], columns=[c.split()[0] for c in TOTALS.split(", ")])
 
-    One further row, for the first shard, carries the tallies so far.
-    """
-    shard = int(rows["shard"].iloc[0])
-    tallies = [t for t in rows["tally"] if t is not None]
-    tally = np.sum(tallies, axis=0) if tallies else np.zeros(TALLY * (order - level), np.int64)
-    words, facts, keys = _summed(*_from_rows(rows, level, 1 if level == order else FACTS))
-    raw = facts[-1]
-    if 1 < level < order:  # only END stands before a text's first words, so their occurrences count
-        facts[OWN] = np.where(words[0] == END, raw, facts[OWN])
-    own = facts[OWN]
-    stored = facts if level in (1, order) else facts[:RAW]
-    small, large = _small(stored)
-    _save(folder, f"{level}-key-{shard}", _stored_keys(keys, level, shards))
-    _save(folder, f"{level}-facts-{shard}", small)
-    _save(folder, f"{level}-large-{shard}", large)
-    tally = [*tally, *((own == k).sum() for k in (1, 2, 3, 4)), (own > 0).sum(), own.sum(), raw.sum()]
-    out = [(0, 0, None, None, None, None, [int(n) for n in tally])]
-    if level > 1:
-        some = own > 0
-        words, own, raw = words[:, some], own[some], raw[some]
-        none, one = np.zeros_like(own), np.ones_like(own)
-        ends = np.stack([one, none, none, none, none, raw])
-        begins = np.stack([none, own, own == 1, own == 2, own >= 3, none])
-        out += _by_shard(*_summed(np.concatenate([words[1:], words[:-1]], axis=1),
-                                  np.concatenate([ends, begins], axis=1)), shards)
-    return pd.DataFrame(out, columns=_NAMES)
+    return merge_about
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -262,15 +313,15 @@ def train(docs: DataFrame, folder: str, text_col: str = "text", order: int = 3)
         raise ValueError("the model needs runs of two words or more")
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-    rows = texts.mapInArrow(partial(_count_task, order=order, shards=shards), ROWS)
-    for level in range(order, 0, -1):
-        rows = rows.groupBy("shard").applyInPandas(_merger(folder, level, order, shards), ROWS)
-    sums = rows.agg(*(F.coalesce(F.sum(F.get("tally", F.lit(i))), F.lit(0)) for i in range(TALLY * order))).first()
-    tallies = np.array(sums, np.int64).reshape(order, TALLY)[::-1]  # shortest runs first
-    found = [discounts(*(int(n) for n in t[:4])) for t in tallies]
-    once, twice, _, _, types, total, tokens = (int(n) for n in tallies[0])
-    return Model(folder, shards, order, tokens, types, total,
-                 float(found[0][1:] @ [once, twice, types - once - twice]), found)
+    totals = (texts.mapInArrow(partial(_count_task, order=order, shards=shards), RUNS)
+              .groupBy("shard").applyInPandas(_merger(folder, order, shards), ABOUT)
+              .groupBy("shard").applyInPandas(_about_merger(folder, order), TOTALS))
+    t = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "total")),
+                   F.array(*(F.coalesce(F.sum(F.get("tally", F.lit(i))), F.lit(0)) for i in range(4 * order))).alias("tally")).first()
+    found = [discounts(*t.tally[4 * i:4 * i + 4]) for i in range(order)][::-1]
+    once, twice = t.tally[-4:-2]
+    return Model(folder, shards, order, t.tokens, t.types, t.total,
+                 float(found[0][1:] @ [once, twice, t.types - once - twice]), found)
 
 
 class MappedModel:
@@ -285,23 +336,23 @@ class MappedModel:
             self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return self.files[name]
 
-    def facts(self, level: int, keys: np.ndarray) -> np.ndarray:
-        """Facts of runs of ``level`` words by their ascending keys; zeros for unknown runs."""
-        out = np.zeros((1 if level == self.model.order else FACTS, len(keys)), np.int64)
-        wanted = _stored_keys(keys, level, self.model.shards)
-        cuts = np.searchsorted(shard_of(keys, self.model.shards), np.arange(self.model.shards + 1, dtype=np.uint64))
-        for s in np.flatnonzero(np.diff(cuts)):
-            i, j = cuts[s], cuts[s + 1]
-            stored = self._map(f"{level}-key-{s}")
-            if stored is None or not len(stored):
+    def facts(self, table: str, in_shard: np.ndarray, keys: np.ndarray, kinds: int) -> np.ndarray:
+        """Facts stored under ``keys``, which ascend within ascending shards; zeros for unknown ones."""
+        out = np.zeros((kinds, len(keys)), np.int64)
+        borders = np.append(np.flatnonzero(np.diff(in_shard, prepend=in_shard[0] + np.uint64(1))), len(keys))
+        for i, j in zip(borders[:-1], borders[1:]):
+            s = int(in_shard[i])
+            stored = self._map(f"{table}-key-{s}")
+            if stored is None:
                 continue
-            at = np.minimum(np.searchsorted(stored, wanted[i:j]), len(stored) - 1)
-            known = np.flatnonzero(stored[at] == wanted[i:j])
-            small, (places, values) = self._map(f"{level}-facts-{s}"), self._map(f"{level}-large-{s}")
+            at = np.minimum(np.searchsorted(stored, keys[i:j]), len(stored) - 1)
+            known = np.flatnonzero(stored[at] == keys[i:j])
+            at = at[known]
+            small, (places, values) = self._map(f"{table}-facts-{s}"), self._map(f"{table}-large-{s}")
             for kind, column in enumerate(small):
-                counts = column[at[known]].astype(np.int64)
+                counts = column[at].astype(np.int64)
                 large = np.flatnonzero(counts == 255)
-                counts[large] = values[np.searchsorted(places, kind * len(stored) + at[known[large]])]
+                counts[large] = values[np.searchsorted(places, kind * len(stored) + at[large])]
                 out[kind, i + known] = counts
         return out
 
@@ -312,17 +363,19 @@ class MappedModel:
         before = np.where(runs[-2] == END, len(tokens), np.arange(len(tokens)) - 1)
         p, total, left, count = np.full(len(tokens), 1.0 / (m.types + 1)), m.total, m.left, None
         for level in range(1, m.order + 1):
-            keys = np.append(run_keys(runs[-level:]), run_keys(np.full((level, 1), END)))
-            keys, at = np.unique(keys, return_inverse=True)
-            facts, here = self.facts(level, keys), at[:-1]
-            own = facts[OWN]
-            share = (own - m.discounts[level - 1][np.minimum(own, 3)])[here]
-            p = np.where(total > 0, (share + left * p) / np.maximum(total, 1), p)
+            some = np.concatenate([runs[-level:], np.full((level, 1), END)], axis=1)
+            keys, at = np.unique(some[0] if level == 1 else _run_places(some, m.shards), return_inverse=True)
             if level == 1:
-                count = facts[RAW][here]
+                facts = self.facts("contexts-1", _word_shards(keys, m.shards), keys, RAW + 1)
+                own, follow, count = facts[OWN], facts[TOTAL:RAW], facts[RAW][at[:-1]]
+            else:
+                stored = keys >> HALF, (keys & LOW).astype(np.uint32)
+                own = self.facts(f"runs-{level}", *stored, 1)[0]
+                follow = self.facts(f"contexts-{level}", *stored, 4) if level < m.order else None
+            share = (own - m.discounts[level - 1][np.minimum(own, 3)])[at[:-1]]
+            p = np.where(total > 0, (share + left * p) / np.maximum(total, 1), p)
             if level < m.order:
-                total = facts[TOTAL][at][before]
-                left = (m.discounts[level][1:] @ facts[ONCE:OFTEN + 1])[at][before]
+                total, left = follow[0][at][before], (m.discounts[level][1:] @ follow[1:])[at][before]
         return np.log10(p), count
 
 
