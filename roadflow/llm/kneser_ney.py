@@ -54,15 +54,18 @@ def _mixed(words: np.ndarray) -> np.ndarray:
     return key
 
 
+def _run_shards(runs: np.ndarray, shards: int) -> np.ndarray:
+    """The last two words choose the shard, so that a run lies beside its own endings."""
+    return ((_mixed(runs[-2:]) >> HALF) * np.uint64(shards)) >> HALF
+
+
 def _run_places(runs: np.ndarray, shards: int) -> np.ndarray:
-    """Where runs of two words or more are kept: the shard, then 32 bits of their hash.
+    """Where runs of two words or more are looked up: the shard, then 32 bits of their hash.
 
-    The last two words choose the shard, so that a run lies beside its own
-    endings. About one run in 10,000 shares its place with another one.
+    About two runs in 10,000 share their place with another one. Counting
+    tells runs apart by all 64 bits, so the counts of words stay exact.
     """
-    pairs = _mixed(runs[-2:])
-    keys = pairs if len(runs) == 2 else _mixed(runs)
-    return ((((pairs >> HALF) * np.uint64(shards)) >> HALF) << HALF) | (keys & LOW)
+    return (_run_shards(runs, shards) << HALF) | (_mixed(runs) & LOW)
 
 
 def _word_shards(words: np.ndarray, shards: int) -> np.ndarray:
@@ -158,12 +161,13 @@ def _count_task(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> I
         frequent_first = np.argsort(-found)
         rank = np.empty(len(words), np.uint32)
         rank[frequent_first] = np.arange(len(words), dtype=np.uint32)
-        places = _run_places(_runs(tokens, order), shards)
-        at, starts = _grouped(places)
-        counts = np.diff(np.append(starts, len(at)))
-        first = at[starts]
+        hashed = _runs(tokens, order)
+        at, starts = _grouped(_mixed(hashed))
+        first, counts = at[starts], np.diff(np.append(starts, len(at)))
+        in_shard = _run_shards(hashed[:, first], shards)
+        by_shard = np.argsort(in_shard.astype(np.min_scalar_type(shards)), kind="stable")
+        first, counts, in_shard = first[by_shard], counts[by_shard], in_shard[by_shard]
         runs = _runs(rank[codes], order, rank[0])[:, first]  # END is the smallest hash
-        in_shard = places[first] >> HALF
         words = words[frequent_first]
         borders = np.append(np.flatnonzero(np.diff(in_shard, prepend=in_shard[0] + np.uint64(1))), len(first))
         for i, j in zip(borders[:-1], borders[1:]):
@@ -231,12 +235,12 @@ def _merger(folder: str, order: int, shards: int) -> Callable[[pd.DataFrame], pd
         runs, raw, own = np.concatenate(runs, axis=1), np.concatenate(counts), None
         out, tally = [], []
         for level in range(order, 1, -1):
-            keys, first, facts = _summed((_run_places(runs, shards) & LOW).astype(np.uint32),
-                                         [raw] if level == order else [np.ones_like(raw), raw])
+            keys = _mixed(runs)  # the half that is stored comes first, so that it ascends
+            keys, first, facts = _summed((keys << HALF) | (keys >> HALF), [raw] if level == order else [np.ones_like(raw), raw])
             runs, raw, own = runs[:, first], facts[-1], facts[0]
             if level < order:  # only END stands before a text's first words, so their occurrences count
                 own = np.where(runs[0] == END, raw, own)
-            _save_table(folder, f"runs-{level}", shard, keys, own[None])
+            _save_table(folder, f"runs-{level}", shard, (keys >> HALF).astype(np.uint32), own[None])
             tally += _tally(own)
             follow = [own, own == 1, own == 2, own >= 3]
             if level > 2:

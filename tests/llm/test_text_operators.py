@@ -184,6 +184,14 @@ def test_language_model_equals_direct_formulas(spark, monkeypatch, order):
         assert sum(p(*["</s>"] * (order - 2), v, w) for w in [*count, "another"]) == pytest.approx(1)
 
 
+def test_no_word_loses_its_count_among_many_runs(spark):
+    texts = [" ".join(f"w{i}" for i in range(n, n + 20_000)) for n in range(0, 400_000, 20_000)]
+    scored = kneser_ney.score_documents(docs(spark, texts).repartition(2), F.lit(True)).collect()
+    assert all(r.n_known == r.n_tokens == 20_001 for r in scored)
+    ends, one = math.log10((20 + 0.1) / (400_020 + 0.1 * 400_002)), math.log10(1.1 / (400_020 + 0.1 * 400_002))
+    assert all(r.base_score == pytest.approx(20_000 * one + ends, rel=1e-12) for r in scored)
+
+
 def test_packing_gives_back_every_document(spark):
     from tokenizers import Tokenizer
 
