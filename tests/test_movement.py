@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import heapq
+import itertools
 import os
+import random
 import tempfile
 
-from roadflow.operators import movement
+import pytest
+
+from roadflow.operators import meetings, movement
 from roadflow.operators.volume import monitor_flow_ranking, traffic_report
 from roadflow.plans import jobs
 from roadflow.sources import flow as flow_source
@@ -56,6 +62,24 @@ def test_companions_meet_across_slots_but_not_across_midnight(spark):
     assert sorted(found) == [("a", "b", 3, 3, "08:00:29", "08:20:00"), ("b", "c", 3, 3, "08:00:59", "08:20:00")]
 
 
+@pytest.mark.parametrize("tile", [16_000_000, 300])
+def test_companions_equal_a_plain_search_in_any_number_of_blocks(spark, monkeypatch, tile):
+    monkeypatch.setattr(meetings, "TILE_MEETINGS", tile)
+    draw = random.Random(3)
+    rows = [(f"000{draw.randrange(5)}", f"car{int(draw.paretovariate(0.7)) % 40}",
+             f"2026-04-0{draw.randrange(7, 9)} 08:{draw.randrange(20):02}:{draw.randrange(60):02}", 1) for _ in range(700)]
+    met = collections.defaultdict(list)
+    for (m, a, s, _), (n, b, t, _) in itertools.product(sorted(set(rows)), repeat=2):
+        apart = abs(dt.datetime.fromisoformat(s) - dt.datetime.fromisoformat(t))
+        if m == n and a < b and s[:10] == t[:10] and apart <= dt.timedelta(seconds=30):
+            met[s[:10], a, b].append((m, min(s, t), max(s, t)))
+    expected = {(*pair, len({m for m, _, _ in x}), len(x), min(s for _, s, _ in x), max(t for _, _, t in x))
+                for pair, x in met.items() if len({m for m, _, _ in x}) >= 3}
+    found = movement.travel_companions(passages(spark, rows)).collect()
+    assert expected and len(found) == len(expected)
+    assert {(str(r.day), r.car_a, r.car_b, r.monitors, r.meetings, str(r.first_meeting), str(r.last_meeting)) for r in found} == expected
+
+
 def test_a_second_update_changes_no_figure_and_no_file(spark, sf0001):
     output = tempfile.mkdtemp(prefix="roadflow-daily-")
     changes = jobs.daily_volume_update_job(spark, sf0001, output).collect()
