@@ -12,6 +12,7 @@ from roadflow import schemas
 from roadflow.operators import journeys, network, sampling, speed
 from roadflow.operators.components import connected_components
 from roadflow.plans import batch, jobs, tasks
+from roadflow.session import tasks_for
 from roadflow.sinks import partitions, results
 from roadflow.sources.tasks import parse_task_params
 from roadflow.streaming import jobs as stream_jobs
@@ -147,3 +148,17 @@ def test_stream_job_goes_on_where_it_stopped(spark, sf0001):
     again = stream_jobs.stream_monitor_counts(spark, sf0001, output=output).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert sorted(glob.glob(f"{output}/changes/block=*/merged=*/batch_id=*")) == files and files
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    assert tasks_for(spark.range(1000), 10) == 100
+    assert tasks_for(spark.range(10), 10) == spark.sparkContext.defaultParallelism
+
+
+def test_windows_are_dealt_by_the_number_of_passages(spark, monkeypatch):
+    monkeypatch.setattr(speed, "tasks_for", lambda flow: 37)
+    windows = speed.sliding_avg_speed(passages(spark, [("0001", "a", "2026-04-07 00:00:07", 50), ("0001", "b", "2026-04-07 00:10:02", 71)]))
+    means = [r.avg_speed for r in windows.orderBy("window_start").collect()]
+    # the first is in windows from 23:50:10 to 00:00:05, the second in those from 00:00:05 to 00:10:00
+    assert means == [50] * 119 + [60] + [71] * 119
+    assert ", 37), REPARTITION_BY_NUM" in windows._jdf.queryExecution().executedPlan().toString()
