@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions.typing import has_car, typed_speed
+from roadflow.session import tasks_for
 from roadflow.sources.flow import FLOW_CTE_SQL
 
 
@@ -15,8 +16,11 @@ def duplicate_passages(raw: DataFrame) -> DataFrame:
 
     Identical rows are counted by grouping on all eight columns (nulls group
     together), then summed per camera; only cameras that fired twice stay.
+    Nearly all rows differ, so they are dealt to as many tasks as they need
+    before they are grouped.
     """
-    copies = raw.groupBy(*schemas.FLOW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    dealt = raw.select(*schemas.FLOW_FIELDS).repartition(tasks_for(raw), *schemas.FLOW_FIELDS)
+    copies = dealt.groupBy(*schemas.FLOW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
     return (copies.groupBy("monitor_id", "camera_id")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"))

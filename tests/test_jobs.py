@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.operators import journeys, network, sampling, speed
+from roadflow.operators import journeys, network, quality, sampling, speed
 from roadflow.operators.components import connected_components
 from roadflow.plans import batch, jobs, tasks
 from roadflow.session import tasks_for
@@ -155,6 +155,14 @@ def test_more_rows_are_dealt_to_more_tasks(spark):
     assert tasks_for(spark.range(10), 10) == spark.sparkContext.defaultParallelism
 
 
+def test_grouped_copies_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "tasks_for", lambda raw: 37)
+    row = ("2026-04-07", "0001", "00001", None, "2026-04-07 08:00:00", "50", "1", "01")
+    copies = quality.duplicate_passages(spark.createDataFrame([row] * 3 + [("2026-04-08", *row[1:])], schemas.RAW_FLOW_SCHEMA))
+    assert [tuple(r) for r in copies.collect()] == [("0001", "00001", 4, 2)]
+    assert ", 37), REPARTITION_BY_NUM" in copies._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windows_are_dealt_by_the_number_of_passages(spark, monkeypatch):
     monkeypatch.setattr(speed, "tasks_for", lambda flow: 37)
     windows = speed.sliding_avg_speed(passages(spark, [("0001", "a", "2026-04-07 00:00:07", 50), ("0001", "b", "2026-04-07 00:10:02", 71)]))
