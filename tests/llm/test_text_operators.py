@@ -13,6 +13,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadflow.llm import (boilerplate, contamination, credentials, kneser_ney, language, packing, sharding, simhash,
-                          site_tree, sketch)
+                          site_tree, sketch, words)
 
 DOCS = "doc_id long, text string, lang string, source string, fp string, row long"
 
@@ -192,6 +193,29 @@ def test_no_word_loses_its_count_among_many_runs(spark):
     assert all(r.base_score == pytest.approx(20_000 * one + ends, rel=1e-12) for r in scored)
 
 
+def test_language_model_takes_little_room(spark, tmp_path):
+    """The model and the runs sent to build it stay below twice the texts, though most runs of three words are new."""
+    rng = random.Random(4)
+    texts = [" ".join(f"word{int(200_000 ** rng.random())}" for _ in range(2000)) for _ in range(600)]
+    table = docs(spark, texts).repartition(2)
+    model = kneser_ney.train(table, str(tmp_path))
+    sent = table.select("text").mapInArrow(
+        partial(kneser_ney._run_task, folder=model.folder, order=3, shards=model.shards), kneser_ney.COUNTED)
+    sent = sent.agg(F.sum(F.octet_length("entries") + F.octet_length("counts") + F.octet_length("large"))).first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) + sent < 2 * sum(map(len, texts))
+
+
+def test_words_hashed_at_once_are_those_of_split_words():
+    texts = [b"One two\tTWO", None, b"", b"two", b" \x0b ", "größer\x1f\u00a0 x".encode(), b"y" * 300 + b" " + b"Y" * 300,
+             b"eight888 eight8889 eight888\x00", b"end"]
+    hashes, sizes = words.hash_words(texts)
+    expected = [w for t in texts for w in words.split_words(t)]
+    assert list(sizes) == [len(words.split_words(t)) for t in texts]
+    assert len(dict(zip(expected, hashes))) == len(set(hashes.tolist())) == len(set(zip(expected, hashes.tolist())))
+    many, _ = words.hash_words([" ".join(f"a{i:08d}bcd w{i}" for i in range(1_000_000)).encode()])
+    assert len(np.unique(many & kneser_ney.WORD_MASK)) == 2_000_000
+
+
 def test_packing_gives_back_every_document(spark):
     from tokenizers import Tokenizer
 
